@@ -1,0 +1 @@
+"""Column-level helpers: text normalisation, JSON value kinds, seeded picks."""

@@ -123,11 +123,12 @@ def _fact_frames(records: DataFrame, model: Model, spec: DocumentSpec):
         if not model.is_descendant(agg.successor, spec.root):
             raise ValueError(f"{agg.successor!r} is not a descendant of {spec.root!r}")
         if group is not None:
-            df = histogram_fact(records, model, spec.root, agg.successor, group, field,
-                                agg.export_name)
+            df = histogram_fact(records, model, spec.root, agg.successor, group,
+                                None if field == "*" else field, agg.export_name)
             out.append((agg.export_name, df, "list"))
         elif fn == "count":
-            df = count_fact(records, model, spec.root, agg.successor, field, agg.export_name)
+            counted = None if field == "*" else field
+            df = count_fact(records, model, spec.root, agg.successor, counted, agg.export_name)
             out.append((agg.export_name, df, "count"))
         else:
             df = set_fact(records, model, spec.root, agg.successor, field, agg.export_name)

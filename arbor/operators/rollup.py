@@ -55,7 +55,7 @@ def _root_ids(records: DataFrame, model: Model, root: str) -> DataFrame:
 
 def rollup_counts(records: DataFrame, model: Model, root: str, successor: str,
                   group_cols: Sequence[str] = (), counted: str | None = None,
-                  root_check: RootCheck = "none") -> DataFrame:
+                  root_check: RootCheck = "none", summed: str | None = None) -> DataFrame:
     """Per root id and group values, the number of linked successor records.
 
     Output columns ``__root_id``, the group columns (unprefixed successor
@@ -63,11 +63,15 @@ def rollup_counts(records: DataFrame, model: Model, root: str, successor: str,
     null (``count(c)``); ``None`` counts rows. ``root_check`` decides what
     happens at the root: ``none`` keeps every id reached, ``exists`` keeps
     ids of existing root records (repeated root rows merge), ``multiply``
-    counts one pair per root record.
+    counts one pair per root record. With ``summed`` the measure is the sum
+    of that numeric field instead (null when no value is present).
     """
     path = _check_successor(model, root, successor)
     ln = model.links
-    measure = F.count(col(counted)) if counted else F.count(F.lit(1))
+    if summed:
+        measure = F.sum(col(summed))
+    else:
+        measure = F.count(col(counted)) if counted else F.count(F.lit(1))
     cur = (
         rows_of_type(records, model, successor)
         .filter(col(ln.parent).isNotNull())
@@ -92,10 +96,12 @@ def rollup_counts(records: DataFrame, model: Model, root: str, successor: str,
 
 
 def rollup_values(records: DataFrame, model: Model, root: str, successor: str,
-                  value: str) -> DataFrame:
+                  value: str, root_check: RootCheck = "none") -> DataFrame:
     """Distinct ``(__root_id, value)`` pairs of non-null successor values.
 
     Each level carries distinct pairs only, so duplicates never travel far.
+    With ``root_check`` other than ``none`` only ids of existing root records
+    are kept.
     """
     path = _check_successor(model, root, successor)
     ln = model.links
@@ -112,6 +118,8 @@ def rollup_values(records: DataFrame, model: Model, root: str, successor: str,
             .select(F.col("__pid").alias(KEY), col(value))
             .distinct()
         )
+    if root_check != "none":
+        cur = cur.join(_root_ids(records, model, root).select(KEY), KEY, "left_semi")
     return cur
 
 
@@ -126,6 +134,13 @@ def count_fact(records: DataFrame, model: Model, root: str, successor: str,
         KEY, F.col(COUNT).alias(name))
 
 
+def sum_fact(records: DataFrame, model: Model, root: str, successor: str,
+             summed: str, name: str) -> DataFrame:
+    """``__root_id, name``: sum of a successor field over linked records."""
+    return rollup_counts(records, model, root, successor, (), None, summed=summed).select(
+        KEY, F.col(COUNT).alias(name))
+
+
 def histogram_fact(records: DataFrame, model: Model, root: str, successor: str,
                    key: str, counted: str | None, name: str) -> DataFrame:
     """``__root_id, name``: ``array<struct<key, count>>`` sorted by key, nulls first.

@@ -1,0 +1 @@
+"""Writers: JSON Lines folders and bulk loads into a search index."""

@@ -1,0 +1,112 @@
+"""Spark data source ``arbor_bulk`` that writes a DataFrame into a search index.
+
+Usage::
+
+    register(spark)
+    (docs.select(F.col("study__id").alias("doc_id"), F.to_json(F.struct(...)).alias("body"))
+         .write.format("arbor_bulk").mode("append")
+         .option("index", "studies").option("transport", "files").option("path", folder)
+         .save())
+
+Input columns: ``body`` (one JSON object per row) and optionally ``doc_id``.
+Options: ``index`` (required), ``transport`` (``files`` or ``http``), ``path``
+(files) or ``url`` (http), ``max_bytes``, ``max_docs``, ``retries`` and
+``wait_seconds``. Each task loads its own partition; the driver only sees the
+per-task counts, and a task with undeliverable items fails the write.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
+
+from arbor.sinks.bulk import (MAX_BATCH_BYTES, MAX_BATCH_DOCS, MAX_RETRIES, RETRY_WAIT_SECONDS,
+                              BulkLimits, FileTransport, HttpTransport, load_partition)
+
+
+@dataclass
+class LoadReport(WriterCommitMessage):
+    partition: int
+    delivered: int
+    failed: int
+    requests: int
+
+
+class BulkIndexDataSource(DataSource):
+    @classmethod
+    def name(cls) -> str:
+        return "arbor_bulk"
+
+    def writer(self, schema, overwrite: bool) -> "BulkIndexWriter":
+        return BulkIndexWriter(dict(self.options), [f.name for f in schema.fields])
+
+
+class BulkIndexWriter(DataSourceWriter):
+    def __init__(self, options: dict, columns: list[str]):
+        if "index" not in options:
+            raise ValueError("option 'index' is required")
+        if "body" not in columns:
+            raise ValueError("input needs a 'body' column")
+        self.options = options
+        self.has_id = "doc_id" in columns
+        self.limits = BulkLimits(
+            max_bytes=int(options.get("max_bytes", MAX_BATCH_BYTES)),
+            max_docs=int(options.get("max_docs", MAX_BATCH_DOCS)),
+            retries=int(options.get("retries", MAX_RETRIES)),
+            wait_seconds=float(options.get("wait_seconds", RETRY_WAIT_SECONDS)),
+        )
+
+    def _transport(self, partition: int):
+        kind = self.options.get("transport", "files")
+        if kind == "files":
+            return FileTransport(self.options["path"], partition)
+        if kind == "http":
+            return HttpTransport(self.options["url"])
+        raise ValueError(f"unknown transport {kind!r}")
+
+    def write(self, iterator) -> LoadReport:
+        from pyspark import TaskContext
+
+        ctx = TaskContext.get()
+        partition = ctx.partitionId() if ctx else 0
+        rows = ((row["doc_id"] if self.has_id else None, row["body"]) for row in iterator)
+        out = load_partition(rows, self.options["index"], self._transport(partition), self.limits)
+        if out["failed"]:
+            raise RuntimeError(f"{out['failed']} documents were rejected after retries")
+        return LoadReport(partition, out["delivered"], out["failed"], out["requests"])
+
+    def commit(self, messages) -> None:
+        return None
+
+    def abort(self, messages) -> None:
+        return None
+
+
+def register(spark: SparkSession) -> None:
+    """Make ``format("arbor_bulk")`` available in this session."""
+    spark.dataSource.register(BulkIndexDataSource)
+
+
+def load_documents(docs: DataFrame, index: str, *, body: str = "body",
+                   doc_id: str | None = None, transport: str = "files",
+                   path: str | None = None, url: str | None = None,
+                   limits: BulkLimits = BulkLimits()) -> None:
+    """Write ``docs`` (a JSON ``body`` column and an optional id column) to ``index``."""
+    from pyspark.sql import functions as F
+
+    register(docs.sparkSession)
+    cols = [F.col(body).alias("body")]
+    if doc_id is not None:
+        cols.insert(0, F.col(doc_id).alias("doc_id"))
+    writer = (docs.select(*cols).write.format("arbor_bulk").mode("append")
+              .option("index", index).option("transport", transport)
+              .option("max_bytes", str(limits.max_bytes)).option("max_docs", str(limits.max_docs))
+              .option("retries", str(limits.retries))
+              .option("wait_seconds", str(limits.wait_seconds)))
+    if path is not None:
+        writer = writer.option("path", path)
+    if url is not None:
+        writer = writer.option("url", url)
+    writer.save()
