@@ -44,7 +44,7 @@ def action_line(index: str, doc_id) -> str:
     meta = {"_index": index}
     if doc_id is not None:
         meta["_id"] = str(doc_id)
-    return json.dumps({"index": meta}, separators=(",", ":"))
+    return json.dumps({"index": meta}, separators=(",", ":"), ensure_ascii=False)
 
 
 def entry_bytes(index: str, doc_id, body: str) -> int:
@@ -52,19 +52,32 @@ def entry_bytes(index: str, doc_id, body: str) -> int:
     return len(action_line(index, doc_id).encode("utf-8")) + len(body.encode("utf-8")) + 2
 
 
-def pack_batches(sizes: Iterable[int], limits: BulkLimits) -> Iterator[int]:
-    """Greedy packing in input order: yields a 0-based batch number per entry.
+class Packer:
+    """Greedy packing in input order. A batch never exceeds ``max_docs``
+    entries, nor ``max_bytes`` unless it holds a single larger entry."""
+
+    def __init__(self, limits: BulkLimits):
+        self.limits = limits
+        self.batch, self.docs, self.used = 0, 0, 0
+
+    def fits(self, size: int) -> bool:
+        return not self.docs or (self.docs + 1 <= self.limits.max_docs
+                                 and self.used + size <= self.limits.max_bytes)
 
-    A batch never exceeds ``max_docs`` entries, nor ``max_bytes`` unless it
-    holds a single entry that is larger by itself.
-    """
-    batch, docs, used = 0, 0, 0
+    def add(self, size: int) -> int:
+        """Place an entry; returns its 0-based batch number."""
+        if not self.fits(size):
+            self.batch, self.docs, self.used = self.batch + 1, 0, 0
+        self.docs += 1
+        self.used += size
+        return self.batch
+
+
+def pack_batches(sizes: Iterable[int], limits: BulkLimits) -> Iterator[int]:
+    """Batch number of every entry, packed greedily in input order."""
+    packer = Packer(limits)
     for size in sizes:
-        if docs and (docs + 1 > limits.max_docs or used + size > limits.max_bytes):
-            batch, docs, used = batch + 1, 0, 0
-        docs += 1
-        used += size
-        yield batch
+        yield packer.add(size)
 
 
 @dataclass
@@ -145,24 +158,25 @@ def send_with_retries(transport: Transport, index: str, request_no: int,
 def load_partition(rows: Iterable[tuple[object, str]], index: str, transport: Transport,
                    limits: BulkLimits, sleep: Callable[[float], None] = time.sleep) -> dict:
     """Cut ``(doc_id, body)`` rows into requests and send them."""
-    request_no, items, used = 0, [], 0
+    request_no, items = 0, []
     delivered = failed = requests = 0
 
     def flush():
-        nonlocal request_no, items, used, delivered, failed, requests
+        nonlocal request_no, items, delivered, failed, requests
         if items:
             ok, bad = send_with_retries(transport, index, request_no, items, limits, sleep)
             delivered += ok
             failed += bad
             requests += 1
             request_no += 1
-            items, used = [], 0
+            items = []
 
+    packer = Packer(limits)
     for doc_id, body in rows:
         size = entry_bytes(index, doc_id, body)
-        if items and (len(items) + 1 > limits.max_docs or used + size > limits.max_bytes):
+        if items and not packer.fits(size):
             flush()
+        packer.add(size)
         items.append(BulkItem(doc_id, body))
-        used += size
     flush()
     return {"delivered": delivered, "failed": failed, "requests": requests}

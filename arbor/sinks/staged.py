@@ -17,8 +17,8 @@ def read_staged_requests(spark: SparkSession, folder: str) -> DataFrame:
 
     ``doc_id`` is the action's ``_id`` as BIGINT (null when none was given).
     """
-    files = (spark.read.option("wholetext", "true").option("recursiveFileLookup", "true")
-             .option("pathGlobFilter", "*.ndjson").text(folder)
+    files = (spark.read.option("recursiveFileLookup", "true")
+             .text(folder, wholetext=True, pathGlobFilter="*.ndjson")
              .select(F.input_file_name().alias("file"), "value"))
     lines = files.select("file", F.split(F.regexp_replace("value", "\n$", ""), "\n").alias("ln"))
     pairs = lines.select("file", F.posexplode(
