@@ -53,7 +53,7 @@ def resume_index_load(spark, warehouse_dir, out_dir: str | None = None, units: i
                       limits: BulkLimits = BulkLimits()):
     """Load the example study documents in resumable units.
 
-    Documents are written once to a staging table partitioned by load unit
+    Documents (exact repeats once) are written to a staging table partitioned by load unit
     (a hash of the document id), which fixes their content for every
     attempt. Each unit is then bulk-loaded on its own and recorded in a
     progress table when its load has succeeded; a rerun with the same
@@ -63,12 +63,14 @@ def resume_index_load(spark, warehouse_dir, out_dir: str | None = None, units: i
     interrupted run would.
 
     Returns the documents the index holds (``doc_id, body``) with
-    ``entries``, the number of index actions recorded for each.
+    ``entries``, the number of index actions recorded for each (one per
+    distinct version of the document).
     """
     out_dir = out_dir or new_run_dir(spark, "resume_index_load")
     staging, progress, sent = f"{out_dir}/staging", f"{out_dir}/progress", f"{out_dir}/sent"
     if not _exists(spark, staging):
-        docs = _study_documents(read_table(spark, warehouse_dir, "entity_records"))
+        docs = _study_documents(read_table(spark, warehouse_dir, "entity_records")) \
+            .dropDuplicates(["doc_id", "body"])
         docs.withColumn("unit", F.pmod(F.xxhash64("doc_id"), F.lit(units))) \
             .write.mode("overwrite").partitionBy("unit").parquet(staging)
     done = _done_units(spark, progress)

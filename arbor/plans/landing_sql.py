@@ -38,3 +38,22 @@ SELECT key_name,
        count(*)::BIGINT AS lines
 FROM k GROUP BY 1, 2
 """
+
+INGEST_ENTITY_LINES = """
+WITH l AS (SELECT file, line_no,
+                  CASE WHEN json_valid(value) THEN
+                       CASE WHEN json_type(value) = 'OBJECT' THEN value::JSON END END AS j
+           FROM entity_lines),
+g AS (SELECT * FROM l
+      WHERE json_type(j, '$._id') IN ('BIGINT', 'UBIGINT') AND json_type(j, '$._table') = 'VARCHAR'),
+a AS (SELECT *, TRY_CAST(j->>'$.age' AS DECIMAL(38, 9)) AS age_d FROM g)
+SELECT file, line_no, (j->>'$._id')::BIGINT AS _id,
+       CASE WHEN json_type(j, '$._parent') IS NOT NULL THEN TRY_CAST(j->>'$._parent' AS BIGINT)
+            ELSE TRY_CAST(j->>'$._parentId' AS BIGINT) END AS _parent,
+       j->>'$._table' AS _table, TRY_CAST(j->>'$._partition' AS BIGINT) AS _partition,
+       CASE WHEN age_d = floor(age_d) THEN age_d::BIGINT END AS age,
+       TRY_CAST(j->>'$.amount' AS DOUBLE) AS amount,
+       j->>'$.country' AS country, j->>'$.organ' AS organ, j->>'$.sex' AS sex,
+       j->>'$.title' AS title, j->>'$.type' AS type
+FROM a
+"""
