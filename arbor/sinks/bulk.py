@@ -82,9 +82,19 @@ def pack_batches(sizes: Iterable[int], limits: BulkLimits) -> Iterator[int]:
 
 @dataclass
 class BulkItem:
-    doc_id: object
+    """One bulk entry: the action line and the document line (no newlines)."""
+
+    action: str
     body: str
 
+    @staticmethod
+    def of(index: str, doc_id, body: str) -> "BulkItem":
+        return BulkItem(action_line(index, doc_id), body)
+
+    @property
+    def size(self) -> int:
+        return len(self.action.encode("utf-8")) + len(self.body.encode("utf-8")) + 2
+
 
 class Transport:
     """Sends one bulk request; returns the positions of rejected items."""
@@ -106,9 +116,7 @@ class FileTransport(Transport):
         name = f"p{self.partition:05d}-r{request_no:06d}-t{attempt}.ndjson"
         tmp = os.path.join(target, f".{name}.tmp")
         with open(tmp, "w", encoding="utf-8") as fh:
-            for it in items:
-                fh.write(action_line(index, it.doc_id) + "\n")
-                fh.write(it.body + "\n")
+            fh.write("".join(f"{it.action}\n{it.body}\n" for it in items))
         os.replace(tmp, os.path.join(target, name))
         return []
 
@@ -122,7 +130,7 @@ class HttpTransport(Transport):
         self.timeout = timeout
 
     def send(self, index: str, request_no: int, items: list[BulkItem], attempt: int = 0) -> list[int]:
-        payload = "".join(action_line(index, it.doc_id) + "\n" + it.body + "\n" for it in items)
+        payload = "".join(f"{it.action}\n{it.body}\n" for it in items)
         req = urllib.request.Request(
             f"{self.url}/_bulk", data=payload.encode("utf-8"), method="POST",
             headers={"Content-Type": "application/x-ndjson"})
@@ -155,9 +163,9 @@ def send_with_retries(transport: Transport, index: str, request_no: int,
     return len(items) - len(pending), len(pending)
 
 
-def load_partition(rows: Iterable[tuple[object, str]], index: str, transport: Transport,
+def load_partition(entries: Iterable[tuple[str, str, int]], index: str, transport: Transport,
                    limits: BulkLimits, sleep: Callable[[float], None] = time.sleep) -> dict:
-    """Cut ``(doc_id, body)`` rows into requests and send them."""
+    """Cut ``(action line, body, entry bytes)`` entries into requests and send them."""
     request_no, items = 0, []
     delivered = failed = requests = 0
 
@@ -172,11 +180,17 @@ def load_partition(rows: Iterable[tuple[object, str]], index: str, transport: Tr
             items = []
 
     packer = Packer(limits)
-    for doc_id, body in rows:
-        size = entry_bytes(index, doc_id, body)
+    for action, body, size in entries:
         if items and not packer.fits(size):
             flush()
         packer.add(size)
-        items.append(BulkItem(doc_id, body))
+        items.append(BulkItem(action, body))
     flush()
     return {"delivered": delivered, "failed": failed, "requests": requests}
+
+
+def entries_of(index: str, rows: Iterable[tuple[object, str]]) -> Iterator[tuple[str, str, int]]:
+    """Entries for ``(doc_id, body)`` rows, built in Python."""
+    for doc_id, body in rows:
+        item = BulkItem.of(index, doc_id, body)
+        yield item.action, item.body, item.size

@@ -8,7 +8,10 @@ Usage::
          .option("index", "studies").option("transport", "files").option("path", folder)
          .save())
 
-Input columns: ``body`` (one JSON object per row) and optionally ``doc_id``.
+Input columns: ``action`` (the bulk action line), ``body`` (one JSON object
+per row) and ``size`` (UTF-8 bytes of both lines with newlines); use
+``load_documents``, which derives them on the JVM side. Rows reach Python as
+Arrow batches.
 Options: ``index`` (required), ``transport`` (``files`` or ``http``), ``path``
 (files) or ``url`` (http), ``max_bytes``, ``max_docs``, ``retries`` and
 ``wait_seconds``. Each task loads its own partition; the driver only sees the
@@ -20,7 +23,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
+from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, WriterCommitMessage
 
 from arbor.sinks.bulk import (MAX_BATCH_BYTES, MAX_BATCH_DOCS, MAX_RETRIES, RETRY_WAIT_SECONDS,
                               BulkLimits, FileTransport, HttpTransport, load_partition)
@@ -43,14 +47,14 @@ class BulkIndexDataSource(DataSource):
         return BulkIndexWriter(dict(self.options), [f.name for f in schema.fields])
 
 
-class BulkIndexWriter(DataSourceWriter):
+class BulkIndexWriter(DataSourceArrowWriter):
     def __init__(self, options: dict, columns: list[str]):
         if "index" not in options:
             raise ValueError("option 'index' is required")
-        if "body" not in columns:
-            raise ValueError("input needs a 'body' column")
+        missing = {"action", "body", "size"} - set(columns)
+        if missing:
+            raise ValueError(f"input lacks columns {sorted(missing)}")
         self.options = options
-        self.has_id = "doc_id" in columns
         self.limits = BulkLimits(
             max_bytes=int(options.get("max_bytes", MAX_BATCH_BYTES)),
             max_docs=int(options.get("max_docs", MAX_BATCH_DOCS)),
@@ -71,8 +75,13 @@ class BulkIndexWriter(DataSourceWriter):
 
         ctx = TaskContext.get()
         partition = ctx.partitionId() if ctx else 0
-        rows = ((row["doc_id"] if self.has_id else None, row["body"]) for row in iterator)
-        out = load_partition(rows, self.options["index"], self._transport(partition), self.limits)
+        def entries():
+            for batch in iterator:
+                cols = batch.to_pydict()
+                yield from zip(cols["action"], cols["body"], cols["size"])
+
+        out = load_partition(entries(), self.options["index"], self._transport(partition),
+                             self.limits)
         if out["failed"]:
             raise RuntimeError(f"{out['failed']} documents were rejected after retries")
         return LoadReport(partition, out["delivered"], out["failed"], out["requests"])
@@ -94,12 +103,12 @@ def load_documents(docs: DataFrame, index: str, *, body: str = "body",
                    path: str | None = None, url: str | None = None,
                    limits: BulkLimits = BulkLimits()) -> None:
     """Write ``docs`` (a JSON ``body`` column and an optional id column) to ``index``."""
-    from pyspark.sql import functions as F
+    from arbor.sinks.batch_plan import action_line, entry_size
 
     register(docs.sparkSession)
-    cols = [F.col(body).alias("body")]
-    if doc_id is not None:
-        cols.insert(0, F.col(doc_id).alias("doc_id"))
+    ident = F.col(doc_id) if doc_id is not None else F.lit(None)
+    cols = [action_line(index, ident).alias("action"), F.col(body).alias("body"),
+            entry_size(index, ident, F.col(body)).alias("size")]
     writer = (docs.select(*cols).write.format("arbor_bulk").mode("append")
               .option("index", index).option("transport", transport)
               .option("max_bytes", str(limits.max_bytes)).option("max_docs", str(limits.max_docs))

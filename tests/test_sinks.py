@@ -6,7 +6,7 @@ import pytest
 
 from arbor.sinks import index_source, json_lines
 from arbor.sinks.batch_plan import plan_batches
-from arbor.sinks.bulk import (BulkItem, BulkLimits, FileTransport, Packer, entry_bytes,
+from arbor.sinks.bulk import (BulkItem, BulkLimits, FileTransport, Packer, entries_of, entry_bytes,
                               load_partition, pack_batches, send_with_retries)
 from arbor.sinks.staged import index_state, read_staged_requests
 
@@ -23,18 +23,18 @@ class FlakyTransport:
         self.calls = []
 
     def send(self, index, request_no, items, attempt=0):
-        self.calls.append((request_no, attempt, [i.doc_id for i in items]))
+        self.calls.append((request_no, attempt, [json.loads(i.action)["index"]["_id"] for i in items]))
         return [0] if attempt < 2 else []
 
 
 def test_retries_resend_only_rejected():
     t = FlakyTransport()
     waits = []
-    items = [BulkItem(1, "{}"), BulkItem(2, "{}")]
+    items = [BulkItem.of("ix", 1, "{}"), BulkItem.of("ix", 2, "{}")]
     ok, bad = send_with_retries(t, "ix", 0, items, BulkLimits(retries=3, wait_seconds=10),
                                 waits.append)
     assert (ok, bad) == (2, 0)
-    assert [c[2] for c in t.calls] == [[1, 2], [1], [1]]
+    assert [c[2] for c in t.calls] == [["1", "2"], ["1"], ["1"]]
     assert waits == [10, 10]
 
 
@@ -42,7 +42,7 @@ def test_retries_give_up():
     class Never:
         def send(self, index, request_no, items, attempt=0):
             return list(range(len(items)))
-    ok, bad = send_with_retries(Never(), "ix", 0, [BulkItem(1, "{}")], BulkLimits(retries=3),
+    ok, bad = send_with_retries(Never(), "ix", 0, [BulkItem.of("ix", 1, "{}")], BulkLimits(retries=3),
                                 lambda s: None)
     assert (ok, bad) == (0, 1)
 
@@ -52,7 +52,8 @@ def test_load_partition_cuts_requests(tmp_path):
     body = json.dumps({"x": "é" * 10})
     size = entry_bytes("ix", 1, body)
     limits = BulkLimits(max_bytes=size * 2, max_docs=10)
-    out = load_partition([(i, body) for i in range(5)], "ix", t, limits, lambda s: None)
+    out = load_partition(entries_of("ix", [(i, body) for i in range(5)]), "ix", t, limits,
+                         lambda s: None)
     assert out == {"delivered": 5, "failed": 0, "requests": 3}
     files = sorted(os.listdir(tmp_path / "ix"))
     assert len(files) == 3
