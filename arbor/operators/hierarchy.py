@@ -168,3 +168,57 @@ def tag_root(records: DataFrame, model: Model, types: Iterable[str] | None = Non
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def ancestors_of_entities(records: DataFrame, model: Model, entities: DataFrame,
+                          ancestor: str) -> DataFrame:
+    """Ids of ``ancestor`` records above a set of ``(_table, _id)`` entities
+    (an entity of the ancestor type counts as its own ancestor).
+
+    The walk goes up one type at a time, joining only the entities found so
+    far with that type's records, so its cost follows the size of the set.
+    """
+    ln = model.links
+    found: dict[str, DataFrame] = {}
+    order = sorted(model.names, key=lambda t: -len(model.ancestors_of(t)))
+    for t in order:
+        own = entities.filter(F.col(ln.tag) == F.lit(t)).select(F.col(ln.id).alias("id"))
+        ids = own if t not in found else found[t].unionByName(own)
+        if t == ancestor:
+            return ids.distinct().select(F.col("id").alias(prefixed_name(ancestor, ln.id)))
+        parent = model.parent_of(t)
+        if parent is None:
+            continue
+        ups = (rows_of_type(records, model, t).select(col(ln.id).alias("id"),
+                                                      col(ln.parent).alias("pid"))
+               .join(ids.distinct(), "id", "left_semi").select(F.col("pid").alias("id"))
+               .filter(F.col("id").isNotNull()))
+        found[parent] = ups if parent not in found else found[parent].unionByName(ups)
+    raise ValueError(f"{ancestor!r} is not in the model")
+
+
+def subtree_records(records: DataFrame, model: Model, root_ids: DataFrame) -> DataFrame:
+    """The records of the subtrees under the given root ids (column
+    ``<root>__id``): root records with those ids, then, type by type, records
+    whose parent id names a selected record of the parent type."""
+    ln = model.links
+    root = model.root
+    chosen: dict[str, DataFrame] = {}
+    ids = root_ids.select(F.col(prefixed_name(root, ln.id)).alias("__pid")).distinct()
+    parts = []
+    frontier = [(root, None)]
+    while frontier:
+        t, parent = frontier.pop(0)
+        rows = rows_of_type(records, model, t)
+        if parent is None:
+            picked = rows.join(ids.withColumnRenamed("__pid", "__sel"),
+                               col(ln.id) == F.col("__sel"), "left_semi")
+        else:
+            picked = rows.join(chosen[parent], col(ln.parent) == F.col("__sel"), "left_semi")
+        chosen[t] = picked.select(col(ln.id).alias("__sel")).distinct()
+        parts.append(picked)
+        frontier.extend((c, t) for c in model.children_of(t))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -104,6 +104,12 @@ def _done_units(spark: SparkSession, progress: str) -> set[int]:
     return {r[0] for r in spark.read.parquet(progress).distinct().collect()}
 
 
+def _written(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Write an intermediate result and read it back, cutting its lineage."""
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def merged_records(spark: SparkSession, warehouse_dir: str, state: DataFrame) -> DataFrame:
     """Base entity records with the change log applied: an entity named by
     a change key loses its base rows and takes its latest live version."""
@@ -117,8 +123,7 @@ def merged_records(spark: SparkSession, warehouse_dir: str, state: DataFrame) ->
 def touched_studies(records: DataFrame, changed: DataFrame) -> DataFrame:
     """Study ids whose documents a set of changed ``(_table, _id)`` entities
     can affect, following parent links in ``records`` up to the study."""
-    tags = hierarchy.tag_root(records, STUDY_MODEL)
-    return tags.join(changed, ["_table", "_id"], "left_semi").select("study__id").distinct()
+    return hierarchy.ancestors_of_entities(records, STUDY_MODEL, changed, "study")
 
 
 def refresh_changed_study_documents(spark, warehouse_dir, out_dir: str | None = None,
@@ -128,8 +133,9 @@ def refresh_changed_study_documents(spark, warehouse_dir, out_dir: str | None =
 
     The change log is reduced to each entity's latest version by the
     streaming state job. Studies are touched when a changed entity hangs
-    below them before or after the change. Their documents are rebuilt from
-    the merged records and loaded under the study id; touched studies that
+    below them before or after the change. Only their subtrees are read out
+    of the merged records to rebuild their documents, which are loaded under
+    the study id; touched studies that
     no longer exist are returned with a null body so their documents can be
     deleted. Returns ``doc_id, body``.
     """
@@ -142,11 +148,15 @@ def refresh_changed_study_documents(spark, warehouse_dir, out_dir: str | None =
                            F.substring_index("key", ":", -1).cast("bigint").alias("_id"))
     touched = touched_studies(base, changed).unionByName(touched_studies(merged, changed)) \
         .distinct()
-    docs = _study_documents(merged).join(touched.withColumnRenamed("study__id", "doc_id"),
-                                         "doc_id", "left_semi")
+    touched = _written(spark, touched, f"{out_dir}/touched")
+    subtrees = _written(spark, hierarchy.subtree_records(merged, STUDY_MODEL, touched),
+                        f"{out_dir}/subtrees")
+    docs = _study_documents(subtrees)
     index_source.load_documents(docs, index, doc_id="doc_id", path=f"{out_dir}/sent",
                                 limits=limits)
-    gone = touched.withColumnRenamed("study__id", "doc_id").join(docs, "doc_id", "left_anti") \
+    gone = touched.withColumnRenamed("study__id", "doc_id") \
+        .join(subtrees.filter(F.col("_table") == "study").select(F.col("_id").alias("doc_id")),
+              "doc_id", "left_anti") \
         .select("doc_id", F.lit(None).cast("string").alias("body"))
     return read_staged_requests(spark, f"{out_dir}/sent").select("doc_id", "body") \
         .unionByName(gone)
