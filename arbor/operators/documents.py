@@ -27,7 +27,8 @@ from pyspark.sql.types import LongType
 
 from arbor.model import Model, prefixed_name
 from arbor.operators.hierarchy import col, rows_of_type
-from arbor.operators.rollup import KEY, count_fact, histogram_fact, list_fact, set_fact
+from arbor.operators.rollup import (KEY, count_fact, histogram_fact, list_fact, nest_histogram,
+                                    nest_list, nest_set, rollup_counts, set_fact, total)
 
 
 @dataclass(frozen=True)
@@ -112,30 +113,103 @@ def root_properties(records: DataFrame, model: Model, root: str,
     )
 
 
-def _fact_frames(records: DataFrame, model: Model, spec: DocumentSpec):
-    """(output name, per-root DataFrame, default for absent roots)."""
-    out = []
+def _facts_by_successor(spec: DocumentSpec) -> dict[str, list[tuple]]:
+    """Facts grouped by successor type, in spec order within each group:
+    ``(position, kind, output name, details...)``."""
+    grouped: dict[str, list[tuple]] = {}
+    pos = 0
     for sp in spec.successor_properties:
-        df = list_fact(records, model, spec.root, sp.successor, sp.names, sp.output)
-        out.append((sp.output, df, "list"))
+        grouped.setdefault(sp.successor, []).append((pos, "list", sp.output, tuple(sp.names)))
+        pos += 1
     for agg in spec.aggregates:
         group, fn, field = parse_funcs(agg.funcs)
-        if not model.is_descendant(agg.successor, spec.root):
-            raise ValueError(f"{agg.successor!r} is not a descendant of {spec.root!r}")
+        counted = None if field == "*" else field
         if group is not None:
-            df = histogram_fact(records, model, spec.root, agg.successor, group,
-                                None if field == "*" else field, agg.export_name)
-            out.append((agg.export_name, df, "list"))
+            fact = (pos, "histogram", agg.export_name, group, counted)
         elif fn == "count":
-            counted = None if field == "*" else field
-            df = count_fact(records, model, spec.root, agg.successor, counted, agg.export_name)
-            out.append((agg.export_name, df, "count"))
+            fact = (pos, "count", agg.export_name, counted)
+        else:
+            fact = (pos, "set", agg.export_name, field)
+        grouped.setdefault(agg.successor, []).append(fact)
+        pos += 1
+    return grouped
+
+
+def _single_fact(records: DataFrame, model: Model, root: str, successor: str, fact: tuple):
+    kind, name = fact[1], fact[2]
+    if kind == "list":
+        return list_fact(records, model, root, successor, fact[3], name)
+    if kind == "histogram":
+        return histogram_fact(records, model, root, successor, fact[3], fact[4], name)
+    if kind == "count":
+        return count_fact(records, model, root, successor, fact[3], name)
+    return set_fact(records, model, root, successor, fact[3], name)
+
+
+def _shared_facts(records: DataFrame, model: Model, root: str, successor: str,
+                  facts: list[tuple]) -> list[DataFrame]:
+    """Facts of one successor type derived from a single roll-up.
+
+    The successor's records are grouped once by every column any of its
+    facts needs (plus a not-null flag per counted column), carried up the
+    tree once, and each fact is then cut from that shared result.
+    """
+    flags: dict[str, str] = {}
+    cols: list[str] = []
+
+    def need(c: str) -> None:
+        if c not in cols:
+            cols.append(c)
+
+    for fact in facts:
+        kind = fact[1]
+        if kind == "list":
+            for c in fact[3]:
+                need(c)
+        elif kind == "histogram":
+            need(fact[3])
+        elif kind == "set":
+            need(fact[3])
+        counted = fact[4] if kind == "histogram" else fact[3] if kind == "count" else None
+        if counted is not None:
+            flags.setdefault(counted, f"__has_{len(flags)}")
+            need(flags[counted])
+    flagged = records
+    for c, flag in flags.items():
+        flagged = flagged.withColumn(flag, col(c).isNotNull())
+    base = rollup_counts(flagged, model, root, successor, tuple(cols))
+    out = []
+    for fact in facts:
+        kind, name = fact[1], fact[2]
+        if kind == "list":
+            out.append(nest_list(base, fact[3], name))
+        elif kind == "histogram":
+            part = base.filter(F.col(flags[fact[4]])) if fact[4] is not None else base
+            out.append(nest_histogram(part, fact[3], name))
+        elif kind == "count":
+            part = base.filter(F.col(flags[fact[3]])) if fact[3] is not None else base
+            out.append(total(part, name))
         else:
-            df = set_fact(records, model, spec.root, agg.successor, field, agg.export_name)
-            out.append((agg.export_name, df, "list"))
+            out.append(nest_set(base, fact[3], name))
     return out
 
 
+def _fact_frames(records: DataFrame, model: Model, spec: DocumentSpec):
+    """(output name, per-root DataFrame, kind) in spec order."""
+    ordered = []
+    for successor, facts in _facts_by_successor(spec).items():
+        if not model.is_descendant(successor, spec.root):
+            raise ValueError(f"{successor!r} is not a descendant of {spec.root!r}")
+        if len(facts) == 1:
+            frames = [_single_fact(records, model, spec.root, successor, facts[0])]
+        else:
+            frames = _shared_facts(records, model, spec.root, successor, facts)
+        for fact, df in zip(facts, frames):
+            ordered.append((fact[0], fact[2], df, "count" if fact[1] == "count" else "list"))
+    ordered.sort(key=lambda x: x[0])
+    return [(name, df, kind) for _, name, df, kind in ordered]
+
+
 def build_documents(records: DataFrame, model: Model, spec: DocumentSpec) -> DataFrame:
     """One document row per root record, following ``spec``.
 

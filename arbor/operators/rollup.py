@@ -127,6 +127,43 @@ def _sorted_list(entries: Column) -> Column:
     return F.sort_array(entries, asc=True)
 
 
+def total(grouped: DataFrame, name: str) -> DataFrame:
+    """``__root_id, name``: the sum of ``__n`` over a root's groups."""
+    return grouped.groupBy(KEY).agg(F.sum(COUNT).alias(name))
+
+
+def nest_histogram(grouped: DataFrame, key: str, name: str) -> DataFrame:
+    """``__root_id, name``: ``array<struct<key, count>>`` from counts grouped
+    by (root, key, ...), sorted by key with nulls first."""
+    per_key = grouped.groupBy(KEY, col(key)).agg(F.sum(COUNT).alias(COUNT))
+    return per_key.groupBy(KEY).agg(
+        _sorted_list(F.collect_list(F.struct(col(key).alias(key),
+                                             F.col(COUNT).alias("count")))).alias(name))
+
+
+def nest_set(pairs: DataFrame, value: str, name: str) -> DataFrame:
+    """``__root_id, name``: sorted distinct non-null values."""
+    distinct = pairs.filter(col(value).isNotNull()).select(KEY, col(value)).distinct()
+    return distinct.groupBy(KEY).agg(_sorted_list(F.collect_list(col(value))).alias(name))
+
+
+def nest_list(grouped: DataFrame, names: Sequence[str], name: str) -> DataFrame:
+    """``__root_id, name``: one ``struct(names...)`` per counted entry,
+    duplicates kept, sorted field by field with nulls first.
+
+    Identical structs travel as one entry with a count and are expanded
+    only after sorting, inside the final row.
+    """
+    per_entry = grouped.groupBy(KEY, *[col(c) for c in names]).agg(F.sum(COUNT).alias(COUNT))
+    packed = F.struct(*[col(c).alias(c) for c in names], F.col(COUNT).alias(COUNT))
+    lists = per_entry.groupBy(KEY).agg(_sorted_list(F.collect_list(packed)).alias("__packed"))
+    expand = F.flatten(F.transform(
+        F.col("__packed"),
+        lambda e: F.array_repeat(F.struct(*[e[c].alias(c) for c in names]), e[COUNT].cast("int")),
+    ))
+    return lists.select(KEY, expand.alias(name))
+
+
 def count_fact(records: DataFrame, model: Model, root: str, successor: str,
                counted: str | None, name: str) -> DataFrame:
     """``__root_id, name``: linked successor count (``count(c)``)."""
@@ -147,10 +184,8 @@ def histogram_fact(records: DataFrame, model: Model, root: str, successor: str,
 
     A null key is a bucket of its own.
     """
-    per_key = rollup_counts(records, model, root, successor, (key,), counted)
-    return per_key.groupBy(KEY).agg(
-        _sorted_list(F.collect_list(F.struct(col(key).alias(key),
-                                             F.col(COUNT).alias("count")))).alias(name))
+    return nest_histogram(rollup_counts(records, model, root, successor, (key,), counted),
+                          key, name)
 
 
 def set_fact(records: DataFrame, model: Model, root: str, successor: str,
@@ -163,19 +198,9 @@ def set_fact(records: DataFrame, model: Model, root: str, successor: str,
 def list_fact(records: DataFrame, model: Model, root: str, successor: str,
               names: Sequence[str], name: str) -> DataFrame:
     """``__root_id, name``: one ``struct(names...)`` per linked successor,
-    duplicates kept, sorted ascending field by field with nulls first.
-
-    Identical structs travel as one entry with a count and are expanded
-    only after sorting, inside the final row.
-    """
-    grouped = rollup_counts(records, model, root, successor, tuple(names), None)
-    packed = F.struct(*[col(c).alias(c) for c in names], F.col(COUNT).alias(COUNT))
-    lists = grouped.groupBy(KEY).agg(_sorted_list(F.collect_list(packed)).alias("__packed"))
-    expand = F.flatten(F.transform(
-        F.col("__packed"),
-        lambda e: F.array_repeat(F.struct(*[e[c].alias(c) for c in names]), e[COUNT].cast("int")),
-    ))
-    return lists.select(KEY, expand.alias(name))
+    duplicates kept, sorted ascending field by field with nulls first."""
+    return nest_list(rollup_counts(records, model, root, successor, tuple(names), None),
+                     names, name)
 
 
 def count_by_ancestor(records: DataFrame, model: Model, ancestor: str, child: str,
