@@ -184,11 +184,11 @@ def _shared_facts(records: DataFrame, model: Model, root: str, successor: str,
         if kind == "list":
             out.append(nest_list(base, fact[3], name))
         elif kind == "histogram":
-            part = base.filter(F.col(flags[fact[4]])) if fact[4] is not None else base
-            out.append(nest_histogram(part, fact[3], name))
+            only = flags[fact[4]] if fact[4] is not None else None
+            out.append(nest_histogram(base, fact[3], name, only))
         elif kind == "count":
-            part = base.filter(F.col(flags[fact[3]])) if fact[3] is not None else base
-            out.append(total(part, name))
+            only = flags[fact[3]] if fact[3] is not None else None
+            out.append(total(base, name, only))
         else:
             out.append(nest_set(base, fact[3], name))
     return out

@@ -127,24 +127,36 @@ def _sorted_list(entries: Column) -> Column:
     return F.sort_array(entries, asc=True)
 
 
-def total(grouped: DataFrame, name: str) -> DataFrame:
-    """``__root_id, name``: the sum of ``__n`` over a root's groups."""
-    return grouped.groupBy(KEY).agg(F.sum(COUNT).alias(name))
+def total(grouped: DataFrame, name: str, only: str | None = None) -> DataFrame:
+    """``__root_id, name``: the sum of ``__n`` over a root's groups (only
+    over groups whose boolean column ``only`` is true, when given)."""
+    n = F.col(COUNT) if only is None else F.when(F.col(only), F.col(COUNT))
+    return grouped.groupBy(KEY).agg(F.coalesce(F.sum(n), F.lit(0)).cast("bigint").alias(name))
 
 
-def nest_histogram(grouped: DataFrame, key: str, name: str) -> DataFrame:
+def nest_histogram(grouped: DataFrame, key: str, name: str, only: str | None = None) -> DataFrame:
     """``__root_id, name``: ``array<struct<key, count>>`` from counts grouped
-    by (root, key, ...), sorted by key with nulls first."""
-    per_key = grouped.groupBy(KEY, col(key)).agg(F.sum(COUNT).alias(COUNT))
+    by (root, key, ...), sorted by key with nulls first; with ``only``, only
+    rows whose boolean column ``only`` is true are counted.
+
+    Shared inputs are not filtered before aggregating, so the same grouped
+    result can feed several facts without being computed again.
+    """
+    n = F.col(COUNT) if only is None else F.when(F.col(only), F.col(COUNT))
+    per_key = grouped.groupBy(KEY, col(key)).agg(F.sum(n).alias(COUNT)) \
+        .filter(F.col(COUNT) > 0)
     return per_key.groupBy(KEY).agg(
         _sorted_list(F.collect_list(F.struct(col(key).alias(key),
                                              F.col(COUNT).alias("count")))).alias(name))
 
 
-def nest_set(pairs: DataFrame, value: str, name: str) -> DataFrame:
-    """``__root_id, name``: sorted distinct non-null values."""
-    distinct = pairs.filter(col(value).isNotNull()).select(KEY, col(value)).distinct()
-    return distinct.groupBy(KEY).agg(_sorted_list(F.collect_list(col(value))).alias(name))
+def nest_set(grouped: DataFrame, value: str, name: str) -> DataFrame:
+    """``__root_id, name``: sorted distinct non-null values (``collect_list``
+    skips nulls). The counts are read, so a grouped input shared with other
+    facts keeps one plan and is computed once."""
+    distinct = grouped.groupBy(KEY, col(value)).agg(F.sum(COUNT).alias(COUNT))
+    present = F.when(F.col(COUNT) > 0, col(value))
+    return distinct.groupBy(KEY).agg(_sorted_list(F.collect_list(present)).alias(name))
 
 
 def nest_list(grouped: DataFrame, names: Sequence[str], name: str) -> DataFrame:
