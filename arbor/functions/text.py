@@ -11,10 +11,12 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from arbor.runtime import ship_package
+
 
 def _normal_form(value: str | None) -> str | None:
     if value is None:
@@ -30,4 +32,7 @@ def _normalize_series(values: pd.Series) -> pd.Series:
 def normalize_facet_value(column: Column) -> Column:
     """NFKC form, outer white space removed, inner runs of white space
     collapsed to one space, then lower-cased."""
+    spark = SparkSession.getActiveSession()
+    if spark is not None:
+        ship_package(spark)
     return _normalize_series(column)

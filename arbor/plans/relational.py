@@ -69,31 +69,27 @@ def relational_organ_facets_by_country(spark, warehouse_dir):
 def relational_flat_samples(spark, warehouse_dir, index: str | None = None,
                             out_dir: str | None = None, limits: BulkLimits = BulkLimits()):
     """One flat document per sample with its patient's and study's fields;
-    with ``index`` they are also bulk-loaded under the sample id."""
+    with ``index`` they are bulk-loaded under the sample id and returned as
+    the index received them."""
     r = relational_records(spark, warehouse_dir)
     flat = hierarchy.flatten_leaves(r, RELATIONAL_MODEL, "sample", {
         "sample": ("type", "organ"), "patient": ("age", "sex"), "study": ("country", "type")})
     if index is not None:
         out_dir = out_dir or new_run_dir(spark, "relational_flat_samples")
-        index_source.load_documents(
-            flat.select(F.col("sample__id").alias("doc_id"),
-                        F.to_json(F.struct(*flat.columns)).alias("body")),
-            index, doc_id="doc_id", path=out_dir, limits=limits)
+        return index_source.index_rows(flat, index, out_dir, doc_id="sample__id", limits=limits)
     return flat
 
 
 def relational_study_documents(spark, warehouse_dir, index: str | None = None,
                                out_dir: str | None = None, limits: BulkLimits = BulkLimits()):
     """The example study documents built from the relational tables; with
-    ``index`` they are also bulk-loaded under the study id."""
+    ``index`` they are bulk-loaded under the study id and returned as the
+    index received them."""
     doc = documents.build_documents(relational_records(spark, warehouse_dir), RELATIONAL_MODEL,
                                     STUDY_DOCUMENT_SPEC)
     if index is not None:
         out_dir = out_dir or new_run_dir(spark, "relational_study_documents")
-        index_source.load_documents(
-            doc.select(F.col("study__id").alias("doc_id"),
-                       F.to_json(F.struct(*doc.columns)).alias("body")),
-            index, doc_id="doc_id", path=out_dir, limits=limits)
+        return index_source.index_rows(doc, index, out_dir, doc_id="study__id", limits=limits)
     return doc
 
 

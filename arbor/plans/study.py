@@ -288,7 +288,8 @@ def largest_studies(spark, warehouse_dir, k: int = 20):
 def sample_documents(spark, warehouse_dir, index: str | None = None,
                      out_dir: str | None = None):
     """One document per sample and ancestor chain: its fields, its patient's
-    and study's fields, and its tissues' types and count."""
+    and study's fields, and its tissues' types and count. With ``index`` the
+    documents are bulk-loaded under the sample id and returned as sent."""
     r = records(spark, warehouse_dir)
     flat = hierarchy.flatten_leaves(r, M, "sample", {
         "sample": ("organ", "type"), "patient": ("age", "sex"), "study": ("country", "type")})
@@ -302,9 +303,7 @@ def sample_documents(spark, warehouse_dir, index: str | None = None,
         F.coalesce("tissues_total", F.lit(0).cast(LongType())).alias("tissues_total"))
     if index is not None:
         out_dir = out_dir or new_run_dir(spark, "sample_documents")
-        index_source.load_documents(doc.select(F.col("sample__id").alias("doc_id"),
-                                               F.to_json(F.struct(*doc.columns)).alias("body")),
-                                    index, doc_id="doc_id", path=out_dir)
+        return index_source.index_rows(doc, index, out_dir, doc_id="sample__id")
     return doc
 
 
@@ -381,24 +380,22 @@ def _body(df: DataFrame, drop: tuple[str, ...] = ()) -> F.Column:
 def flat_sample_index(spark, warehouse_dir, index: str = "samples",
                       out_dir: str | None = None, limits: BulkLimits = BulkLimits()):
     """Index one flat document per sample with its patient's and study's
-    fields (no document id, as in the hand-written join job)."""
+    fields (no document id, as in the hand-written join job); returns the
+    documents as the index received them."""
     flat = hierarchy.flatten_leaves(records(spark, warehouse_dir), M, "sample", {
         "sample": ("type", "organ"), "patient": ("age", "sex"), "study": ("country", "type")})
     out_dir = out_dir or new_run_dir(spark, "flat_sample_index")
-    index_source.load_documents(flat.select(_body(flat).alias("body")), index, path=out_dir,
-                                limits=limits)
-    return flat
+    return index_source.index_rows(flat, index, out_dir, limits=limits)
 
 
 def patients_per_study_age_index(spark, warehouse_dir, index: str = "patients_per_age",
                                  out_dir: str | None = None, limits: BulkLimits = BulkLimits()):
-    """Count patients per study and age and index the counts."""
+    """Count patients per study and age and index the counts; returns the
+    documents as the index received them."""
     counts = rollup.count_by_ancestor(records(spark, warehouse_dir), M, "study", "patient", "age",
                                       None, "patients_per_age")
     out_dir = out_dir or new_run_dir(spark, "patients_per_study_age_index")
-    index_source.load_documents(counts.select(_body(counts).alias("body")), index, path=out_dir,
-                                limits=limits)
-    return counts
+    return index_source.index_rows(counts, index, out_dir, limits=limits)
 
 
 def study_documents_index(spark, warehouse_dir, index: str = "studies",

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
+from arbor.runtime import ship_package
 from arbor.sinks.bulk import BulkLimits, Packer
 
 _BATCH_BITS = 32
@@ -36,6 +37,7 @@ def plan_batches(docs: DataFrame, index: str, limits: BulkLimits = BulkLimits(),
                  doc_id: str = "doc_id", body: str = "body") -> DataFrame:
     """``doc_id, batch, batch_docs, batch_bytes``: every document in exactly
     one batch, batches packed greedily in partition order."""
+    ship_package(docs.sparkSession)
     sized = docs.select(F.col(doc_id).alias("doc_id"),
                         entry_size(index, F.col(doc_id), F.col(body)).alias("size"),
                         F.spark_partition_id().alias("part"))

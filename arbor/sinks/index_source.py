@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, WriterCommitMessage
 
+from arbor.runtime import ship_package
 from arbor.sinks.bulk import (MAX_BATCH_BYTES, MAX_BATCH_DOCS, MAX_RETRIES, RETRY_WAIT_SECONDS,
                               BulkLimits, FileTransport, HttpTransport, load_partition)
 
@@ -95,6 +96,7 @@ class BulkIndexWriter(DataSourceArrowWriter):
 
 def register(spark: SparkSession) -> None:
     """Make ``format("arbor_bulk")`` available in this session."""
+    ship_package(spark)
     spark.dataSource.register(BulkIndexDataSource)
 
 
@@ -119,3 +121,21 @@ def load_documents(docs: DataFrame, index: str, *, body: str = "body",
     if url is not None:
         writer = writer.option("url", url)
     writer.save()
+
+
+def index_rows(rows: DataFrame, index: str, folder: str, *, doc_id: str | None = None,
+               limits: BulkLimits = BulkLimits()) -> DataFrame:
+    """Bulk-load every row of ``rows`` as one JSON document (staged as files
+    under ``folder``) and return the rows as the index received them.
+
+    The returned DataFrame parses the staged request bodies back with the
+    rows' schema, so the upstream plan runs once: for the load.
+    """
+    from arbor.sinks.staged import read_staged_requests
+
+    body = F.to_json(F.struct(*[F.col(f"`{c}`") for c in rows.columns])).alias("body")
+    cols = [body] if doc_id is None else [F.col(f"`{doc_id}`").alias("doc_id"), body]
+    load_documents(rows.select(*cols), index, doc_id=None if doc_id is None else "doc_id",
+                   path=folder, limits=limits)
+    sent = read_staged_requests(rows.sparkSession, folder)
+    return sent.select(F.from_json("body", rows.schema).alias("d")).select("d.*")
