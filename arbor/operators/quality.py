@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
+from arbor.functions.rows import expand_counts
 from arbor.functions.text import normalize_facet_value
 from arbor.model import Model
 from arbor.operators.hierarchy import col, rows_of_type
@@ -22,21 +23,28 @@ def orphan_records(records: DataFrame, model: Model) -> DataFrame:
     """Records of non-root model types whose parent link is null
     (``null_parent``) or names no record of the parent type
     (``missing_parent``). Columns ``_table, _id, _parent, reason``;
-    repeated records repeat."""
+    repeated records repeat.
+
+    Records are counted per ``(id, parent)`` before the anti-join and
+    expanded afterwards, so repeated rows are shuffled once.
+    """
     ln = model.links
     parts = []
     for t in model.names:
         parent = model.parent_of(t)
         if parent is None:
             continue
-        rows = rows_of_type(records, model, t).select(
-            col(ln.tag).alias("_table"), col(ln.id).alias("_id"), col(ln.parent).alias("_parent"))
+        rows = (rows_of_type(records, model, t)
+                .groupBy(col(ln.id).alias("_id"), col(ln.parent).alias("_parent"))
+                .agg(F.count(F.lit(1)).alias("__n")))
         parent_ids = rows_of_type(records, model, parent).select(col(ln.id).alias("_parent")).distinct()
         nulls = rows.filter(F.col("_parent").isNull()).withColumn("reason", F.lit("null_parent"))
         missing = (rows.filter(F.col("_parent").isNotNull())
                    .join(parent_ids, "_parent", "left_anti")
-                   .select("_table", "_id", "_parent", F.lit("missing_parent").alias("reason")))
-        parts.extend([nulls, missing])
+                   .withColumn("reason", F.lit("missing_parent")))
+        for part in (nulls, missing):
+            parts.append(expand_counts(
+                part.select(F.lit(t).alias("_table"), "_id", "_parent", "reason", "__n"), "__n"))
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -82,13 +90,13 @@ def _top_down(model: Model) -> list[str]:
 def conflicting_versions(records: DataFrame, model: Model) -> DataFrame:
     """Entities ``(_table, _id)`` given by at least two distinct rows.
 
-    Rows are first hash-partitioned by entity, so both the distinct-row step
-    and the per-entity count run without a second shuffle.
+    Distinct rows are counted first with map-side partial aggregation, so
+    even a row repeated millions of times reaches the per-entity step as a
+    handful of pre-counted rows.
     """
     ln = model.links
     cols = [col(c) for c in records.columns]
-    by_entity = records.repartition(col(ln.tag), col(ln.id))
-    distinct_rows = by_entity.groupBy(*cols).agg(F.count(F.lit(1)).alias("__n"))
+    distinct_rows = records.groupBy(*cols).agg(F.count(F.lit(1)).alias("__n"))
     return (distinct_rows.groupBy(col(ln.tag).alias("_table"), col(ln.id).alias("_id"))
             .agg(F.sum("__n").alias("rows"), F.count(F.lit(1)).alias("versions"))
             .filter(F.col("versions") >= 2))

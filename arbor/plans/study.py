@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
+from arbor.functions.rows import expand_counts
 from arbor.model import STUDY_MODEL
 from arbor.operators import chunks, documents, hierarchy, quality, rollup
 from arbor.operators.documents import DocumentSpec, SuccessorAggregate, SuccessorProperties
@@ -255,11 +256,8 @@ def study_sample_chunks(spark, warehouse_dir, chunk_size: int = 10_000,
     r = records(spark, warehouse_dir)
     linked = rollup.rollup_counts(r, M, "study", "sample", ("_id", "organ", "type"), None,
                                   "exists")
-    rows = linked.select(
-        F.col(rollup.KEY).alias("study__id"),
-        F.explode(F.array_repeat(F.struct(col("_id"), col("organ"), col("type")),
-                                 F.col(rollup.COUNT).cast("int"))).alias("s"))
-    rows = rows.select("study__id", "s._id", "s.organ", "s.type")
+    rows = expand_counts(linked.select(F.col(rollup.KEY).alias("study__id"), col("_id"),
+                                       col("organ"), col("type"), rollup.COUNT), rollup.COUNT)
     out = chunks.chunk_sorted_lists(rows, "study__id", ["_id", "organ", "type"], chunk_size,
                                     "samples")
     if index is not None:

@@ -61,3 +61,10 @@ def test_list_fact_keeps_duplicates(spark):
                             "l").collect()
     assert [e["organ"] for e in r.l] == [None, "x", "x"]
     assert Counter(e["organ"] for e in r.l)["x"] == 2
+
+
+def test_expand_counts_builds_no_long_arrays(spark):
+    from arbor.functions.rows import expand_counts
+    df = spark.createDataFrame([("a", 25), ("b", 1), ("c", 0)], "k string, n long")
+    out = expand_counts(df, "n", chunk=4).groupBy("k").count().collect()
+    assert sorted(map(tuple, out)) == [("a", 25), ("b", 1)]
