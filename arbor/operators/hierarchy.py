@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
+from arbor.functions.rows import expand_counts
 from arbor.model import Model, prefixed_name
 
 
@@ -115,21 +116,25 @@ def flatten_leaves(records: DataFrame, model: Model, leaf: str,
 
 def _chain_map(records: DataFrame, model: Model, type_name: str, ancestor: str,
                look_up_ancestor: bool) -> DataFrame:
-    """Columns ``(id, anc)``: one row per record of ``type_name`` and chain of
-    parent records leading to ``ancestor`` (multiplicities kept)."""
+    """Columns ``(id, anc, n)``: for every record id of ``type_name`` and
+    ancestor id, the number of (record, chain of parent records) pairs.
+
+    Each level is counted per ``(id, parent)`` before it is joined to the
+    level above, so repeated records travel as one row with a count.
+    """
     ln = model.links
     rows = rows_of_type(records, model, type_name)
     if type_name == ancestor:
-        return rows.select(col(ln.id).alias("id"), col(ln.id).alias("anc"))
+        return rows.groupBy(col(ln.id).alias("id")).agg(F.count(F.lit(1)).alias("n")) \
+            .select("id", F.col("id").alias("anc"), "n")
+    counted = rows.groupBy(col(ln.id).alias("id"), col(ln.parent).alias("pid")) \
+        .agg(F.count(F.lit(1)).alias("m"))
     parent = model.parent_of(type_name)
     if parent == ancestor and not look_up_ancestor:
-        return rows.select(col(ln.id).alias("id"), col(ln.parent).alias("anc"))
+        return counted.select("id", F.col("pid").alias("anc"), F.col("m").alias("n"))
     upper = _chain_map(records, model, parent, ancestor, look_up_ancestor)
-    return (
-        rows.select(col(ln.id).alias("id"), col(ln.parent).alias("pid"))
-        .join(upper.withColumnRenamed("id", "pid"), "pid", "inner")
-        .select("id", "anc")
-    )
+    return (counted.join(upper.withColumnRenamed("id", "pid"), "pid", "inner")
+            .groupBy("id", "anc").agg(F.sum(F.col("m") * F.col("n")).alias("n")))
 
 
 def resolve_ancestor(records: DataFrame, model: Model, descendant: str, ancestor: str) -> DataFrame:
@@ -143,10 +148,9 @@ def resolve_ancestor(records: DataFrame, model: Model, descendant: str, ancestor
     model.path_to_ancestor(descendant, ancestor)
     ln = model.links
     out = _chain_map(records, model, descendant, ancestor, look_up_ancestor=False)
-    return out.select(
+    return expand_counts(out.select(
         F.col("id").alias(prefixed_name(descendant, ln.id)),
-        F.col("anc").alias(prefixed_name(ancestor, ln.id)),
-    )
+        F.col("anc").alias(prefixed_name(ancestor, ln.id)), "n"), "n")
 
 
 def tag_root(records: DataFrame, model: Model, types: Iterable[str] | None = None) -> DataFrame:
@@ -162,8 +166,9 @@ def tag_root(records: DataFrame, model: Model, types: Iterable[str] | None = Non
     parts = []
     for t in types or model.names:
         m = _chain_map(records, model, t, root, look_up_ancestor=True)
-        parts.append(m.select(F.lit(t).alias(ln.tag), F.col("id").alias(ln.id),
-                              F.col("anc").alias(prefixed_name(root, ln.id))))
+        parts.append(expand_counts(m.select(F.lit(t).alias(ln.tag), F.col("id").alias(ln.id),
+                                            F.col("anc").alias(prefixed_name(root, ln.id)), "n"),
+                                   "n"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
