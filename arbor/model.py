@@ -13,11 +13,17 @@ from dataclasses import dataclass, field
 
 @dataclass(frozen=True)
 class EntityType:
-    """One node of the model: a type, its parent type and its own fields."""
+    """One node of the model: a type, its parent type and its own fields.
+
+    ``id_field`` and ``parent_field`` name this type's link columns when they
+    differ from the model-wide ones (for example ``_parentId``).
+    """
 
     name: str
     parent: str | None = None
     fields: tuple[str, ...] = ()
+    id_field: str | None = None
+    parent_field: str | None = None
 
 
 @dataclass(frozen=True)
@@ -80,6 +86,33 @@ class Model:
         types = tuple(EntityType(n, p, tuple(fields.get(n, ()))) for n, p in edges.items())
         return Model(types, links or Links())
 
+    @staticmethod
+    def from_nodes(nodes: list[dict], links: Links | None = None) -> "Model":
+        """Build a model from ``[{name, children, idField, parentIdField, fields}]``.
+
+        Repeated names, unknown children and a type listed under two parents
+        are errors, as are the checks of the constructor.
+        """
+        names = [n["name"] for n in nodes]
+        if len(set(names)) != len(names):
+            raise ValueError(f"repeated type names in {names}")
+        parent: dict[str, str] = {}
+        for n in nodes:
+            for child in n.get("children", []):
+                if child not in names:
+                    raise ValueError(f"{n['name']!r} names unknown child {child!r}")
+                if child in parent:
+                    raise ValueError(f"{child!r} has two parents")
+                parent[child] = n["name"]
+        types = tuple(EntityType(n["name"], parent.get(n["name"]), tuple(n.get("fields", ())),
+                                 n.get("idField"), n.get("parentIdField")) for n in nodes)
+        return Model(types, links or Links())
+
+    def link_fields(self, name: str) -> tuple[str, str]:
+        """The id and parent-id columns records of ``name`` carry."""
+        t = self.type(name)
+        return t.id_field or self.links.id, t.parent_field or self.links.parent
+
     # --- lookups -----------------------------------------------------------
     def type(self, name: str) -> EntityType:
         for t in self.types:

@@ -104,11 +104,9 @@ def root_properties(records: DataFrame, model: Model, root: str,
     """Root records narrowed to ``<root>__id, <root>__parent`` and the
     requested properties, each prefixed with the root's name."""
     ln = model.links
-    parent = (col(ln.parent) if ln.parent in records.columns
-              else F.lit(None).cast(LongType()))
     return rows_of_type(records, model, root).select(
         col(ln.id).alias(prefixed_name(root, ln.id)),
-        parent.alias(prefixed_name(root, ln.parent)),
+        col(ln.parent).alias(prefixed_name(root, ln.parent)),
         *[col(p).alias(prefixed_name(root, p)) for p in properties],
     )
 

@@ -26,9 +26,21 @@ def col(name: str) -> Column:
 
 
 def rows_of_type(records: DataFrame, model: Model, type_name: str) -> DataFrame:
-    """Records whose tag equals ``type_name`` exactly (case and spaces count)."""
-    model.type(type_name)
-    return records.filter(col(model.links.tag) == F.lit(type_name))
+    """Records whose tag equals ``type_name`` exactly (case and spaces count).
+
+    The type's own link columns, if the model names any, are presented under
+    the model-wide names; a missing parent-id column reads as a typed null.
+    """
+    ln = model.links
+    id_field, parent_field = model.link_fields(type_name)
+    rows = records.filter(col(ln.tag) == F.lit(type_name))
+    if id_field != ln.id:
+        rows = rows.withColumn(ln.id, col(id_field))
+    if parent_field not in records.columns:
+        rows = rows.withColumn(ln.parent, F.lit(None).cast(LongType()))
+    elif parent_field != ln.parent:
+        rows = rows.withColumn(ln.parent, col(parent_field))
+    return rows
 
 
 def slice_type(records: DataFrame, type_name: str, columns: Sequence[str],
@@ -43,12 +55,6 @@ def slice_type(records: DataFrame, type_name: str, columns: Sequence[str],
     )
 
 
-def _link_or_null(records: DataFrame, name: str) -> Column:
-    if name in records.columns:
-        return col(name)
-    return F.lit(None).cast(LongType())
-
-
 def project_node(records: DataFrame, model: Model, type_name: str,
                  fields: Sequence[str] | None = None) -> DataFrame:
     """Parent id, id and tag of one model type, then its fields, all prefixed.
@@ -59,7 +65,7 @@ def project_node(records: DataFrame, model: Model, type_name: str,
     ln = model.links
     fields = model.fields_of(type_name) if fields is None else tuple(fields)
     cols = [
-        _link_or_null(records, ln.parent).alias(prefixed_name(type_name, ln.parent)),
+        col(ln.parent).alias(prefixed_name(type_name, ln.parent)),
         col(ln.id).alias(prefixed_name(type_name, ln.id)),
         col(ln.tag).alias(prefixed_name(type_name, ln.tag)),
     ] + [col(f).alias(prefixed_name(type_name, f)) for f in fields]

@@ -17,6 +17,7 @@ from arbor.model import STUDY_MODEL
 from arbor.operators import chunks, documents, hierarchy, quality, rollup
 from arbor.operators.documents import DocumentSpec, SuccessorAggregate, SuccessorProperties
 from arbor.operators.hierarchy import col
+from arbor.plans.spec_jobs import run_description
 from arbor.sinks import index_source, json_lines
 from arbor.sinks.bulk import BulkLimits
 from arbor.sources.warehouse import read_table
@@ -29,24 +30,36 @@ def records(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     return read_table(spark, warehouse_dir, "entity_records")
 
 
-# The example document spec of the search use case: one document per study
-# with its own country and type, the type and organ of every linked sample,
-# a patient count, patients per age and the set of sample types.
-STUDY_DOCUMENT_SPEC = DocumentSpec.from_dict({
-    "name": "study_documents",
-    "output": "json",
-    "root": "study",
-    "root_facts": {
-        "has_properties": [{"name": "country"}, {"name": "type"}],
-        "has_successors_with_properties": [{"successor_type": "sample", "names": ["type", "organ"]}],
-        "aggregates_successors": [
-            {"successor_type": "patient", "funcs": ["count(_id)"], "export_name": "patients_total"},
-            {"successor_type": "patient", "funcs": ["groupBy(age)", "count(_id)"],
-             "export_name": "patients_per_age"},
-            {"successor_type": "sample", "funcs": ["set(type)"], "export_name": "sample_types"},
-        ],
+# The example job description of the search use case: a study → patient →
+# sample tree, and one document per study with its own country and type, the
+# type and organ of every linked sample, a patient count, patients per age
+# and the set of sample types.
+EXAMPLE_DESCRIPTION = {
+    "model_tree": {"nodes": [
+        {"name": "study", "children": ["patient"], "idField": "_id", "parentIdField": "_parent"},
+        {"name": "patient", "children": ["sample"], "idField": "_id", "parentIdField": "_parent"},
+        {"name": "sample", "children": [], "idField": "_id", "parentIdField": "_parent"},
+    ]},
+    "transformer": {
+        "name": "study_documents",
+        "output": "json",
+        "root": "study",
+        "root_facts": {
+            "has_properties": [{"name": "country"}, {"name": "type"}],
+            "has_successors_with_properties": [
+                {"successor_type": "sample", "names": ["type", "organ"]}],
+            "aggregates_successors": [
+                {"successor_type": "patient", "funcs": ["count(_id)"],
+                 "export_name": "patients_total"},
+                {"successor_type": "patient", "funcs": ["groupBy(age)", "count(_id)"],
+                 "export_name": "patients_per_age"},
+                {"successor_type": "sample", "funcs": ["set(type)"], "export_name": "sample_types"},
+            ],
+        },
     },
-})
+}
+
+STUDY_DOCUMENT_SPEC = DocumentSpec.from_dict(EXAMPLE_DESCRIPTION["transformer"])
 
 
 # --- data quality -------------------------------------------------------------
@@ -363,12 +376,11 @@ def patient_slice_round_trip(spark, warehouse_dir, out_dir: str | None = None):
 
 
 def study_documents_json(spark, warehouse_dir, out_dir: str | None = None):
-    """Build the example study documents and write them as JSON Lines
-    (null fields omitted, empty arrays kept); returns the documents read back."""
-    doc = study_documents(spark, warehouse_dir)
+    """Run the example job description: build one document per study and
+    write the documents as JSON Lines (null fields omitted, empty arrays
+    kept); returns the documents read back."""
     out_dir = out_dir or new_run_dir(spark, "study_documents_json")
-    json_lines.write_json_lines(doc, out_dir)
-    return json_lines.read_json_lines(spark, out_dir, doc.schema)
+    return run_description(records(spark, warehouse_dir), EXAMPLE_DESCRIPTION, out_dir)
 
 
 def _body(df: DataFrame, drop: tuple[str, ...] = ()) -> F.Column:
