@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from arbor.functions.rows import expand_counts
+from arbor.functions.text import normalize_facet_value
 from arbor.model import STUDY_MODEL
 from arbor.operators import chunks, documents, hierarchy, quality, rollup
 from arbor.operators.documents import DocumentSpec, SuccessorAggregate, SuccessorProperties
 from arbor.operators.hierarchy import col
 from arbor.plans.spec_jobs import run_description
 from arbor.sinks import index_source, json_lines
+from arbor.sinks.batch_plan import action_line
 from arbor.sinks.bulk import BulkLimits
 from arbor.sources.warehouse import read_table
 from arbor.workspace import new_run_dir
@@ -466,3 +468,32 @@ def export_type_tables(spark, warehouse_dir, out_dir: str | None = None):
     conflicts = quality.conflicting_versions(r, M).filter(col("_table").isin(list(M.names)))
     conflicts.write.mode("errorifexists").parquet(f"{out_dir}/conflicting_ids")
     return spark.read.parquet(f"{out_dir}/patients")
+
+
+# --- facets and document sizes -----------------------------------------------
+
+def normalized_organ_facets(spark, warehouse_dir):
+    """Studies per normalised organ facet value (NFKC, trimmed, collapsed
+    white space, lower case), with the raw spellings that fold into it, so a
+    facet filter on ``lung`` also finds ``Lung `` and ``ＬＵＮＧ``."""
+    r = records(spark, warehouse_dir)
+    pairs = rollup.rollup_values(r, M, "study", "sample", "organ", root_check="exists")
+    spellings = pairs.select(col("organ")).distinct() \
+        .withColumn("normal", normalize_facet_value(col("organ")))
+    joined = pairs.join(spellings, "organ")
+    return joined.groupBy("normal").agg(
+        F.countDistinct(rollup.KEY).alias("studies"),
+        F.sort_array(F.collect_set(col("organ"))).alias("variants"))
+
+
+def study_document_sizes(spark, warehouse_dir, max_bytes: int = 4 * 1024 * 1024):
+    """Per example study document: its compact JSON size in UTF-8 bytes, the
+    number of nested sample entries, and whether its bulk entry fits the
+    request byte limit on its own."""
+    doc = study_documents(spark, warehouse_dir)
+    body = F.to_json(F.struct(*[col(c) for c in doc.columns]))
+    size = F.octet_length(body).cast(LongType())
+    entry = size + F.octet_length(action_line("studies", col("study__id"))) + F.lit(2)
+    return doc.select("study__id", size.alias("document_bytes"),
+                      F.size("sample").cast(LongType()).alias("sample_entries"),
+                      (entry <= F.lit(max_bytes)).alias("fits_bulk_limit"))

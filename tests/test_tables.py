@@ -182,3 +182,27 @@ def test_refresh_touches_only_changed_studies(spark, tables):
     assert len(ids) == len(set(ids))
     live = {r.study__id for r in changes.stream_study_documents(spark, tables).collect()}
     assert {r.doc_id for r in rows if r.body is not None} >= live
+
+
+def test_normalized_organ_facets(spark, tables):
+    pairs = _duck("WITH p AS (SELECT _id, _parent FROM entity_records WHERE _table = 'patient' "
+                  "AND _parent IN (SELECT _id FROM entity_records WHERE _table = 'study')) "
+                  "SELECT DISTINCT p._parent, s.organ FROM entity_records s JOIN p "
+                  "ON s._parent = p._id WHERE s._table = 'sample' AND s.organ IS NOT NULL", tables)
+    expected = {}
+    for sid, organ in pairs:
+        normal = " ".join(unicodedata.normalize("NFKC", organ).split()).lower()
+        studies, variants = expected.setdefault(normal, (set(), set()))
+        studies.add(sid)
+        variants.add(organ)
+    got = {r.normal: (r.studies, r.variants) for r in study.normalized_organ_facets(spark, tables).collect()}
+    assert got == {k: (len(s), sorted(v)) for k, (s, v) in expected.items()}
+
+
+def test_study_document_sizes(spark, tables):
+    docs = {r.study__id: r for r in study.study_documents(spark, tables).collect()}
+    sizes = study.study_document_sizes(spark, tables).collect()
+    assert len(sizes) == len(study.study_documents(spark, tables).collect())
+    for r in sizes:
+        assert r.sample_entries == len(docs[r.study__id].sample)
+        assert r.document_bytes > 0 and r.fits_bulk_limit == (r.document_bytes < 4 * 1024 * 1024 - 100)
