@@ -3,6 +3,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,14 +26,21 @@ RELATIONAL_MODEL = Model.tree(
 )
 
 
-def relational_records(spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    """The three tables as one mixed entity table."""
-    t = partial(read_table, spark, warehouse_dir)
+def relational_records(spark: SparkSession, warehouse_dir: str | None = None,
+                       tables: Mapping[str, DataFrame] | None = None) -> DataFrame:
+    """The three tables as one mixed entity table. ``tables`` may supply
+    them directly (for example from ``read_jdbc_table``); otherwise they are
+    read from the warehouse folder."""
+    tables = dict(tables or {})
+    for name in ("studies", "patients", "samples"):
+        if name not in tables:
+            tables[name] = read_table(spark, warehouse_dir, name)
     return ingest_tables([
-        TypeTable("study", t("studies"), "id", None, {"country": "country", "type": "type"}),
-        TypeTable("patient", t("patients"), "id", "study_id", {"age": "age", "sex": "sex"},
+        TypeTable("study", tables["studies"], "id", None, {"country": "country", "type": "type"}),
+        TypeTable("patient", tables["patients"], "id", "study_id", {"age": "age", "sex": "sex"},
                   {"age": LongType()}),
-        TypeTable("sample", t("samples"), "id", "patient_id", {"organ": "organ", "type": "type"}),
+        TypeTable("sample", tables["samples"], "id", "patient_id",
+                  {"organ": "organ", "type": "type"}),
     ])
 
 

@@ -63,3 +63,24 @@ def ingest_tables(tables: Sequence[TypeTable], links: Links = Links()) -> DataFr
     for p in parts[1:]:
         out = out.unionByName(p, allowMissingColumns=True)
     return out.select(links.tag, links.id, links.parent, *[F.col(f"`{f}`") for f in all_fields])
+
+
+def read_jdbc_table(spark, url: str, table: str, *, partition_column: str | None = None,
+                    lower_bound: int | None = None, upper_bound: int | None = None,
+                    partitions: int | None = None, properties: Mapping[str, str] | None = None,
+                    fetch_size: int = 10_000) -> DataFrame:
+    """Read one table over JDBC.
+
+    With ``partition_column`` and bounds the read is split into
+    ``partitions`` range queries that run in parallel on the executors;
+    without them a single task reads the whole table.
+    """
+    reader = (spark.read.format("jdbc").option("url", url).option("dbtable", table)
+              .option("fetchsize", str(fetch_size)))
+    for key, value in (properties or {}).items():
+        reader = reader.option(key, value)
+    if partition_column is not None:
+        reader = (reader.option("partitionColumn", partition_column)
+                  .option("lowerBound", str(lower_bound)).option("upperBound", str(upper_bound))
+                  .option("numPartitions", str(partitions or 1)))
+    return reader.load()
