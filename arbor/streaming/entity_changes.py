@@ -9,9 +9,10 @@ large logs).
 
 Every job runs as a streaming query with a checkpoint, so a stopped job
 resumes from its saved progress. Outputs are written by ``foreachBatch``
-into per-batch folders (replayed batches overwrite their own folder) or as
-versioned snapshots recorded in a small commit table, which makes each
-batch's effect idempotent.
+into per-batch folders (replayed batches overwrite their own folder); keyed
+results keep only the rows each batch changed and are resolved to the
+latest row per key on reading, with periodic compaction (``KeyedTable``).
+Each batch's effect is therefore idempotent and costs what it changed.
 """
 
 from __future__ import annotations
@@ -98,41 +99,69 @@ def run_available(stream: DataFrame, on_batch: Callable[[DataFrame, int], None],
     query.awaitTermination()
 
 
-class SnapshotTable:
-    """A table replaced as a whole per batch: ``<root>/v=<batch>`` folders and
-    a commit table naming the batches whose snapshot is complete."""
+class KeyedTable:
+    """A keyed table kept current by micro-batches without rewriting it.
 
-    def __init__(self, spark: SparkSession, root: str, schema: StructType):
+    Each batch writes the full current rows of the keys it changed to
+    ``<root>/changes/batch=<id>`` (a replayed batch overwrites its own
+    folder). Reading resolves every key to its row from the latest batch.
+    Every ``compact_every`` batches the resolved table is written as a base
+    snapshot ``<root>/base/v=<id>`` and recorded in a commit table, so reads
+    only combine the latest base with the batches after it.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: StructType, keys: Sequence[str],
+                 compact_every: int = 20):
         self.spark, self.root, self.schema = spark, root, schema
+        self.keys, self.compact_every = list(keys), compact_every
 
-    def latest_version(self) -> int | None:
-        commits = f"{self.root}/_commits"
+    def _base_version(self) -> int | None:
         try:
-            row = self.spark.read.parquet(commits).agg(F.max("version")).first()
+            row = self.spark.read.parquet(f"{self.root}/_commits").agg(F.max("version")).first()
         except Exception as err:
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+            if _missing(err):
                 return None
             raise
         return None if row is None or row[0] is None else int(row[0])
 
     def read(self) -> DataFrame:
-        v = self.latest_version()
-        if v is None:
+        fields = self.schema.fieldNames()
+        base_v = self._base_version()
+        parts = []
+        if base_v is not None:
+            base = self.spark.read.schema(self.schema).parquet(f"{self.root}/base/v={base_v}")
+            parts.append(base.select(*fields, F.lit(base_v).cast(LongType()).alias("batch")))
+        try:
+            changes = self.spark.read.parquet(f"{self.root}/changes")
+            if base_v is not None:
+                changes = changes.filter(F.col("batch") > base_v)
+            parts.append(changes.select(*fields, F.col("batch").cast(LongType())))
+        except Exception as err:
+            if not _missing(err):
+                raise
+        if not parts:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.root}/v={v}")
+        rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        others = [f for f in fields if f not in self.keys]
+        latest = F.max_by(F.struct(*[F.col(f) for f in others]), F.col("batch"))
+        return rows.groupBy(*self.keys).agg(latest.alias("__r")) \
+            .select(*self.keys, *[F.col(f"__r.{f}").alias(f) for f in others]) \
+            .select(*fields)
 
-    def replace(self, df: DataFrame, version: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.root}/v={version}")
-        self.spark.createDataFrame([(version,)], "version long") \
-            .write.mode("append").parquet(f"{self.root}/_commits")
+    def apply(self, changed: DataFrame, batch_id: int) -> None:
+        """Record the current rows of the keys changed by batch ``batch_id``."""
+        changed.select(*self.schema.fieldNames()) \
+            .write.mode("overwrite").parquet(f"{self.root}/changes/batch={batch_id}")
+        if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
+            self.read().write.mode("overwrite").parquet(f"{self.root}/base/v={batch_id}")
+            self.spark.createDataFrame([(batch_id,)], "version long") \
+                .write.mode("append").parquet(f"{self.root}/_commits")
 
 
-def upsert(snapshot: SnapshotTable, changed: DataFrame, keys: Sequence[str], version: int) -> None:
-    """Replace the rows of ``changed`` keys in the snapshot (insert new keys)."""
-    current = snapshot.read()
-    merged = current.join(changed.select(*keys), list(keys), "left_anti") \
-        .unionByName(changed.select(*snapshot.schema.fieldNames()))
-    snapshot.replace(merged, version)
+def _missing(err: Exception) -> bool:
+    text = str(err)
+    return "PATH_NOT_FOUND" in text or "does not exist" in text \
+        or "UNABLE_TO_INFER_SCHEMA" in text
 
 
 # --- jobs ------------------------------------------------------------------------
@@ -162,12 +191,12 @@ def _state_schema(parsed: DataFrame) -> StructType:
            StructField("versions", LongType()), StructField("live_versions", LongType())])
 
 
-def entity_state_job(messages: DataFrame, out_dir: str) -> SnapshotTable:
+def entity_state_job(messages: DataFrame, out_dir: str) -> KeyedTable:
     """Keep the latest message of every key (highest offset; event time does
-    not decide) with its version counts, as a snapshot in ``out_dir/state``.
+    not decide) with its version counts, in the keyed table ``out_dir/state``.
 
     The streaming aggregation keeps per-key state; each batch emits only the
-    keys it changed, which are upserted into the snapshot.
+    keys it changed, and only those rows are written.
     """
     parsed = parse_messages(distinct_messages(messages)).filter(~F.col("malformed"))
     latest = F.max_by(F.struct("deleted", *ENTITY_FIELDS, "msg_offset", "event_time"),
@@ -180,10 +209,10 @@ def entity_state_job(messages: DataFrame, out_dir: str) -> SnapshotTable:
         F.col("m.msg_offset").alias("last_offset"), F.col("m.event_time").alias("last_event_time"),
         "versions", "live_versions")
     spark = messages.sparkSession
-    snapshot = SnapshotTable(spark, f"{out_dir}/state", _state_schema(parsed))
+    snapshot = KeyedTable(spark, f"{out_dir}/state", _state_schema(parsed), ["key"])
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        upsert(snapshot, batch, ["key"], batch_id)
+        snapshot.apply(batch, batch_id)
 
     run_available(state_rows, on_batch, f"{out_dir}/_checkpoint", "update")
     return snapshot
@@ -223,7 +252,7 @@ def pending_children(state: DataFrame, parent_types: dict[str, str]) -> DataFram
     return nulls.unionByName(missing).select("key", "_table", "_id", "_parent")
 
 
-def arrivals_job(messages: DataFrame, out_dir: str) -> SnapshotTable:
+def arrivals_job(messages: DataFrame, out_dir: str) -> KeyedTable:
     """Messages and deletions per event-time hour (UTC) and entity type.
 
     No watermark is set, so a message is counted however late it arrives;
@@ -239,10 +268,10 @@ def arrivals_job(messages: DataFrame, out_dir: str) -> SnapshotTable:
     schema = StructType([StructField("hour", messages.schema["event_time"].dataType),
                          StructField("entity_type", StringType()),
                          StructField("messages", LongType()), StructField("deletions", LongType())])
-    snapshot = SnapshotTable(spark, f"{out_dir}/hours", schema)
+    snapshot = KeyedTable(spark, f"{out_dir}/hours", schema, ["hour", "entity_type"])
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        upsert(snapshot, batch, ["hour", "entity_type"], batch_id)
+        snapshot.apply(batch, batch_id)
 
     run_available(counts, on_batch, f"{out_dir}/_checkpoint", "update")
     return snapshot
@@ -263,9 +292,10 @@ def late_messages_job(messages: DataFrame, out_dir: str, lag_seconds: int = 3600
     """
     msgs = distinct_messages(messages).select("kafka_partition", "msg_offset", "key", "event_time")
     spark = messages.sparkSession
-    carried = SnapshotTable(spark, f"{out_dir}/partitions", StructType([
+    carried = KeyedTable(spark, f"{out_dir}/partitions", StructType([
         StructField("kafka_partition", messages.schema["kafka_partition"].dataType),
-        StructField("max_event_time", messages.schema["event_time"].dataType)]))
+        StructField("max_event_time", messages.schema["event_time"].dataType)]),
+        ["kafka_partition"])
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         before = Window.partitionBy("kafka_partition").orderBy("msg_offset") \
@@ -280,9 +310,9 @@ def late_messages_job(messages: DataFrame, out_dir: str, lag_seconds: int = 3600
             F.floor(lag / 1_000_000).cast(LongType()).alias("lag_seconds"))
         flagged.write.mode("overwrite").parquet(f"{out_dir}/late/batch={batch_id}")
         upd = batch.groupBy("kafka_partition").agg(F.max("event_time").alias("__m"))
-        merged = prev.join(upd, "kafka_partition", "full_outer").select(
+        merged = upd.join(prev, "kafka_partition", "left").select(
             "kafka_partition", F.greatest("max_event_time", "__m").alias("max_event_time"))
-        carried.replace(merged, batch_id)
+        carried.apply(merged, batch_id)
 
     run_available(msgs, on_batch, f"{out_dir}/_checkpoint")
 

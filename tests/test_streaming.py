@@ -80,3 +80,16 @@ def test_arrivals_count_every_message_once(spark, tmp_path):
     rows = hours.collect()
     assert sum(r.messages for r in rows) == 9
     assert sum(r.deletions for r in rows) == 1
+
+
+def test_keyed_table_resolves_latest_and_compacts(spark, tmp_path):
+    from pyspark.sql.types import LongType, StringType, StructField, StructType
+    schema = StructType([StructField("k", StringType()), StructField("v", LongType())])
+    table = ec.KeyedTable(spark, str(tmp_path / "t"), schema, ["k"], compact_every=2)
+    batches = [[("a", 1), ("b", 2)], [("a", 3)], [("c", 5)], [("b", 7)]]
+    for i, rows in enumerate(batches):
+        table.apply(spark.createDataFrame(rows, schema), i)
+        if i == 1:
+            table.apply(spark.createDataFrame(rows, schema), i)   # a replayed batch
+    assert sorted(map(tuple, table.read().collect())) == [("a", 3), ("b", 7), ("c", 5)]
+    assert table._base_version() == 2
