@@ -281,14 +281,18 @@ def _micros(c: Column) -> Column:
     return F.unix_micros(c)
 
 
-def late_messages_job(messages: DataFrame, out_dir: str, lag_seconds: int = 3600) -> None:
+def late_messages_job(messages: DataFrame, out_dir: str, lag_seconds: int = 3600,
+                      block: int = 100_000) -> None:
     """Flag messages whose event time is more than ``lag_seconds`` before the
     largest event time of earlier offsets in the same partition.
 
     The largest event time seen so far per partition is carried between
-    batches in a small snapshot; within a batch a running maximum over
-    offsets supplies the rest. Offsets of a partition are assumed to arrive
-    in order, as a log delivers them.
+    batches in a small keyed table. Within a batch, offsets are cut into
+    blocks of ``block``: a running maximum inside each block, the maximum of
+    all earlier blocks (a window over one row per block) and the carried
+    value together give the prior maximum, so no partition's batch is
+    handled by a single task. Offsets of a partition are assumed to arrive
+    in order across batches, as a log delivers them.
     """
     msgs = distinct_messages(messages).select("kafka_partition", "msg_offset", "key", "event_time")
     spark = messages.sparkSession
@@ -298,12 +302,17 @@ def late_messages_job(messages: DataFrame, out_dir: str, lag_seconds: int = 3600
         ["kafka_partition"])
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        before = Window.partitionBy("kafka_partition").orderBy("msg_offset") \
-            .rowsBetween(Window.unboundedPreceding, -1)
         prev = carried.read()
-        b = batch.withColumn("__in_batch", F.max("event_time").over(before)) \
-            .join(prev, "kafka_partition", "left")
-        prior = F.greatest(F.col("__in_batch"), F.col("max_event_time"))
+        b = batch.withColumn("__blk", F.floor(F.col("msg_offset") / block))
+        earlier_blocks = Window.partitionBy("kafka_partition").orderBy("__blk") \
+            .rowsBetween(Window.unboundedPreceding, -1)
+        blocks = b.groupBy("kafka_partition", "__blk").agg(F.max("event_time").alias("__bm")) \
+            .withColumn("__before", F.max("__bm").over(earlier_blocks)).drop("__bm")
+        within = Window.partitionBy("kafka_partition", "__blk").orderBy("msg_offset") \
+            .rowsBetween(Window.unboundedPreceding, -1)
+        b = b.withColumn("__in_block", F.max("event_time").over(within)) \
+            .join(blocks, ["kafka_partition", "__blk"]).join(prev, "kafka_partition", "left")
+        prior = F.greatest(F.col("__in_block"), F.col("__before"), F.col("max_event_time"))
         lag = (_micros(prior) - _micros(F.col("event_time")))
         flagged = b.filter(lag > F.lit(lag_seconds * 1_000_000)).select(
             "kafka_partition", "msg_offset", "key", "event_time",

@@ -1,5 +1,7 @@
 import datetime as dt
 
+import pytest
+
 from arbor.plans.changes import CHILD_PARENT_TYPES, live_study_documents
 from arbor.streaming import entity_changes as ec
 
@@ -62,11 +64,13 @@ def test_parse_quarantines_and_dedups(spark, tmp_path):
     assert len(spark.read.parquet(f"{out}/quarantine").collect()) == 1
 
 
-def test_late_messages_across_batches(spark, tmp_path):
+@pytest.mark.parametrize("block", [2, 100_000])
+def test_late_messages_across_batches(spark, tmp_path, block):
     log, out = str(tmp_path / "log"), str(tmp_path / "out")
     _write(spark, FIRST, log)
     _write(spark, SECOND, log)
-    ec.late_messages_job(ec.read_message_log(spark, log, max_files_per_trigger=1), out)
+    ec.late_messages_job(ec.read_message_log(spark, log, max_files_per_trigger=1), out,
+                         block=block)
     late = sorted((r.kafka_partition, r.msg_offset, r.lag_seconds)
                   for r in spark.read.parquet(f"{out}/late").collect())
     assert late == [(0, 4, 3 * 3600), (1, 2, int(2.5 * 3600))]
