@@ -13,6 +13,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from arbor.model import Model
 from arbor.operators import documents
 from arbor.operators.documents import DocumentSpec, SuccessorAggregate
+from arbor.sinks.committed import CommittedOutput
 from arbor.sources.warehouse import table_path
 from arbor.streaming import entity_changes as ec
 from arbor.workspace import new_run_dir
@@ -46,7 +47,7 @@ def stream_parse_entities(spark, warehouse_dir, out_dir: str | None = None):
     msgs = _messages(spark, warehouse_dir)
     ec.parse_job(msgs, out_dir)
     schema = ec.parse_messages(msgs).select(*ec.PARSED_COLUMNS).schema
-    return ec.read_batches(spark, f"{out_dir}/entities", schema)
+    return spark.read.schema(schema).parquet(f"{out_dir}/entities")
 
 
 def entity_state(spark, warehouse_dir, out_dir: str | None = None):
@@ -98,4 +99,4 @@ def stream_late_messages(spark, warehouse_dir, out_dir: str | None = None):
         StructField("msg_offset", LongType()), StructField("key", msgs.schema["key"].dataType),
         StructField("event_time", msgs.schema["event_time"].dataType),
         StructField("lag_seconds", LongType())])
-    return ec.read_batches(spark, f"{out_dir}/late", schema)
+    return CommittedOutput(spark, f"{out_dir}/late").read(schema)

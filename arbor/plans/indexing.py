@@ -72,7 +72,7 @@ def resume_index_load(spark, warehouse_dir, out_dir: str | None = None, units: i
         docs = _study_documents(read_table(spark, warehouse_dir, "entity_records")) \
             .dropDuplicates(["doc_id", "body"])
         docs.withColumn("unit", F.pmod(F.xxhash64("doc_id"), F.lit(units))) \
-            .write.mode("overwrite").partitionBy("unit").parquet(staging)
+            .write.mode("errorifexists").partitionBy("unit").parquet(staging)
     done = _done_units(spark, progress)
     todo = [u for u in range(units) if u not in done]
     if stop_after is not None:
@@ -106,7 +106,7 @@ def _done_units(spark: SparkSession, progress: str) -> set[int]:
 
 def _written(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Write an intermediate result and read it back, cutting its lineage."""
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 

@@ -10,8 +10,9 @@ that Spark re-runs after an executor loss replaces rather than duplicates.
 Transports:
 
 * ``files`` writes every request as an NDJSON file under a folder, named by
-  index, partition and request number (deterministic, so a re-run task
-  overwrites its own files). It is the staging format for offline bulk
+  load, partition, task attempt and request number; no file is ever
+  replaced. A reader keeps only the latest task attempt of each partition
+  (``arbor.sinks.staged``). It is the staging format for offline bulk
   loading and what the tests read back.
 * ``http`` posts to ``<url>/_bulk`` (no refresh is requested). It needs a
   reachable cluster and is not exercised by the tests.
@@ -104,20 +105,24 @@ class Transport:
 
 
 class FileTransport(Transport):
-    """Writes each request as ``<folder>/<index>/p<part>-r<request>-t<try>.ndjson``."""
+    """Writes each request as
+    ``<folder>/<index>/<load>-p<part>-a<task attempt>-r<request>-t<try>.ndjson``."""
 
-    def __init__(self, folder: str, partition: int):
+    def __init__(self, folder: str, partition: int, load: str = "load", task_attempt: int = 0):
         self.folder = folder
         self.partition = partition
+        self.load = load
+        self.task_attempt = task_attempt
 
     def send(self, index: str, request_no: int, items: list[BulkItem], attempt: int = 0) -> list[int]:
         target = os.path.join(self.folder, index)
         os.makedirs(target, exist_ok=True)
-        name = f"p{self.partition:05d}-r{request_no:06d}-t{attempt}.ndjson"
+        name = (f"{self.load}-p{self.partition:05d}-a{self.task_attempt:03d}"
+                f"-r{request_no:06d}-t{attempt}.ndjson")
         tmp = os.path.join(target, f".{name}.tmp")
-        with open(tmp, "w", encoding="utf-8") as fh:
+        with open(tmp, "x", encoding="utf-8") as fh:
             fh.write("".join(f"{it.action}\n{it.body}\n" for it in items))
-        os.replace(tmp, os.path.join(target, name))
+        os.rename(tmp, os.path.join(target, name))
         return []
 
 

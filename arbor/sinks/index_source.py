@@ -20,6 +20,7 @@ per-task counts, and a task with undeliverable items fails the write.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,10 +64,11 @@ class BulkIndexWriter(DataSourceArrowWriter):
             wait_seconds=float(options.get("wait_seconds", RETRY_WAIT_SECONDS)),
         )
 
-    def _transport(self, partition: int):
+    def _transport(self, partition: int, attempt: int):
         kind = self.options.get("transport", "files")
         if kind == "files":
-            return FileTransport(self.options["path"], partition)
+            return FileTransport(self.options["path"], partition, self.options.get("load", "load"),
+                                 attempt)
         if kind == "http":
             return HttpTransport(self.options["url"])
         raise ValueError(f"unknown transport {kind!r}")
@@ -76,13 +78,14 @@ class BulkIndexWriter(DataSourceArrowWriter):
 
         ctx = TaskContext.get()
         partition = ctx.partitionId() if ctx else 0
+        attempt = ctx.attemptNumber() if ctx else 0
         def entries():
             for batch in iterator:
                 cols = batch.to_pydict()
                 yield from zip(cols["action"], cols["body"], cols["size"])
 
-        out = load_partition(entries(), self.options["index"], self._transport(partition),
-                             self.limits)
+        out = load_partition(entries(), self.options["index"],
+                             self._transport(partition, attempt), self.limits)
         if out["failed"]:
             raise RuntimeError(f"{out['failed']} documents were rejected after retries")
         return LoadReport(partition, out["delivered"], out["failed"], out["requests"])
@@ -113,6 +116,7 @@ def load_documents(docs: DataFrame, index: str, *, body: str = "body",
             entry_size(index, ident, F.col(body)).alias("size")]
     writer = (docs.select(*cols).write.format("arbor_bulk").mode("append")
               .option("index", index).option("transport", transport)
+              .option("load", uuid.uuid4().hex[:12])
               .option("max_bytes", str(limits.max_bytes)).option("max_docs", str(limits.max_docs))
               .option("retries", str(limits.retries))
               .option("wait_seconds", str(limits.wait_seconds)))

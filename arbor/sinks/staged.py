@@ -2,7 +2,9 @@
 
 Every staged request is bounded by the byte limit, so a whole file is a
 safe unit for one row; its lines are paired into (action, document) entries
-with array functions on the executors.
+with array functions on the executors. Of the files a partition of a load
+wrote, only those of its latest task attempt count: an attempt that failed
+part-way is superseded by the retry that resent the whole partition.
 """
 
 from __future__ import annotations
@@ -20,6 +22,13 @@ def read_staged_requests(spark: SparkSession, folder: str) -> DataFrame:
     files = (spark.read.option("recursiveFileLookup", "true")
              .text(folder, wholetext=True, pathGlobFilter="*.ndjson")
              .select(F.input_file_name().alias("file"), "value"))
+    name = F.regexp_extract("file", r"([^/]+)-p(\d+)-a(\d+)-r\d+-t\d+\.ndjson$", 0)
+    load_part = F.concat_ws("/", F.regexp_extract("file", r"([^/]+)-p(\d+)-a\d+-r", 1),
+                            F.regexp_extract("file", r"-p(\d+)-a", 1))
+    attempt = F.regexp_extract("file", r"-a(\d+)-r", 1).cast("int")
+    files = files.withColumn("__lp", load_part).withColumn("__a", attempt)
+    last = files.groupBy("__lp").agg(F.max("__a").alias("__a"))
+    files = files.join(last, ["__lp", "__a"], "left_semi").filter(name != "")
     lines = files.select("file", F.split(F.regexp_replace("value", "\n$", ""), "\n").alias("ln"))
     pairs = lines.select("file", F.posexplode(
         F.transform(F.sequence(F.lit(0), (F.size("ln") / 2).cast("int") - 1),

@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
+from arbor.sinks.committed import CommittedOutput
+
 # Entity fields carried by a landed line, with their output types.
 ENTITY_FIELDS = (
     ("age", "bigint"), ("amount", "double"), ("country", "string"), ("organ", "string"),
@@ -140,16 +142,22 @@ def ingest_entity_lines(lines: DataFrame, out_dir: str) -> DataFrame:
     """Write good lines as typed rows partitioned by ``_table`` under
     ``out_dir/entities`` and bad lines under ``out_dir/quarantine``.
 
-    Both outputs are replaced as a whole, and Spark's commit protocol only
-    publishes complete output, so a rerun after a stop leaves every line
-    exactly once. Returns the written entity rows.
+    Each run writes a new attempt of both outputs and commits it after
+    Spark's commit protocol has published the files (``CommittedOutput``);
+    readers see the latest committed run only, so a rerun after a stop
+    leaves every line exactly once and nothing is overwritten. Returns the
+    committed entity rows.
     """
     good, bad = split_entity_lines(lines)
-    good.write.mode("overwrite").partitionBy("_table").parquet(f"{out_dir}/entities")
-    bad.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     spark: SparkSession = lines.sparkSession
-    back = spark.read.schema(good.schema).parquet(f"{out_dir}/entities")
-    return back.select(*good.columns)
+    entities = CommittedOutput(spark, f"{out_dir}/entities")
+    quarantine = CommittedOutput(spark, f"{out_dir}/quarantine")
+    run = (entities.latest_batch() or 0) + 1
+    quarantine.write(bad, run)
+    entities.write(good, run, partition_by=["_table"])
+    _, path = entities.committed()[-1]
+    return spark.read.schema(good.schema).option("basePath", path).parquet(path) \
+        .select(*good.columns)
 
 
 def stage_lines_as_text(lines: DataFrame, folder: str) -> None:

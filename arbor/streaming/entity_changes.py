@@ -8,11 +8,12 @@ holds one entry per message id (use the RocksDB state store provider for
 large logs).
 
 Every job runs as a streaming query with a checkpoint, so a stopped job
-resumes from its saved progress. Outputs are written by ``foreachBatch``
-into per-batch folders (replayed batches overwrite their own folder); keyed
-results keep only the rows each batch changed and are resolved to the
-latest row per key on reading, with periodic compaction (``KeyedTable``).
-Each batch's effect is therefore idempotent and costs what it changed.
+resumes from its saved progress. Appends go to file sinks (exactly-once by
+their metadata log); ``foreachBatch`` outputs are committed per batch
+attempt (``CommittedOutput``), and keyed results keep only the rows each
+batch changed, resolved to the latest row per key on reading, with
+periodic compaction (``KeyedTable``). A replayed batch publishes a new
+attempt instead of overwriting, and each batch costs what it changed.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, DoubleType, LongType, StringType, StructField,
                                StructType)
 
+from arbor.sinks.committed import CommittedOutput
 from arbor.sources.landing import is_object
 
 ENTITY_VALUE_SCHEMA = StructType([
@@ -102,46 +104,31 @@ def run_available(stream: DataFrame, on_batch: Callable[[DataFrame, int], None],
 class KeyedTable:
     """A keyed table kept current by micro-batches without rewriting it.
 
-    Each batch writes the full current rows of the keys it changed to
-    ``<root>/changes/batch=<id>`` (a replayed batch overwrites its own
-    folder). Reading resolves every key to its row from the latest batch.
-    Every ``compact_every`` batches the resolved table is written as a base
-    snapshot ``<root>/base/v=<id>`` and recorded in a commit table, so reads
-    only combine the latest base with the batches after it.
+    Each batch commits the full current rows of the keys it changed as a
+    new attempt under ``<root>/changes`` (see ``CommittedOutput``). Reading
+    resolves every key to its row from the latest batch. Every
+    ``compact_every`` batches the resolved table is committed as a base
+    under ``<root>/base``, so reads only combine the latest base with the
+    batches after it. Nothing is overwritten or deleted.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: StructType, keys: Sequence[str],
                  compact_every: int = 20):
         self.spark, self.root, self.schema = spark, root, schema
         self.keys, self.compact_every = list(keys), compact_every
+        self.changes = CommittedOutput(spark, f"{root}/changes")
+        self.base = CommittedOutput(spark, f"{root}/base")
 
-    def _base_version(self) -> int | None:
-        try:
-            row = self.spark.read.parquet(f"{self.root}/_commits").agg(F.max("version")).first()
-        except Exception as err:
-            if _missing(err):
-                return None
-            raise
-        return None if row is None or row[0] is None else int(row[0])
+    def base_version(self) -> int | None:
+        return self.base.latest_batch()
 
     def read(self) -> DataFrame:
         fields = self.schema.fieldNames()
-        base_v = self._base_version()
-        parts = []
+        base_v = self.base_version()
+        rows = self.changes.read(self.schema, after=base_v, with_batch=True)
         if base_v is not None:
-            base = self.spark.read.schema(self.schema).parquet(f"{self.root}/base/v={base_v}")
-            parts.append(base.select(*fields, F.lit(base_v).cast(LongType()).alias("batch")))
-        try:
-            changes = self.spark.read.parquet(f"{self.root}/changes")
-            if base_v is not None:
-                changes = changes.filter(F.col("batch") > base_v)
-            parts.append(changes.select(*fields, F.col("batch").cast(LongType())))
-        except Exception as err:
-            if not _missing(err):
-                raise
-        if not parts:
-            return self.spark.createDataFrame([], self.schema)
-        rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+            base = self.base.read(self.schema, after=base_v - 1, with_batch=True)
+            rows = base.unionByName(rows)
         others = [f for f in fields if f not in self.keys]
         latest = F.max_by(F.struct(*[F.col(f) for f in others]), F.col("batch"))
         return rows.groupBy(*self.keys).agg(latest.alias("__r")) \
@@ -150,36 +137,33 @@ class KeyedTable:
 
     def apply(self, changed: DataFrame, batch_id: int) -> None:
         """Record the current rows of the keys changed by batch ``batch_id``."""
-        changed.select(*self.schema.fieldNames()) \
-            .write.mode("overwrite").parquet(f"{self.root}/changes/batch={batch_id}")
+        self.changes.write(changed.select(*self.schema.fieldNames()), batch_id)
         if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
-            self.read().write.mode("overwrite").parquet(f"{self.root}/base/v={batch_id}")
-            self.spark.createDataFrame([(batch_id,)], "version long") \
-                .write.mode("append").parquet(f"{self.root}/_commits")
-
-
-def _missing(err: Exception) -> bool:
-    text = str(err)
-    return "PATH_NOT_FOUND" in text or "does not exist" in text \
-        or "UNABLE_TO_INFER_SCHEMA" in text
+            self.base.write(self.read(), batch_id)
 
 
 # --- jobs ------------------------------------------------------------------------
 
 def parse_job(messages: DataFrame, out_dir: str) -> None:
-    """Append parsed, de-duplicated messages to ``out_dir/entities`` and
-    quarantine values that are not JSON objects in ``out_dir/quarantine``."""
-    parsed = parse_messages(distinct_messages(messages))
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        batch.filter(~F.col("malformed")).select(*PARSED_COLUMNS) \
-            .write.mode("overwrite").parquet(f"{out_dir}/entities/batch={batch_id}")
-        batch.filter(F.col("malformed")).select(*MESSAGE_ID, "event_time", "key", "value") \
-            .write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch={batch_id}")
-        batch.unpersist()
+    """Append parsed, de-duplicated messages to the Parquet table
+    ``out_dir/entities`` and values that are not JSON objects to
+    ``out_dir/quarantine``.
 
-    run_available(parsed, on_batch, f"{out_dir}/_checkpoint")
+    Each output is a file sink with its own checkpoint: its metadata log
+    makes the appends exactly-once across restarts, and readers of the
+    folder see committed files only.
+    """
+    parsed = parse_messages(distinct_messages(messages))
+    sinks = [
+        (parsed.filter(~F.col("malformed")).select(*PARSED_COLUMNS), "entities"),
+        (parsed.filter(F.col("malformed")).select(*MESSAGE_ID, "event_time", "key", "value"),
+         "quarantine"),
+    ]
+    for df, name in sinks:
+        query = (df.writeStream.format("parquet").outputMode("append")
+                 .option("checkpointLocation", f"{out_dir}/_checkpoint_{name}")
+                 .trigger(availableNow=True).start(f"{out_dir}/{name}"))
+        query.awaitTermination()
 
 
 def _state_schema(parsed: DataFrame) -> StructType:
@@ -296,6 +280,7 @@ def late_messages_job(messages: DataFrame, out_dir: str, lag_seconds: int = 3600
     """
     msgs = distinct_messages(messages).select("kafka_partition", "msg_offset", "key", "event_time")
     spark = messages.sparkSession
+    late_out = CommittedOutput(spark, f"{out_dir}/late")
     carried = KeyedTable(spark, f"{out_dir}/partitions", StructType([
         StructField("kafka_partition", messages.schema["kafka_partition"].dataType),
         StructField("max_event_time", messages.schema["event_time"].dataType)]),
@@ -317,20 +302,10 @@ def late_messages_job(messages: DataFrame, out_dir: str, lag_seconds: int = 3600
         flagged = b.filter(lag > F.lit(lag_seconds * 1_000_000)).select(
             "kafka_partition", "msg_offset", "key", "event_time",
             F.floor(lag / 1_000_000).cast(LongType()).alias("lag_seconds"))
-        flagged.write.mode("overwrite").parquet(f"{out_dir}/late/batch={batch_id}")
+        late_out.write(flagged, batch_id)
         upd = batch.groupBy("kafka_partition").agg(F.max("event_time").alias("__m"))
         merged = upd.join(prev, "kafka_partition", "left").select(
             "kafka_partition", F.greatest("max_event_time", "__m").alias("max_event_time"))
         carried.apply(merged, batch_id)
 
     run_available(msgs, on_batch, f"{out_dir}/_checkpoint")
-
-
-def read_batches(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """All per-batch outputs under ``folder`` (empty when none was written)."""
-    try:
-        return spark.read.schema(schema).parquet(folder).select(*schema.fieldNames())
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return spark.createDataFrame([], schema)
-        raise

@@ -48,7 +48,7 @@ def test_retries_give_up():
 
 
 def test_load_partition_cuts_requests(tmp_path):
-    t = FileTransport(str(tmp_path), 0)
+    t = FileTransport(str(tmp_path), 0, "l1")
     body = json.dumps({"x": "é" * 10})
     size = entry_bytes("ix", 1, body)
     limits = BulkLimits(max_bytes=size * 2, max_docs=10)
@@ -69,7 +69,7 @@ def test_spark_bulk_load_round_trip(spark, tmp_path):
     index_source.load_documents(docs, "things", doc_id="doc_id", path=folder, limits=limits)
     index_source.load_documents(docs, "things", doc_id="doc_id", path=folder, limits=limits)
     entries = read_staged_requests(spark, folder)
-    assert entries.count() == 25          # rerun overwrote the same request files
+    assert entries.count() == 50          # two loads, each entry sent once per load
     state = {r.doc_id: r.body for r in index_state(entries).collect()}
     assert state == {i: json.dumps({"id": i}) for i in range(25)}
 
@@ -103,3 +103,15 @@ def test_json_round_trip_omits_nulls(spark):
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
     with pytest.raises(Exception):
         json_lines.write_json_lines(df, folder)
+
+
+def test_reader_keeps_latest_task_attempt(spark, tmp_path):
+    folder = str(tmp_path / "staged")
+    limits = BulkLimits(max_docs=2)
+    first = FileTransport(folder, 0, "l1", task_attempt=0)
+    load_partition(entries_of("ix", [(1, '{"v":1}')]), "ix", first, limits, lambda s: None)
+    retry = FileTransport(folder, 0, "l1", task_attempt=1)
+    load_partition(entries_of("ix", [(1, '{"v":1}'), (2, '{"v":2}')]), "ix", retry, limits,
+                   lambda s: None)
+    rows = sorted((r.doc_id, r.body) for r in read_staged_requests(spark, folder).collect())
+    assert rows == [(1, '{"v":1}'), (2, '{"v":2}')]

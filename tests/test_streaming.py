@@ -3,6 +3,7 @@ import datetime as dt
 import pytest
 
 from arbor.plans.changes import CHILD_PARENT_TYPES, live_study_documents
+from arbor.sinks.committed import CommittedOutput
 from arbor.streaming import entity_changes as ec
 
 SCHEMA = ("topic string, kafka_partition int, msg_offset long, event_time timestamp, "
@@ -71,8 +72,9 @@ def test_late_messages_across_batches(spark, tmp_path, block):
     _write(spark, SECOND, log)
     ec.late_messages_job(ec.read_message_log(spark, log, max_files_per_trigger=1), out,
                          block=block)
-    late = sorted((r.kafka_partition, r.msg_offset, r.lag_seconds)
-                  for r in spark.read.parquet(f"{out}/late").collect())
+    schema = "kafka_partition int, msg_offset long, key string, event_time timestamp, lag_seconds long"
+    late = sorted((r.kafka_partition, r.msg_offset, r.lag_seconds) for r in
+                  CommittedOutput(spark, f"{out}/late").read(_schema(spark, schema)).collect())
     assert late == [(0, 4, 3 * 3600), (1, 2, int(2.5 * 3600))]
 
 
@@ -96,4 +98,8 @@ def test_keyed_table_resolves_latest_and_compacts(spark, tmp_path):
         if i == 1:
             table.apply(spark.createDataFrame(rows, schema), i)   # a replayed batch
     assert sorted(map(tuple, table.read().collect())) == [("a", 3), ("b", 7), ("c", 5)]
-    assert table._base_version() == 2
+    assert table.base_version() == 2
+
+
+def _schema(spark, ddl):
+    return spark.createDataFrame([], ddl).schema
