@@ -267,7 +267,7 @@ def study_sample_chunks(spark, warehouse_dir, chunk_size: int = 10_000,
                         index: str | None = None, out_dir: str | None = None):
     """Each study's sorted sample list cut into chunks of at most
     ``chunk_size``. With ``index`` the chunks are also bulk-loaded, one
-    document per ``(study__id, chunk)``."""
+    document per ``(study__id, chunk)`` with id ``<study__id>-<chunk>``."""
     r = records(spark, warehouse_dir)
     linked = rollup.rollup_counts(r, M, "study", "sample", ("_id", "organ", "type"), None,
                                   "exists")
@@ -277,9 +277,9 @@ def study_sample_chunks(spark, warehouse_dir, chunk_size: int = 10_000,
                                     "samples")
     if index is not None:
         out_dir = out_dir or new_run_dir(spark, "study_sample_chunks")
-        docs = out.select(F.concat_ws("-", "study__id", "chunk").alias("doc_id"),
-                          F.to_json(F.struct("study__id", "chunk", "samples")).alias("body"))
-        index_source.load_documents(docs, index, doc_id="doc_id", path=out_dir)
+        keyed = out.select(F.concat_ws("-", "study__id", "chunk").alias("__doc"), "*")
+        sent = index_source.index_rows(keyed, index, out_dir, doc_id="__doc")
+        return sent.drop("__doc")
     return out
 
 
@@ -497,3 +497,15 @@ def study_document_sizes(spark, warehouse_dir, max_bytes: int = 4 * 1024 * 1024)
     return doc.select("study__id", size.alias("document_bytes"),
                       F.size("sample").cast(LongType()).alias("sample_entries"),
                       (entry <= F.lit(max_bytes)).alias("fits_bulk_limit"))
+
+
+def index_study_sample_chunks(spark, warehouse_dir):
+    """Cut every study's sample list into chunks and index each chunk as
+    its own document; returns the chunks as the index received them."""
+    return study_sample_chunks(spark, warehouse_dir, index="study_sample_chunks")
+
+
+def index_sample_documents(spark, warehouse_dir):
+    """Build one document per sample and index it under the sample id;
+    returns the documents as the index received them."""
+    return sample_documents(spark, warehouse_dir, index="samples")

@@ -20,6 +20,7 @@ per-task counts, and a task with undeliverable items fails the write.
 
 from __future__ import annotations
 
+import time
 import uuid
 from dataclasses import dataclass
 
@@ -97,6 +98,12 @@ class BulkIndexWriter(DataSourceArrowWriter):
         return None
 
 
+def load_id() -> str:
+    """A name for one load that sorts in time order (staged files of later
+    loads sort after earlier ones)."""
+    return f"{time.time_ns():020d}{uuid.uuid4().hex[:6]}"
+
+
 def register(spark: SparkSession) -> None:
     """Make ``format("arbor_bulk")`` available in this session."""
     ship_package(spark)
@@ -116,7 +123,7 @@ def load_documents(docs: DataFrame, index: str, *, body: str = "body",
             entry_size(index, ident, F.col(body)).alias("size")]
     writer = (docs.select(*cols).write.format("arbor_bulk").mode("append")
               .option("index", index).option("transport", transport)
-              .option("load", uuid.uuid4().hex[:12])
+              .option("load", load_id())
               .option("max_bytes", str(limits.max_bytes)).option("max_docs", str(limits.max_docs))
               .option("retries", str(limits.retries))
               .option("wait_seconds", str(limits.wait_seconds)))
