@@ -8,11 +8,13 @@ resumes from the saved progress instead of starting over.
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from arbor.model import Model
 from arbor.operators import documents
 from arbor.operators.documents import DocumentSpec, SuccessorAggregate
+from arbor.sinks import index_source
 from arbor.sinks.committed import CommittedOutput
 from arbor.sources.warehouse import table_path
 from arbor.streaming import entity_changes as ec
@@ -61,9 +63,15 @@ def stream_latest_entities(spark, warehouse_dir, out_dir: str | None = None):
     return ec.latest_entities(entity_state(spark, warehouse_dir, out_dir))
 
 
-def stream_deleted_entities(spark, warehouse_dir, out_dir: str | None = None):
-    """Entities whose latest change is a deletion."""
-    return ec.deleted_entities(entity_state(spark, warehouse_dir, out_dir))
+def stream_deleted_entities(spark, warehouse_dir, out_dir: str | None = None,
+                            index: str = "entities"):
+    """Entities whose latest change is a deletion; a delete action naming
+    each key is sent to the index so their documents are removed."""
+    out_dir = out_dir or new_run_dir(spark, "stream_deleted_entities")
+    deleted = ec.deleted_entities(entity_state(spark, warehouse_dir, out_dir))
+    index_source.delete_documents(deleted.select(F.col("key").alias("doc_id")), index,
+                                  f"{out_dir}/index")
+    return deleted
 
 
 def stream_pending_children(spark, warehouse_dir, out_dir: str | None = None):

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from arbor.model import STUDY_MODEL
 from arbor.operators import documents, hierarchy
@@ -33,7 +34,8 @@ def index_study_table(spark, warehouse_dir, index: str = "studies", out_dir: str
     out_dir = out_dir or new_run_dir(spark, "index_study_table")
     index_source.load_documents(study_table_documents(spark, warehouse_dir), index,
                                 doc_id="doc_id", path=out_dir, limits=limits)
-    return read_staged_requests(spark, out_dir).select("index_name", "doc_id", "body")
+    return read_staged_requests(spark, out_dir).select(
+        "index_name", F.col("doc_id").cast(LongType()).alias("doc_id"), "body")
 
 
 def bulk_batch_plan(spark, warehouse_dir, index: str = "studies",
@@ -84,7 +86,8 @@ def resume_index_load(spark, warehouse_dir, out_dir: str | None = None, units: i
         spark.createDataFrame([(unit,)], "unit int").write.mode("append").parquet(progress)
     entries = read_staged_requests(spark, sent)
     counts = entries.groupBy("doc_id").agg(F.count(F.lit(1)).alias("entries"))
-    return index_state(entries).join(counts, "doc_id").select("doc_id", "body", "entries")
+    return index_state(entries).join(counts, "doc_id").select(
+        F.col("doc_id").cast(LongType()).alias("doc_id"), "body", "entries")
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -135,9 +138,8 @@ def refresh_changed_study_documents(spark, warehouse_dir, out_dir: str | None =
     streaming state job. Studies are touched when a changed entity hangs
     below them before or after the change. Only their subtrees are read out
     of the merged records to rebuild their documents, which are loaded under
-    the study id; touched studies that
-    no longer exist are returned with a null body so their documents can be
-    deleted. Returns ``doc_id, body``.
+    the study id; touched studies that no longer exist get a delete action.
+    Returns the actions sent: ``doc_id, body`` (null body for a delete).
     """
     out_dir = out_dir or new_run_dir(spark, "refresh_changed_study_documents")
     msgs = ec.read_message_log(spark, table_path(warehouse_dir, "entity_stream"))
@@ -156,7 +158,7 @@ def refresh_changed_study_documents(spark, warehouse_dir, out_dir: str | None =
                                 limits=limits)
     gone = touched.withColumnRenamed("study__id", "doc_id") \
         .join(subtrees.filter(F.col("_table") == "study").select(F.col("_id").alias("doc_id")),
-              "doc_id", "left_anti") \
-        .select("doc_id", F.lit(None).cast("string").alias("body"))
-    return read_staged_requests(spark, f"{out_dir}/sent").select("doc_id", "body") \
-        .unionByName(gone)
+              "doc_id", "left_anti")
+    index_source.delete_documents(gone, index, f"{out_dir}/sent", limits=limits)
+    return read_staged_requests(spark, f"{out_dir}/sent").select(
+        F.col("doc_id").cast(LongType()).alias("doc_id"), "body")

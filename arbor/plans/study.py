@@ -422,7 +422,7 @@ def study_documents_index(spark, warehouse_dir, index: str = "studies",
         doc.select(F.col("study__id").alias("doc_id"), _body(doc).alias("body")),
         index, doc_id="doc_id", path=out_dir, limits=limits)
     state = index_state(read_staged_requests(spark, out_dir))
-    return state.select("doc_id", "body")
+    return state.select(F.col("doc_id").cast(LongType()).alias("doc_id"), "body")
 
 
 def denormalized_type_tables(spark, warehouse_dir, out_dir: str | None = None):

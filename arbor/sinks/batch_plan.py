@@ -21,16 +21,18 @@ from arbor.sinks.bulk import BulkLimits, Packer
 _BATCH_BITS = 32
 
 
-def action_line(index: str, doc_id: Column) -> Column:
-    """The bulk action line naming the index and the document id."""
+def action_line(index: str, doc_id: Column, op: str = "index") -> Column:
+    """The bulk action line naming the operation, the index and the document id."""
     meta = F.struct(F.lit(index).alias("_index"), doc_id.cast(StringType()).alias("_id"))
-    return F.to_json(F.struct(meta.alias("index")))
+    return F.to_json(F.struct(meta.alias(op)))
 
 
-def entry_size(index: str, doc_id: Column, body: Column) -> Column:
-    """UTF-8 bytes of the action line and the body line, newlines included."""
-    return (F.octet_length(action_line(index, doc_id)) + F.octet_length(body) + F.lit(2)) \
-        .cast(LongType())
+def entry_size(index: str, doc_id: Column, body: Column, op: str = "index") -> Column:
+    """UTF-8 bytes of the action line and the body line (none for a
+    delete), newlines included."""
+    action = F.octet_length(action_line(index, doc_id, op)) + F.lit(1)
+    body_bytes = F.coalesce(F.octet_length(body) + F.lit(1), F.lit(0))
+    return (action + body_bytes).cast(LongType())
 
 
 def plan_batches(docs: DataFrame, index: str, limits: BulkLimits = BulkLimits(),

@@ -41,11 +41,11 @@ class BulkLimits:
     wait_seconds: float = RETRY_WAIT_SECONDS
 
 
-def action_line(index: str, doc_id) -> str:
+def action_line(index: str, doc_id, op: str = "index") -> str:
     meta = {"_index": index}
     if doc_id is not None:
         meta["_id"] = str(doc_id)
-    return json.dumps({"index": meta}, separators=(",", ":"), ensure_ascii=False)
+    return json.dumps({op: meta}, separators=(",", ":"), ensure_ascii=False)
 
 
 def entry_bytes(index: str, doc_id, body: str) -> int:
@@ -83,10 +83,11 @@ def pack_batches(sizes: Iterable[int], limits: BulkLimits) -> Iterator[int]:
 
 @dataclass
 class BulkItem:
-    """One bulk entry: the action line and the document line (no newlines)."""
+    """One bulk entry: the action line and, except for deletes, the
+    document line (no newlines)."""
 
     action: str
-    body: str
+    body: str | None
 
     @staticmethod
     def of(index: str, doc_id, body: str) -> "BulkItem":
@@ -94,7 +95,12 @@ class BulkItem:
 
     @property
     def size(self) -> int:
-        return len(self.action.encode("utf-8")) + len(self.body.encode("utf-8")) + 2
+        size = len(self.action.encode("utf-8")) + 1
+        return size if self.body is None else size + len(self.body.encode("utf-8")) + 1
+
+    @property
+    def text(self) -> str:
+        return f"{self.action}\n" if self.body is None else f"{self.action}\n{self.body}\n"
 
 
 class Transport:
@@ -106,7 +112,8 @@ class Transport:
 
 class FileTransport(Transport):
     """Writes each request as
-    ``<folder>/<index>/<load>-p<part>-a<task attempt>-r<request>-t<try>.ndjson``."""
+    ``<folder>/<index>/<load>-p<part>-a<task attempt>-r<request>-t<try>.ndjson``;
+    requests of delete actions end in ``.delete.ndjson``."""
 
     def __init__(self, folder: str, partition: int, load: str = "load", task_attempt: int = 0):
         self.folder = folder
@@ -117,11 +124,15 @@ class FileTransport(Transport):
     def send(self, index: str, request_no: int, items: list[BulkItem], attempt: int = 0) -> list[int]:
         target = os.path.join(self.folder, index)
         os.makedirs(target, exist_ok=True)
+        deletes = [it.body is None for it in items]
+        if any(deletes) and not all(deletes):
+            raise ValueError("a staged request holds either index or delete actions")
+        suffix = ".delete.ndjson" if all(deletes) else ".ndjson"
         name = (f"{self.load}-p{self.partition:05d}-a{self.task_attempt:03d}"
-                f"-r{request_no:06d}-t{attempt}.ndjson")
+                f"-r{request_no:06d}-t{attempt}{suffix}")
         tmp = os.path.join(target, f".{name}.tmp")
         with open(tmp, "x", encoding="utf-8") as fh:
-            fh.write("".join(f"{it.action}\n{it.body}\n" for it in items))
+            fh.write("".join(it.text for it in items))
         os.rename(tmp, os.path.join(target, name))
         return []
 
@@ -135,7 +146,7 @@ class HttpTransport(Transport):
         self.timeout = timeout
 
     def send(self, index: str, request_no: int, items: list[BulkItem], attempt: int = 0) -> list[int]:
-        payload = "".join(f"{it.action}\n{it.body}\n" for it in items)
+        payload = "".join(it.text for it in items)
         req = urllib.request.Request(
             f"{self.url}/_bulk", data=payload.encode("utf-8"), method="POST",
             headers={"Content-Type": "application/x-ndjson"})

@@ -113,14 +113,17 @@ def register(spark: SparkSession) -> None:
 def load_documents(docs: DataFrame, index: str, *, body: str = "body",
                    doc_id: str | None = None, transport: str = "files",
                    path: str | None = None, url: str | None = None,
-                   limits: BulkLimits = BulkLimits()) -> None:
-    """Write ``docs`` (a JSON ``body`` column and an optional id column) to ``index``."""
+                   limits: BulkLimits = BulkLimits(), op: str = "index") -> None:
+    """Write ``docs`` (a JSON ``body`` column and an optional id column) to
+    ``index``. With ``op="delete"`` only the id column is used and every row
+    becomes a delete action."""
     from arbor.sinks.batch_plan import action_line, entry_size
 
     register(docs.sparkSession)
     ident = F.col(doc_id) if doc_id is not None else F.lit(None)
-    cols = [action_line(index, ident).alias("action"), F.col(body).alias("body"),
-            entry_size(index, ident, F.col(body)).alias("size")]
+    text = F.lit(None).cast("string") if op == "delete" else F.col(body)
+    cols = [action_line(index, ident, op).alias("action"), text.alias("body"),
+            entry_size(index, ident, text, op).alias("size")]
     writer = (docs.select(*cols).write.format("arbor_bulk").mode("append")
               .option("index", index).option("transport", transport)
               .option("load", load_id())
@@ -134,6 +137,12 @@ def load_documents(docs: DataFrame, index: str, *, body: str = "body",
     writer.save()
 
 
+def delete_documents(ids: DataFrame, index: str, folder: str, *, doc_id: str = "doc_id",
+                     limits: BulkLimits = BulkLimits()) -> None:
+    """Send a delete action for every id in ``ids`` (staged under ``folder``)."""
+    load_documents(ids, index, doc_id=doc_id, path=folder, limits=limits, op="delete")
+
+
 def index_rows(rows: DataFrame, index: str, folder: str, *, doc_id: str | None = None,
                limits: BulkLimits = BulkLimits()) -> DataFrame:
     """Bulk-load every row of ``rows`` as one JSON document (staged as files
@@ -148,5 +157,5 @@ def index_rows(rows: DataFrame, index: str, folder: str, *, doc_id: str | None =
     cols = [body] if doc_id is None else [F.col(f"`{doc_id}`").alias("doc_id"), body]
     load_documents(rows.select(*cols), index, doc_id=None if doc_id is None else "doc_id",
                    path=folder, limits=limits)
-    sent = read_staged_requests(rows.sparkSession, folder)
+    sent = read_staged_requests(rows.sparkSession, folder).filter(F.col("op") == "index")
     return sent.select(F.from_json("body", rows.schema).alias("d")).select("d.*")

@@ -14,39 +14,52 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 
+_NAME = r"-p(\d+)-a(\d+)-r\d+-t\d+(\.delete)?\.ndjson$"
+
+
 def read_staged_requests(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per staged entry: ``index_name, doc_id, body, file, entry``.
+    """One row per staged entry: ``index_name, op, doc_id, body, file, entry``.
 
-    ``doc_id`` is the action's ``_id`` as BIGINT (null when none was given).
+    ``op`` is ``index`` or ``delete``; ``doc_id`` is the action's ``_id``
+    (null when none was given) and ``body`` is null for deletes.
     """
     files = (spark.read.option("recursiveFileLookup", "true")
              .text(folder, wholetext=True, pathGlobFilter="*.ndjson")
              .select(F.input_file_name().alias("file"), "value"))
-    name = F.regexp_extract("file", r"([^/]+)-p(\d+)-a(\d+)-r\d+-t\d+\.ndjson$", 0)
-    load_part = F.concat_ws("/", F.regexp_extract("file", r"([^/]+)-p(\d+)-a\d+-r", 1),
-                            F.regexp_extract("file", r"-p(\d+)-a", 1))
-    attempt = F.regexp_extract("file", r"-a(\d+)-r", 1).cast("int")
-    files = files.withColumn("__lp", load_part).withColumn("__a", attempt)
+    files = files.filter(F.col("file").rlike(_NAME))
+    load_part = F.concat_ws("/", F.regexp_extract("file", r"([^/]+)-p\d+-a\d+-r", 1),
+                            F.regexp_extract("file", _NAME, 1))
+    files = files.withColumn("__lp", load_part) \
+        .withColumn("__a", F.regexp_extract("file", _NAME, 2).cast("int")) \
+        .withColumn("__del", F.col("file").endswith(".delete.ndjson"))
     last = files.groupBy("__lp").agg(F.max("__a").alias("__a"))
-    files = files.join(last, ["__lp", "__a"], "left_semi").filter(name != "")
-    lines = files.select("file", F.split(F.regexp_replace("value", "\n$", ""), "\n").alias("ln"))
-    pairs = lines.select("file", F.posexplode(
-        F.transform(F.sequence(F.lit(0), (F.size("ln") / 2).cast("int") - 1),
-                    lambda i: F.struct(F.element_at("ln", (i * 2 + 1).cast("int")).alias("action"),
-                                       F.element_at("ln", (i * 2 + 2).cast("int")).alias("body")))
-    ).alias("entry", "e"))
-    meta = F.from_json(F.col("e.action"), "struct<index:struct<_index:string,_id:string>>")
-    return pairs.select(
-        meta["index"]["_index"].alias("index_name"),
-        meta["index"]["_id"].cast(LongType()).alias("doc_id"),
+    files = files.join(last, ["__lp", "__a"], "left_semi")
+    lines = files.select("file", "__del",
+                         F.split(F.regexp_replace("value", "\n$", ""), "\n").alias("ln"))
+    step = F.when(F.col("__del"), F.lit(1)).otherwise(F.lit(2))
+    entries = lines.select("file", "__del", F.posexplode(F.transform(
+        F.sequence(F.lit(0), (F.size("ln") / step).cast("int") - 1),
+        lambda i: F.struct(
+            F.element_at("ln", (i * step + 1).cast("int")).alias("action"),
+            F.when(~F.col("__del"), F.element_at("ln", (i * step + 2).cast("int"))).alias("body"))
+    )).alias("entry", "e"))
+    meta = F.from_json(F.col("e.action"),
+                       "struct<index:struct<_index:string,_id:string>,"
+                       "delete:struct<_index:string,_id:string>>")
+    target = F.coalesce(meta["index"], meta["delete"])
+    return entries.select(
+        target["_index"].alias("index_name"),
+        F.when(F.col("__del"), F.lit("delete")).otherwise(F.lit("index")).alias("op"),
+        target["_id"].alias("doc_id"),
         F.col("e.body").alias("body"), "file", F.col("entry").cast(LongType()).alias("entry"))
 
 
 def index_state(entries: DataFrame) -> DataFrame:
     """What an index holds after replaying staged entries in order: for each
-    ``(index_name, doc_id)`` the body of its last entry (file name order,
-    then position in the file)."""
-    last = F.max_by(F.col("body"), F.struct("file", "entry"))
+    ``(index_name, doc_id)`` the body of its last action (file name order,
+    then position in the file), unless that action is a delete."""
+    last = F.max_by(F.struct("op", "body"), F.struct("file", "entry"))
     with_id = entries.filter(F.col("doc_id").isNotNull())
-    return with_id.groupBy("index_name", "doc_id").agg(last.alias("body"))
-
+    state = with_id.groupBy("index_name", "doc_id").agg(last.alias("__last"))
+    return state.filter(F.col("__last.op") == "index") \
+        .select("index_name", "doc_id", F.col("__last.body").alias("body"))

@@ -70,8 +70,12 @@ def test_spark_bulk_load_round_trip(spark, tmp_path):
     index_source.load_documents(docs, "things", doc_id="doc_id", path=folder, limits=limits)
     entries = read_staged_requests(spark, folder)
     assert entries.count() == 50          # two loads, each entry sent once per load
-    state = {r.doc_id: r.body for r in index_state(entries).collect()}
+    state = {int(r.doc_id): r.body for r in index_state(entries).collect()}
     assert state == {i: json.dumps({"id": i}) for i in range(25)}
+    gone = spark.createDataFrame([(3,), (4,)], "doc_id long")
+    index_source.delete_documents(gone, "things", folder, limits=limits)
+    state = {int(r.doc_id) for r in index_state(read_staged_requests(spark, folder)).collect()}
+    assert state == set(range(25)) - {3, 4}
 
 
 def test_plan_batches_laws(spark):
@@ -114,4 +118,4 @@ def test_reader_keeps_latest_task_attempt(spark, tmp_path):
     load_partition(entries_of("ix", [(1, '{"v":1}'), (2, '{"v":2}')]), "ix", retry, limits,
                    lambda s: None)
     rows = sorted((r.doc_id, r.body) for r in read_staged_requests(spark, folder).collect())
-    assert rows == [(1, '{"v":1}'), (2, '{"v":2}')]
+    assert rows == [("1", '{"v":1}'), ("2", '{"v":2}')]
