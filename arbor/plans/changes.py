@@ -8,14 +8,16 @@ resumes from the saved progress instead of starting over.
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from arbor.model import Model
-from arbor.operators import documents
+from arbor.operators import documents, hierarchy
 from arbor.operators.documents import DocumentSpec, SuccessorAggregate
 from arbor.sinks import index_source
 from arbor.sinks.committed import CommittedOutput
+from arbor.sinks.staged import index_state, read_staged_requests
 from arbor.sources.warehouse import table_path
 from arbor.streaming import entity_changes as ec
 from arbor.workspace import new_run_dir
@@ -86,9 +88,56 @@ def live_study_documents(state):
     return documents.build_documents(live, LIVE_MODEL, LIVE_STUDY_SPEC)
 
 
-def stream_study_documents(spark, warehouse_dir, out_dir: str | None = None):
-    """Per-study counts and facet sets over the current state."""
-    return live_study_documents(entity_state(spark, warehouse_dir, out_dir))
+def keep_study_documents_indexed(messages, out_dir: str, index: str = "studies"):
+    """Maintain the live study documents in an index as changes stream in.
+
+    After each batch is recorded, the studies above the changed entities
+    (before and after the change) are found by walking parent links, only
+    their subtrees are read from the live state to rebuild their documents,
+    which are indexed under the study id, and touched studies that are no
+    longer live get a delete action.
+    """
+    spark = messages.sparkSession
+    touched_out = CommittedOutput(spark, f"{out_dir}/touched")
+
+    def changed_entities(batch):
+        return batch.select(F.substring_index("key", ":", 1).alias("_table"),
+                            F.substring_index("key", ":", -1).cast(LongType()).alias("_id"))
+
+    def after_batch(table, batch, batch_id):
+        live = ec.live_entities(table.read())
+        changed = changed_entities(batch)
+        ups = hierarchy.ancestors_of_entities(live, LIVE_MODEL, changed, "study")
+        if batch_id > 0:
+            earlier = ec.live_entities(table.read(until=batch_id - 1))
+            ups = ups.unionByName(
+                hierarchy.ancestors_of_entities(earlier, LIVE_MODEL, changed, "study"))
+        touched_out.write(ups.distinct(), batch_id)
+        touched = touched_out.read(ups.schema, after=batch_id - 1)
+        subtrees = hierarchy.subtree_records(live, LIVE_MODEL, touched)
+        docs = documents.build_documents(subtrees, LIVE_MODEL, LIVE_STUDY_SPEC)
+        index_source.index_rows(docs, index, f"{out_dir}/index", doc_id="study__id")
+        gone = touched.select(F.col("study__id").alias("doc_id")) \
+            .join(docs.select(F.col("study__id").alias("doc_id")), "doc_id", "left_anti")
+        index_source.delete_documents(gone, index, f"{out_dir}/index")
+
+    return ec.entity_state_job(messages, out_dir, after_batch)
+
+
+def indexed_study_documents(spark, folder: str, schema) -> DataFrame:
+    """The study documents an index folder holds after all staged actions."""
+    state = index_state(read_staged_requests(spark, folder))
+    return state.select(F.from_json("body", schema).alias("d")).select("d.*")
+
+
+def stream_study_documents(spark, warehouse_dir, out_dir: str | None = None,
+                           index: str = "studies"):
+    """Per-study counts and facet sets, kept current in the index as
+    entity changes stream in; returns the documents the index holds."""
+    out_dir = out_dir or new_run_dir(spark, "stream_study_documents")
+    state = keep_study_documents_indexed(_messages(spark, warehouse_dir), out_dir, index)
+    schema = live_study_documents(state.read()).schema
+    return indexed_study_documents(spark, f"{out_dir}/index", schema)
 
 
 def stream_arrivals_per_hour(spark, warehouse_dir, out_dir: str | None = None):

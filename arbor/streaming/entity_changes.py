@@ -119,15 +119,20 @@ class KeyedTable:
         self.changes = CommittedOutput(spark, f"{root}/changes")
         self.base = CommittedOutput(spark, f"{root}/base")
 
-    def base_version(self) -> int | None:
-        return self.base.latest_batch()
+    def base_version(self, until: int | None = None) -> int | None:
+        versions = [b for b, _ in self.base.committed() if until is None or b <= until]
+        return versions[-1] if versions else None
 
-    def read(self) -> DataFrame:
+    def read(self, until: int | None = None) -> DataFrame:
+        """The table as of the latest batch, or as of batch ``until``."""
         fields = self.schema.fieldNames()
-        base_v = self.base_version()
+        base_v = self.base_version(until)
         rows = self.changes.read(self.schema, after=base_v, with_batch=True)
+        if until is not None:
+            rows = rows.filter(F.col("batch") <= until)
         if base_v is not None:
-            base = self.base.read(self.schema, after=base_v - 1, with_batch=True)
+            base = self.base.read(self.schema, after=base_v - 1, with_batch=True) \
+                .filter(F.col("batch") == base_v)
             rows = base.unionByName(rows)
         others = [f for f in fields if f not in self.keys]
         latest = F.max_by(F.struct(*[F.col(f) for f in others]), F.col("batch"))
@@ -175,12 +180,17 @@ def _state_schema(parsed: DataFrame) -> StructType:
            StructField("versions", LongType()), StructField("live_versions", LongType())])
 
 
-def entity_state_job(messages: DataFrame, out_dir: str) -> KeyedTable:
+def entity_state_job(messages: DataFrame, out_dir: str,
+                     after_batch: Callable[[KeyedTable, DataFrame, int], None] | None = None
+                     ) -> KeyedTable:
     """Keep the latest message of every key (highest offset; event time does
     not decide) with its version counts, in the keyed table ``out_dir/state``.
 
     The streaming aggregation keeps per-key state; each batch emits only the
-    keys it changed, and only those rows are written.
+    keys it changed, and only those rows are written. ``after_batch`` is
+    called with the table, the recorded rows of the batch (read back, so the
+    micro-batch is not computed twice) and the batch id, for example to
+    refresh documents that depend on them.
     """
     parsed = parse_messages(distinct_messages(messages)).filter(~F.col("malformed"))
     latest = F.max_by(F.struct("deleted", *ENTITY_FIELDS, "msg_offset", "event_time"),
@@ -197,6 +207,9 @@ def entity_state_job(messages: DataFrame, out_dir: str) -> KeyedTable:
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         snapshot.apply(batch, batch_id)
+        if after_batch is not None:
+            recorded = snapshot.changes.read(snapshot.schema, after=batch_id - 1)
+            after_batch(snapshot, recorded, batch_id)
 
     run_available(state_rows, on_batch, f"{out_dir}/_checkpoint", "update")
     return snapshot

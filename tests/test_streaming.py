@@ -103,3 +103,23 @@ def test_keyed_table_resolves_latest_and_compacts(spark, tmp_path):
 
 def _schema(spark, ddl):
     return spark.createDataFrame([], ddl).schema
+
+
+def test_study_documents_follow_moves_and_deletions(spark, tmp_path):
+    from arbor.plans.changes import indexed_study_documents, keep_study_documents_indexed
+    log, out = str(tmp_path / "log"), str(tmp_path / "out")
+    t = dt.datetime(2026, 1, 1)
+    # made-up changes: a patient moves from study 1 to study 2, then study 2 is deleted
+    _write(spark, [("entities", 0, 0, t, "study:1", '{"_id": 1, "_table": "study"}'),
+                   ("entities", 0, 1, t, "study:2", '{"_id": 2, "_table": "study"}'),
+                   ("entities", 0, 2, t, "patient:5", '{"_id": 5, "_table": "patient", "_parent": 1}')],
+           log)
+    _write(spark, [("entities", 0, 3, t, "patient:5", '{"_id": 5, "_table": "patient", "_parent": 2}')],
+           log)
+    _write(spark, [("entities", 0, 4, t, "study:2", None)], log)
+    msgs = ec.read_message_log(spark, log, max_files_per_trigger=1)
+    state = keep_study_documents_indexed(msgs, out)
+    from arbor.plans.changes import live_study_documents
+    schema = live_study_documents(state.read()).schema
+    docs = {r.study__id: r.patients_total for r in indexed_study_documents(spark, f"{out}/index", schema).collect()}
+    assert docs == {1: 0}
