@@ -8,6 +8,7 @@ resumes from the saved progress instead of starting over.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -105,7 +106,7 @@ def keep_study_documents_indexed(messages, out_dir: str, index: str = "studies")
                             F.substring_index("key", ":", -1).cast(LongType()).alias("_id"))
 
     def after_batch(table, batch, batch_id):
-        live = ec.live_entities(table.read())
+        live = ec.live_entities(table.read()).persist(StorageLevel.MEMORY_AND_DISK)
         changed = changed_entities(batch)
         ups = hierarchy.ancestors_of_entities(live, LIVE_MODEL, changed, "study")
         if batch_id > 0:
@@ -120,6 +121,7 @@ def keep_study_documents_indexed(messages, out_dir: str, index: str = "studies")
         gone = touched.select(F.col("study__id").alias("doc_id")) \
             .join(docs.select(F.col("study__id").alias("doc_id")), "doc_id", "left_anti")
         index_source.delete_documents(gone, index, f"{out_dir}/index")
+        live.unpersist()
 
     return ec.entity_state_job(messages, out_dir, after_batch)
 
