@@ -1,5 +1,7 @@
 """Physical-plan properties the jobs rely on at scale."""
 
+import contextlib
+import io
 import os
 
 import pytest
@@ -8,7 +10,10 @@ from arbor.plans import orders, relational, study
 
 
 def _plan(df):
-    return df._jdf.queryExecution().executedPlan().toString()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
 
 
 @pytest.fixture(scope="module")
