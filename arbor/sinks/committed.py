@@ -17,7 +17,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 
 def is_missing_path(err: Exception) -> bool:
@@ -32,7 +32,7 @@ class CommittedOutput:
 
     def write(self, df: DataFrame, batch: int, partition_by: Sequence[str] = ()) -> str:
         """Write ``df`` as a new attempt of ``batch`` and commit it."""
-        path = f"{self.root}/batch={batch}/attempt={uuid.uuid4().hex[:16]}"
+        path = f"{self.root}/batch={batch}/attempt=a{uuid.uuid4().hex[:16]}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -63,18 +63,33 @@ class CommittedOutput:
 
     def read(self, schema: StructType, after: int | None = None,
              with_batch: bool = False) -> DataFrame:
-        """Union of the committed attempts (``batch`` column added on request)."""
-        parts = []
-        for batch, path in self.committed(after):
-            df = self.spark.read.schema(schema).option("basePath", path).parquet(path)
-            df = df.select(*schema.fieldNames())
-            if with_batch:
-                df = df.withColumn("batch", F.lit(batch).cast("long"))
-            parts.append(df)
-        if not parts:
+        """The committed attempts as one DataFrame (``batch`` column added on
+        request); only batches above ``after`` when given.
+
+        The whole folder is read in one scan, with ``batch`` and ``attempt``
+        discovered from the folder names, and joined to the latest commit of
+        each batch, so the plan stays the same size however many batches
+        there are.
+        """
+        fields = schema.fieldNames()
+        try:
+            commits = self.spark.read.parquet(f"{self.root}/_commits")
+            full = StructType(list(schema.fields)
+                              + [StructField("batch", LongType()), StructField("attempt", StringType())])
+            data = self.spark.read.schema(full).option("basePath", self.root).parquet(self.root)
+        except Exception as err:
+            if not is_missing_path(err):
+                raise
             empty = self.spark.createDataFrame([], schema)
             return empty.withColumn("batch", F.lit(None).cast("long")) if with_batch else empty
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+        latest = commits.groupBy("batch").agg(F.max_by("path", "committed_at").alias("path")) \
+            .select(F.col("batch").cast("long").alias("batch"),
+                    F.regexp_extract("path", r"attempt=([^/]+)$", 1).alias("attempt"))
+        if after is not None:
+            latest = latest.filter(F.col("batch") > after)
+            data = data.filter(F.col("batch") > after)
+        kept = data.join(latest, ["batch", "attempt"], "left_semi")
+        cols = [F.col(f) for f in fields]
+        if with_batch:
+            cols.append(F.col("batch"))
+        return kept.select(*cols)
