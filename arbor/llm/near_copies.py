@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from arbor.llm.bytewise import LOWER, NOT_BLANK, mix, span_hashes, text_blocks, word_bounds, word_hashes
@@ -58,7 +58,7 @@ def segments_of(band: np.ndarray) -> np.ndarray:
     """Segments for pairs whose smaller set is of a band. Up to a third of the
     band's upper end may differ; the rest is room for empty and crowded ones."""
     top = 2 << band.astype(np.int64)
-    return np.where(top <= 64, 4 * top, np.where(top <= 512, top, top // 2))
+    return np.where(top <= 64, 4 * top, top)
 
 
 def _sums(place: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
@@ -292,15 +292,21 @@ def _crowded_pairs(crowded: DataFrame, sets: DataFrame, labels: DataFrame) -> Da
     """Pairs that only crowded signatures can show, unless joined already.
 
     A set with more other segments than may differ has met all its partners
-    there, so both sets of a missing pair lack them.
+    there, so both sets of a missing pair lack them. All segments in which
+    such a pair agrees are crowded, and these are many: it is enough to look
+    at each set's least frequent ones, as many as can miss all of them and one.
     """
+    segments = F.when(F.col("band") == F.floor(F.log2("n_shingles") + 1e-9), F.col("band_segments")).otherwise(F.col("lower_segments"))
     lacking = (crowded.groupBy("node", "band").agg(F.count("*").alias("n_crowded"))
                .join(sets.select("node", "n_shingles", "band_segments", "lower_segments"), "node")
-               .where(F.when(F.col("band") == F.floor(F.log2("n_shingles") + 1e-9), F.col("band_segments"))
-                      .otherwise(F.col("lower_segments")) - F.col("n_crowded") <= F.floor(F.col("n_shingles") / 3))
+               .withColumn("wanted", F.col("n_crowded") - segments + F.floor(F.col("n_shingles") / 3) + 1).where("wanted > 0")
                .join(labels, "node", "left")
-               .select("node", "band", "n_shingles", F.coalesce("component", "node").alias("component")))
-    members = write_out(crowded.join(lacking, ["node", "band"]), "crowded-members")
+               .select("node", "band", "n_shingles", "wanted", F.coalesce("component", "node").alias("component")))
+    frequency = write_out(crowded.groupBy("signature").agg(F.count("*").alias("frequency")), "crowded-signatures")
+    rank = F.row_number().over(Window.partitionBy("node", "band").orderBy("frequency", "signature"))
+    crowded = (crowded.join(lacking, ["node", "band"]).join(frequency, "signature")
+               .withColumn("rank", rank).where("rank <= wanted").drop("rank", "wanted", "frequency"))
+    members = write_out(crowded, "crowded-members")
     split = (members.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .where("low < high").select("signature"))
     members = write_out(members.join(split, "signature"), "crowded-members")
