@@ -27,7 +27,7 @@ OPEN_SEQUENCES = 32
 #: Tasks whose leftovers are merged together.
 MERGED_TASKS = 64
 END_OF_DOCUMENT = 1
-CACHED_PIECES = 1_000_000
+CACHED_PIECES = 400_000
 
 # Text may be cut between an ASCII letter or digit (1) and ASCII punctuation
 # (2) without changing its tokens. An apostrophe can begin a token that holds
@@ -41,13 +41,17 @@ _KIND[[b for b in range(33, 127) if _KIND[b] == 3 and chr(b) not in "'<|>"]] = 2
 class PieceTokens:
     """Token ids of whole texts, tokenising each distinct word once.
 
-    Suits tokenizers that drop white space and tokenise words independently.
+    Suits tokenizers that drop white space, tokenise words independently and
+    mark the end of a word with ``</w>``.
     """
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
+        vocabulary = self.tokenizer.get_vocab()
+        self.last_in_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.last_in_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self._reset()
 
     def _reset(self):
@@ -56,13 +60,23 @@ class PieceTokens:
         self.start, self.length = np.array([0]), np.array([1])
 
     def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
-        ids = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        length = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.fromiter((t for x in ids for t in x), np.uint32, int(length.sum()))
-        self.index.update(zip(hashes.tolist(), range(len(self.start), len(self.start) + len(ids))))
+        """Tokenise words. Words of letters only are one token or several of
+        which just the last ends a word, so many of them go into one text."""
+        plain = np.fromiter((w.lower().isalpha() for w in words), bool, len(words))
+        rest = np.flatnonzero(~plain).tolist()
+        ids = [e.ids for e in self.tokenizer.encode_batch_fast([words[i] for i in rest], add_special_tokens=False)]
+        self._store(hashes[~plain], [np.array(x, np.uint32) for x in ids], np.fromiter(map(len, ids), np.int64, len(ids)))
+        at = np.flatnonzero(plain)
+        texts = [" ".join([words[i] for i in at[k:k + 2000].tolist()]) for k in range(0, len(at), 2000)]
+        ids = [np.array(self.tokenizer.encode(t, add_special_tokens=False).ids, np.uint32) for t in texts]
+        last = np.flatnonzero(self.last_in_word[np.concatenate(ids)]) if ids else at
+        self._store(hashes[plain], ids, np.diff(last, prepend=-1))
+
+    def _store(self, hashes: np.ndarray, ids: list[np.ndarray], length: np.ndarray) -> None:
+        self.index.update(zip(hashes.tolist(), range(len(self.start), len(self.start) + len(length))))
         self.start = np.concatenate([self.start, len(self.flat) + np.cumsum(length) - length])
         self.length = np.concatenate([self.length, length])
-        self.flat = np.concatenate([self.flat, flat])
+        self.flat = np.concatenate([self.flat, *ids])
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All ids of a run of documents, each closed by the end id, and each
@@ -80,7 +94,7 @@ class PieceTokens:
             place[code] = np.arange(len(code))
             raw = data.tobytes()
             self._learn(distinct[new], [raw[starts[i]:ends[i]].decode() for i in place[new]])
-            known[new] = np.arange(len(self.start) - len(new), len(self.start))
+            known[new] = [self.index[h] for h in distinct[new].tolist()]
         piece = np.insert(known[code], first_word[1:], 0)  # piece 0 is the end of a document
         length = self.length[piece]
         before = np.concatenate([[0], np.cumsum(length)])
