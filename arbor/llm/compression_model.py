@@ -22,10 +22,10 @@ from arbor.runtime import ship_package
 ORDER = 5
 #: A context is kept if it makes up this share of the corpus, so there are
 #: never more contexts of one length than its inverse.
-CONTEXT_SHARE = 1 / 262144
+CONTEXT_SHARE = 1 / 131072
 #: Words that make up this share of all tokens reach every task; counts of
 #: rarer words are joined.
-COMMON_WORD_SHARE = 1 / 1_000_000
+COMMON_WORD_SHARE = 1 / 500_000
 
 _START, _END = 0xFF, 0xFE  # bytes that UTF-8 never uses
 
@@ -105,35 +105,39 @@ class ContextTrie:
         width, unseen = len(seen) + 2, 255 - len(seen)
         contexts = [np.unique(grams >> 8) for grams, _ in levels]
         first = np.cumsum([0] + [max(len(c), 1) for c in contexts])
-        self.step, tables = [], []
-        tail = np.full((1, width), 1 / max(unseen, 1))  # below the root: all unseen bytes alike
-        below_seen, below = np.zeros((1, width), bool), None
+        self.step = []
+        self.log = np.empty((first[-1], width), np.float32)
+        tail, count = np.full((1, width), 1 / max(unseen, 1), np.float32), None  # below the root: unseen bytes alike
         for k, (grams, counts) in enumerate(levels):
             own = contexts[k] if len(contexts[k]) else np.zeros(1, np.int64)
-            count = np.zeros((len(own), width))
+            shorter_count, count = count, np.zeros((len(own), width), np.float32)
             count[np.searchsorted(own, grams >> 8), self.symbol[grams & 0xFF]] = counts
             if k:
                 shorter = contexts[k - 1]
                 parent = np.searchsorted(shorter, own & ((1 << 8 * (k - 1)) - 1))
-                new = below_seen[parent] & (count == 0)
-                rest = np.where(new, below[parent], 0)
-                total, kinds = rest.sum(1, keepdims=True), new.sum(1, keepdims=True)
-                escape = np.where(kinds > 0, kinds / np.maximum(total + kinds, 1), 1.0)
-                tail = np.where(new, rest / np.maximum(total + kinds, 1), escape * tail[parent])
+                shorter_tail, tail = tail, np.empty((len(own), width), np.float32)
                 # From a context one shorter that ends one byte earlier, and a byte, to the context itself.
                 step = np.zeros((max(len(shorter), 1), width), np.int32)
-                head, byte = own >> 8, self.symbol[own & 0xFF]
-                at = np.searchsorted(shorter, head)
-                ok = (at < len(shorter)) & (shorter[np.minimum(at, len(shorter) - 1)] == head)
-                step[at[ok], byte[ok]] = np.flatnonzero(ok) + 1
+                at = np.searchsorted(shorter, own >> 8)
+                ok = (at < len(shorter)) & (shorter[np.minimum(at, len(shorter) - 1)] == own >> 8)
+                step[at[ok], self.symbol[own & 0xFF][ok]] = np.flatnonzero(ok) + 1
                 self.step.append(step)
-            known = count > 0
-            total, kinds = count.sum(1, keepdims=True), known.sum(1, keepdims=True)
-            escape = np.where(total > 0, kinds / np.maximum(total + kinds, 1), 1.0)
-            tables.append(np.where(known, count / np.maximum(total + kinds, 1), escape * tail))
-            below, below_seen = count, known
+            for i in range(0, len(own), 4096):  # few contexts at a time, to save memory
+                part = slice(i, i + 4096)
+                if k:
+                    below = shorter_count[parent[part]]
+                    tail[part] = self._blend(np.where(count[part] == 0, below, 0), shorter_tail[parent[part]])
+                self.log[first[k] + i:first[k] + min(i + 4096, len(own))] = np.log10(
+                    np.maximum(self._blend(count[part], tail[part]), 1e-30))
         self.first = first
-        self.log = np.log10(np.maximum(np.concatenate(tables), 1e-300)).astype(np.float32)
+
+    @staticmethod
+    def _blend(count: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+        """Shares of counted bytes; the others share the escape as ``shorter``
+        has it. As many escapes are expected as there are kinds of bytes."""
+        kinds, total = (count > 0).sum(1, keepdims=True), count.sum(1, keepdims=True)
+        whole = np.maximum(total + kinds, 1)
+        return np.where(count > 0, count / whole, np.where(kinds > 0, kinds / whole, 1.0) * shorter)
 
     def score(self, framed: np.ndarray) -> np.ndarray:
         """Log10 probability of each place from ``ORDER`` on, given what is before."""
