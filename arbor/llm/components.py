@@ -12,19 +12,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     """Label both ends of all links ``(a, b)`` with the smallest node that
     they reach: ``node``, ``component``.
 
-    Each round takes over the smallest label among a node's neighbours, then
-    that label's own label, so labels travel ever longer ways at once.
+    In each round every node joins its smallest neighbour. Links then lead
+    from group to group, and those inside a group are gone, so the table of
+    links shrinks quickly.
     """
-    both = write_out(links.select("a", "b").union(links.select("b", "a")).distinct(), "links")
-    labels = write_out(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("b"))
-                       .select("node", F.least("node", "b").alias("component")), "labels")
-    while True:
-        near = (both.join(labels, both["b"] == labels["node"]).groupBy("a").agg(F.min("component").alias("near")))
-        step = write_out(labels.join(near, labels["node"] == near["a"], "left")
-                         .select("node", F.least("component", "near").alias("next"), F.col("component").alias("old")), "labels")
-        jump = step.select(F.col("node").alias("at"), F.col("next").alias("further"))
-        new = write_out(step.join(jump, step["next"] == jump["at"], "left")
-                        .select("node", F.least("next", "further").alias("component"), "old"), "labels")
-        labels = new.select("node", "component")
-        if new.where("component <> old").isEmpty():
-            return labels
+    links = write_out(links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a < b").distinct(), "links")
+    labels = links.select(F.col("a").alias("node")).union(links.select("b")).distinct()
+    labels = write_out(labels.withColumn("component", F.col("node")), "labels")
+    while not links.isEmpty():
+        smallest = write_out(links.groupBy(F.col("b").alias("from")).agg(F.min("a").alias("to")), "smallest-neighbours")
+        moved = labels.join(smallest, labels["component"] == smallest["from"], "left")
+        labels = write_out(moved.select("node", F.coalesce("to", "component").alias("component")), "labels")
+        for end in ("a", "b"):
+            links = links.join(smallest.select(F.col("from").alias(end), "to"), end, "left").withColumn(end, F.coalesce("to", end)).drop("to")
+        links = write_out(links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a < b").distinct(), "links")
+    return labels

@@ -301,17 +301,20 @@ def _crowded_pairs(crowded: DataFrame, sets: DataFrame, labels: DataFrame) -> Da
                .join(sets.select("node", "n_shingles", "band_segments", "lower_segments"), "node")
                .withColumn("wanted", F.col("n_crowded") - segments + F.floor(F.col("n_shingles") / 3) + 1).where("wanted > 0")
                .join(labels, "node", "left")
-               .select("node", "band", "n_shingles", "wanted", F.coalesce("component", "node").alias("component")))
+               .select("node", "band", "n_shingles", "wanted", "n_crowded", segments.alias("segments"),
+                       F.coalesce("component", "node").alias("component")))
     frequency = write_out(crowded.groupBy("signature").agg(F.count("*").alias("frequency")), "crowded-signatures")
     rank = F.row_number().over(Window.partitionBy("node", "band").orderBy("frequency", "signature"))
     crowded = (crowded.join(lacking, ["node", "band"]).join(frequency, "signature")
-               .withColumn("rank", rank).where("rank <= wanted").drop("rank", "wanted", "frequency"))
+               .withColumn("rank", rank).where("rank <= wanted").withColumn("left", F.col("n_crowded") - F.col("rank") + 1).drop("rank", "n_crowded", "wanted", "frequency"))
     members = write_out(crowded, "crowded-members")
     split = (members.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .where("low < high").select("signature"))
     members = write_out(members.join(split, "signature"), "crowded-members")
     one, two = members.alias("one"), members.alias("two")
+    # From the first signature that a linked pair has in common, both must have enough left to agree in.
     return (one.join(two, "signature")
+            .where("least(one.left, two.left) >= greatest(one.segments, two.segments) - floor((one.n_shingles + two.n_shingles) / 7)")
             .where("one.node < two.node and one.component <> two.component "
                    "and 4 * least(one.n_shingles, two.n_shingles) >= 3 * greatest(one.n_shingles, two.n_shingles)")
             .select(F.col("one.node").alias("a"), F.col("two.node").alias("b")).distinct())
