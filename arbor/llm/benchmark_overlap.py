@@ -154,7 +154,8 @@ def _search(docs: DataFrame, phrases: Phrases, ids: list, item_kind: str) -> Dat
 
     id_kind = docs.schema["doc_id"].dataType.simpleString()
     return (docs.select("doc_id", "text", F.lit(None).cast(item_kind).alias("item_kind"))
-            .mapInArrow(find, f"doc_id {id_kind}, n_words bigint, spans array<struct<start:bigint,end:bigint>>, items array<{item_kind}>"))
+            .mapInArrow(find, f"doc_id {id_kind}, n_words bigint, spans array<struct<start:bigint,end:bigint>>, items array<{item_kind}>")
+            .withColumn("items", F.array_distinct("items")))  # an id may be given more than once
 
 
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, phrase_words: int = PHRASE_WORDS,
