@@ -173,8 +173,9 @@ def _shared_facts(records: DataFrame, model: Model, root: str, successor: str,
             flags.setdefault(counted, f"__has_{len(flags)}")
             need(flags[counted])
     flagged = records
+    own_links = dict(zip((model.links.id, model.links.parent), model.link_fields(successor)))
     for c, flag in flags.items():
-        flagged = flagged.withColumn(flag, col(c).isNotNull())
+        flagged = flagged.withColumn(flag, col(own_links.get(c, c)).isNotNull())
     base = rollup_counts(flagged, model, root, successor, tuple(cols))
     out = []
     for fact in facts:

@@ -137,9 +137,13 @@ class FileTransport(Transport):
         return []
 
 
+class RefusedItems(RuntimeError):
+    """The index refused items for good; sending them again would not help."""
+
+
 class HttpTransport(Transport):
     """Posts NDJSON to ``<url>/_bulk``; items with a retriable status are
-    reported as rejected."""
+    reported as rejected, any other refusal fails the load."""
 
     def __init__(self, url: str, timeout: float = 60.0):
         self.url = url.rstrip("/")
@@ -155,11 +159,16 @@ class HttpTransport(Transport):
                 answer = json.loads(resp.read().decode("utf-8"))
         except OSError:
             return list(range(len(items)))
-        rejected = []
+        rejected, refused = [], []
         for pos, item in enumerate(answer.get("items", [])):
-            status = next(iter(item.values())).get("status", 500)
+            action, result = next(iter(item.items()))
+            status = result.get("status", 500)
             if status == 429 or status >= 500:
                 rejected.append(pos)
+            elif status >= 400 and not (action == "delete" and status == 404):
+                refused.append(f"{result.get('_id')}: {status} {result.get('error', '')}")
+        if refused:
+            raise RefusedItems(f"{len(refused)} items of request {request_no} refused, first {refused[0]}")
         return rejected
 
 

@@ -25,8 +25,14 @@ _INTEGER_TEXT = r"^-?[0-9]+$"
 
 
 def parsed(value: Column) -> Column:
-    """The line as a VARIANT, or null when it is not valid JSON."""
-    return F.try_parse_json(value)
+    """The line as a VARIANT, or null when it is not one complete JSON value.
+
+    The parser stops after the first value, so text after it shows only when
+    the line must also fit into an array and into an object.
+    """
+    whole = F.try_parse_json(F.concat(F.lit("["), value, F.lit("]"))).isNotNull() \
+        & F.try_parse_json(F.concat(F.lit('{"v":'), value, F.lit("}"))).isNotNull()
+    return F.when(whole, F.try_parse_json(value))
 
 
 def is_object(variant: Column) -> Column:

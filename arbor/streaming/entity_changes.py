@@ -300,7 +300,7 @@ def late_messages_job(messages: DataFrame, out_dir: str, lag_seconds: int = 3600
         ["kafka_partition"])
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        prev = carried.read()
+        prev = carried.read(until=batch_id - 1)  # a replayed batch must not see its own result
         b = batch.withColumn("__blk", F.floor(F.col("msg_offset") / block))
         earlier_blocks = Window.partitionBy("kafka_partition").orderBy("__blk") \
             .rowsBetween(Window.unboundedPreceding, -1)
