@@ -30,11 +30,15 @@ def _joined(spans: str) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
+def _number_of(kind: str) -> Column:
+    return F.size(F.filter("plain", lambda s: s["kind"] == kind)).cast("bigint")
+
+
 def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Personal data per document: counts of plain items by kind, a digest of
     their spans, and all spans including disguised ones."""
     found = find_personal_data(read_table(spark, sf_dir, "documents"))
-    counts = [F.size(F.filter("plain", lambda s, k=kind: s["kind"] == k)).cast("bigint").alias(f"n_{kind}") for kind in KINDS]
+    counts = [_number_of(kind).alias(f"n_{kind}") for kind in KINDS]
     return found.select("doc_id", *counts, F.sha2(_joined("plain"), 256).alias("base_sha256"), _joined("spans").alias("spans"))
 
 
