@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType
 
 from arbor.operators.hierarchy import col
+from arbor.workspace import written
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row number in its low 33 bits
 
@@ -33,6 +34,8 @@ def number_within_groups(rows: DataFrame, group: str, order: Sequence[str],
              .withColumn("__mid", F.monotonically_increasing_id()))
     local = local.withColumn(
         "__local", F.col("__mid") - F.shiftleft(F.col("__part").cast(LongType()), _LOCAL_BITS))
+    # Positions hold only if counts and rows come from one evaluation of the partitioning.
+    local = written(local, "numbered-rows")
     spans = local.groupBy(col(group).alias("__g"), "__part").agg(
         F.min("__local").alias("__first"), F.count(F.lit(1)).alias("__cnt"))
     before = Window.partitionBy("__g").orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)

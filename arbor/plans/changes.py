@@ -16,7 +16,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from arbor.model import Model
 from arbor.operators import documents, hierarchy
 from arbor.operators.documents import DocumentSpec, SuccessorAggregate
-from arbor.sinks import index_source
+from arbor.sinks import index_load
 from arbor.sinks.committed import CommittedOutput
 from arbor.sinks.staged import index_state, read_staged_requests
 from arbor.sources.warehouse import table_path
@@ -67,13 +67,13 @@ def stream_latest_entities(spark, warehouse_dir, out_dir: str | None = None):
 
 
 def stream_deleted_entities(spark, warehouse_dir, out_dir: str | None = None,
-                            index: str = "entities"):
+                            index: str = "entities", url: str | None = None):
     """Entities whose latest change is a deletion; a delete action naming
     each key is sent to the index so their documents are removed."""
     out_dir = out_dir or new_run_dir(spark, "stream_deleted_entities")
     deleted = ec.deleted_entities(entity_state(spark, warehouse_dir, out_dir))
-    index_source.delete_documents(deleted.select(F.col("key").alias("doc_id")), index,
-                                  f"{out_dir}/index")
+    index_load.delete_documents(deleted.select(F.col("key").alias("doc_id")), index,
+                                  f"{out_dir}/index", url=url)
     return deleted
 
 
@@ -89,7 +89,7 @@ def live_study_documents(state):
     return documents.build_documents(live, LIVE_MODEL, LIVE_STUDY_SPEC)
 
 
-def keep_study_documents_indexed(messages, out_dir: str, index: str = "studies"):
+def keep_study_documents_indexed(messages, out_dir: str, index: str = "studies", url: str | None = None):
     """Maintain the live study documents in an index as changes stream in.
 
     After each batch is recorded, the studies above the changed entities
@@ -117,10 +117,10 @@ def keep_study_documents_indexed(messages, out_dir: str, index: str = "studies")
         touched = touched_out.read(ups.schema, after=batch_id - 1)
         subtrees = hierarchy.subtree_records(live, LIVE_MODEL, touched)
         docs = documents.build_documents(subtrees, LIVE_MODEL, LIVE_STUDY_SPEC)
-        index_source.index_rows(docs, index, f"{out_dir}/index", doc_id="study__id")
+        index_load.index_rows(docs, index, f"{out_dir}/index", doc_id="study__id", url=url)
         gone = touched.select(F.col("study__id").alias("doc_id")) \
             .join(docs.select(F.col("study__id").alias("doc_id")), "doc_id", "left_anti")
-        index_source.delete_documents(gone, index, f"{out_dir}/index")
+        index_load.delete_documents(gone, index, f"{out_dir}/index", url=url)
         live.unpersist()
 
     return ec.entity_state_job(messages, out_dir, after_batch)
@@ -133,11 +133,11 @@ def indexed_study_documents(spark, folder: str, schema) -> DataFrame:
 
 
 def stream_study_documents(spark, warehouse_dir, out_dir: str | None = None,
-                           index: str = "studies"):
+                           index: str = "studies", url: str | None = None):
     """Per-study counts and facet sets, kept current in the index as
     entity changes stream in; returns the documents the index holds."""
     out_dir = out_dir or new_run_dir(spark, "stream_study_documents")
-    state = keep_study_documents_indexed(_messages(spark, warehouse_dir), out_dir, index)
+    state = keep_study_documents_indexed(_messages(spark, warehouse_dir), out_dir, index, url)
     schema = live_study_documents(state.read()).schema
     return indexed_study_documents(spark, f"{out_dir}/index", schema)
 

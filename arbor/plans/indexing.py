@@ -10,13 +10,14 @@ from pyspark.sql.types import LongType
 from arbor.model import STUDY_MODEL
 from arbor.operators import documents, hierarchy
 from arbor.plans.study import STUDY_DOCUMENT_SPEC
-from arbor.sinks import index_source
+from arbor.sinks import index_load
 from arbor.sinks.batch_plan import plan_batches
 from arbor.sinks.bulk import BulkLimits
+from arbor.sinks.committed import CommittedOutput
 from arbor.sinks.staged import index_state, read_staged_requests
 from arbor.sources.warehouse import read_table, table_path
 from arbor.streaming import entity_changes as ec
-from arbor.workspace import new_run_dir
+from arbor.workspace import new_run_dir, written
 
 
 def study_table_documents(spark: SparkSession, warehouse_dir: str) -> DataFrame:
@@ -28,12 +29,12 @@ def study_table_documents(spark: SparkSession, warehouse_dir: str) -> DataFrame:
 
 
 def index_study_table(spark, warehouse_dir, index: str = "studies", out_dir: str | None = None,
-                      limits: BulkLimits = BulkLimits()):
+                      url: str | None = None, limits: BulkLimits = BulkLimits()):
     """Bulk-load one document per ``studies`` row under its id and return
     what was sent: ``index_name, doc_id, body``."""
     out_dir = out_dir or new_run_dir(spark, "index_study_table")
-    index_source.load_documents(study_table_documents(spark, warehouse_dir), index,
-                                doc_id="doc_id", path=out_dir, limits=limits)
+    index_load.load_documents(study_table_documents(spark, warehouse_dir), index,
+                                out_dir, doc_id="doc_id", url=url, limits=limits)
     return read_staged_requests(spark, out_dir).select(
         "index_name", F.col("doc_id").cast(LongType()).alias("doc_id"), "body")
 
@@ -50,69 +51,48 @@ def _study_documents(records: DataFrame) -> DataFrame:
                       F.to_json(F.struct(*[F.col(c) for c in doc.columns])).alias("body"))
 
 
-def resume_index_load(spark, warehouse_dir, out_dir: str | None = None, units: int = 16,
-                      stop_after: int | None = None, index: str = "studies",
-                      limits: BulkLimits = BulkLimits()):
+def resume_index_load(spark, warehouse_dir, out_dir: str | None = None, units: int | None = None,
+                      stop_after: int | None = None, index: str = "studies", url: str | None = None,
+                      unit_bytes: int = 1 << 30, limits: BulkLimits = BulkLimits()):
     """Load the example study documents in resumable units.
 
-    Documents (exact repeats once) are written to a staging table partitioned by load unit
-    (a hash of the document id), which fixes their content for every
-    attempt. Each unit is then bulk-loaded on its own and recorded in a
-    progress table when its load has succeeded; a rerun with the same
-    ``out_dir`` skips recorded units, and a unit that failed part-way is
-    loaded again, which replaces its documents because every action names
-    the document id. ``stop_after`` ends a run after that many units, as an
-    interrupted run would.
+    Documents (exact repeats once) are built once and staged by load unit, a
+    hash of the document id; unless ``units`` is given there is one for every
+    ``unit_bytes`` of documents. Each unit is then bulk-loaded on its own and
+    recorded in a progress table when its load has succeeded. A rerun with the
+    same ``out_dir`` goes on where the last one stopped: staging counts only
+    when it was committed, recorded units are skipped, and a unit that failed
+    part-way is loaded again, which replaces its documents because every
+    action names the document id. ``stop_after`` ends a run after that many
+    units, as an interrupted run would.
 
     Returns the documents the index holds (``doc_id, body``) with
     ``entries``, the number of index actions recorded for each (one per
     distinct version of the document).
     """
     out_dir = out_dir or new_run_dir(spark, "resume_index_load")
-    staging, progress, sent = f"{out_dir}/staging", f"{out_dir}/progress", f"{out_dir}/sent"
-    if not _exists(spark, staging):
+    sent = f"{out_dir}/sent"
+    staging, progress = CommittedOutput(spark, f"{out_dir}/staging"), CommittedOutput(spark, f"{out_dir}/progress")
+    if not staging.committed():
         docs = _study_documents(read_table(spark, warehouse_dir, "entity_records")) \
             .dropDuplicates(["doc_id", "body"])
-        docs.withColumn("unit", F.pmod(F.xxhash64("doc_id"), F.lit(units))) \
-            .write.mode("errorifexists").partitionBy("unit").parquet(staging)
-    done = _done_units(spark, progress)
-    todo = [u for u in range(units) if u not in done]
-    if stop_after is not None:
-        todo = todo[:stop_after]
-    for unit in todo:
-        part = spark.read.parquet(staging).filter(F.col("unit") == unit).select("doc_id", "body")
-        index_source.load_documents(part, index, doc_id="doc_id", path=f"{sent}/unit={unit}",
-                                    limits=limits)
-        spark.createDataFrame([(unit,)], "unit int").write.mode("append").parquet(progress)
+        docs = spark.read.schema(docs.schema).parquet(CommittedOutput(spark, f"{out_dir}/documents").write(docs, 0))
+        total = docs.agg(F.sum(F.octet_length("body"))).first()[0] or 0
+        staging.write(docs.withColumn("unit", F.pmod(F.xxhash64("doc_id"), F.lit(units or 1 + total // unit_bytes))),
+                      0, partition_by=["unit"])
+    docs = spark.read.schema("doc_id bigint, body string, unit bigint").parquet(staging.committed()[-1][1])
+    found = sorted(r.unit for r in docs.select("unit").distinct().collect()) or [0]
+    done = {unit for unit, _ in progress.committed()}
+    for unit in [u for u in found if u not in done][:stop_after]:
+        part = docs.filter(F.col("unit") == unit).select("doc_id", "body")
+        index_load.load_documents(part, index, f"{sent}/unit={unit}", doc_id="doc_id", url=url, limits=limits)
+        progress.write(part.agg(F.count(F.lit(1)).alias("documents")), unit)
     entries = read_staged_requests(spark, sent)
     counts = entries.groupBy("doc_id").agg(F.count(F.lit(1)).alias("entries"))
     return index_state(entries).join(counts, "doc_id").select(
         F.col("doc_id").cast(LongType()).alias("doc_id"), "body", "entries")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).limit(0).collect()
-        return True
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err) \
-                or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return False
-        raise
-
-
-def _done_units(spark: SparkSession, progress: str) -> set[int]:
-    if not _exists(spark, progress):
-        return set()
-    return {r[0] for r in spark.read.parquet(progress).distinct().collect()}
-
-
-def _written(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Write an intermediate result and read it back, cutting its lineage."""
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
-
-
 def merged_records(spark: SparkSession, warehouse_dir: str, state: DataFrame) -> DataFrame:
     """Base entity records with the change log applied: an entity named by
     a change key loses its base rows and takes its latest live version."""
@@ -130,7 +110,8 @@ def touched_studies(records: DataFrame, changed: DataFrame) -> DataFrame:
 
 
 def refresh_changed_study_documents(spark, warehouse_dir, out_dir: str | None = None,
-                                    index: str = "studies", limits: BulkLimits = BulkLimits()):
+                                    index: str = "studies", url: str | None = None,
+                                    limits: BulkLimits = BulkLimits()):
     """Rebuild only the study documents touched by the change log and
     replace them in the index.
 
@@ -138,7 +119,8 @@ def refresh_changed_study_documents(spark, warehouse_dir, out_dir: str | None =
     streaming state job. Studies are touched when a changed entity hangs
     below them before or after the change. Only their subtrees are read out
     of the merged records to rebuild their documents, which are loaded under
-    the study id; touched studies that no longer exist get a delete action.
+    the study id, one for each study (of conflicting records, the one with the
+    greatest text); studies of the base records that are gone get a delete action.
     Returns the actions sent: ``doc_id, body`` (null body for a delete).
     """
     out_dir = out_dir or new_run_dir(spark, "refresh_changed_study_documents")
@@ -150,15 +132,16 @@ def refresh_changed_study_documents(spark, warehouse_dir, out_dir: str | None =
                            F.substring_index("key", ":", -1).cast("bigint").alias("_id"))
     touched = touched_studies(base, changed).unionByName(touched_studies(merged, changed)) \
         .distinct()
-    touched = _written(spark, touched, f"{out_dir}/touched")
-    subtrees = _written(spark, hierarchy.subtree_records(merged, STUDY_MODEL, touched),
-                        f"{out_dir}/subtrees")
-    docs = _study_documents(subtrees)
-    index_source.load_documents(docs, index, doc_id="doc_id", path=f"{out_dir}/sent",
-                                limits=limits)
+    touched = written(touched, "touched-studies")
+    subtrees = written(hierarchy.subtree_records(merged, STUDY_MODEL, touched), "touched-subtrees")
+    docs = _study_documents(subtrees).groupBy("doc_id").agg(F.max("body").alias("body"))
+    index_load.load_documents(docs, index, f"{out_dir}/sent", doc_id="doc_id",
+                              url=url, limits=limits)
     gone = touched.withColumnRenamed("study__id", "doc_id") \
         .join(subtrees.filter(F.col("_table") == "study").select(F.col("_id").alias("doc_id")),
-              "doc_id", "left_anti")
-    index_source.delete_documents(gone, index, f"{out_dir}/sent", limits=limits)
+              "doc_id", "left_anti") \
+        .join(base.filter(F.col("_table") == "study").select(F.col("_id").alias("doc_id")),
+              "doc_id", "left_semi")
+    index_load.delete_documents(gone, index, f"{out_dir}/sent", url=url, limits=limits)
     return read_staged_requests(spark, f"{out_dir}/sent").select(
         F.col("doc_id").cast(LongType()).alias("doc_id"), "body")

@@ -31,3 +31,8 @@ def ingest_entity_lines(spark, warehouse_dir, out_dir: str | None = None):
     with bad lines quarantined; returns the written rows."""
     out_dir = out_dir or new_run_dir(spark, "ingest_entity_lines")
     return landing.ingest_entity_lines(lines(spark, warehouse_dir), out_dir)
+
+
+def scan_landed_entities(spark, warehouse_dir):
+    """All landed lines as one table with a column for every key, bad lines kept as text."""
+    return landing.scan_lines(lines(spark, warehouse_dir))

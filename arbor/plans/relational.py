@@ -13,7 +13,7 @@ from pyspark.sql.types import LongType
 from arbor.model import Model
 from arbor.operators import documents, hierarchy, quality
 from arbor.plans.study import STUDY_DOCUMENT_SPEC
-from arbor.sinks import index_source
+from arbor.sinks import index_load
 from arbor.sinks.bulk import BulkLimits
 from arbor.sources.relational import TypeTable, ingest_tables
 from arbor.sources.warehouse import read_table
@@ -75,7 +75,8 @@ def relational_organ_facets_by_country(spark, warehouse_dir):
 
 
 def relational_flat_samples(spark, warehouse_dir, index: str | None = None,
-                            out_dir: str | None = None, limits: BulkLimits = BulkLimits()):
+                            out_dir: str | None = None, url: str | None = None,
+                    limits: BulkLimits = BulkLimits()):
     """One flat document per sample with its patient's and study's fields;
     with ``index`` they are bulk-loaded under the sample id and returned as
     the index received them."""
@@ -84,12 +85,13 @@ def relational_flat_samples(spark, warehouse_dir, index: str | None = None,
         "sample": ("type", "organ"), "patient": ("age", "sex"), "study": ("country", "type")})
     if index is not None:
         out_dir = out_dir or new_run_dir(spark, "relational_flat_samples")
-        return index_source.index_rows(flat, index, out_dir, doc_id="sample__id", limits=limits)
+        return index_load.index_rows(flat, index, out_dir, doc_id="sample__id", url=url, limits=limits)
     return flat
 
 
 def relational_study_documents(spark, warehouse_dir, index: str | None = None,
-                               out_dir: str | None = None, limits: BulkLimits = BulkLimits()):
+                               out_dir: str | None = None, url: str | None = None,
+                    limits: BulkLimits = BulkLimits()):
     """The example study documents built from the relational tables; with
     ``index`` they are bulk-loaded under the study id and returned as the
     index received them."""
@@ -97,7 +99,7 @@ def relational_study_documents(spark, warehouse_dir, index: str | None = None,
                                     STUDY_DOCUMENT_SPEC)
     if index is not None:
         out_dir = out_dir or new_run_dir(spark, "relational_study_documents")
-        return index_source.index_rows(doc, index, out_dir, doc_id="study__id", limits=limits)
+        return index_load.index_rows(doc, index, out_dir, doc_id="study__id", url=url, limits=limits)
     return doc
 
 

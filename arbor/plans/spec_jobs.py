@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 
 from arbor.model import Model, prefixed_name
 from arbor.operators.documents import DocumentSpec, build_documents
-from arbor.sinks import index_source, json_lines
+from arbor.sinks import index_load, json_lines
 from arbor.sinks.bulk import BulkLimits
 
 INDEX_OUTPUTS = ("elasticsearch", "index")
@@ -30,9 +30,10 @@ def load_description(path: str) -> dict:
 
 
 def run_description(records: DataFrame, description: dict, target: str,
-                    limits: BulkLimits = BulkLimits()) -> DataFrame:
+                    url: str | None = None, limits: BulkLimits = BulkLimits()) -> DataFrame:
     """Build the described documents from ``records`` and write them to
-    ``target`` (a folder). Returns the documents as written."""
+    ``target`` (a folder), and to the index at ``url`` if given. Returns the
+    documents as written."""
     model = Model.from_nodes(description["model_tree"]["nodes"])
     spec = DocumentSpec.from_dict(description["transformer"])
     docs = build_documents(records, model, spec)
@@ -41,6 +42,6 @@ def run_description(records: DataFrame, description: dict, target: str,
         return json_lines.read_json_lines(records.sparkSession, target, docs.schema)
     if spec.output in INDEX_OUTPUTS:
         id_col = prefixed_name(spec.root, model.links.id)
-        return index_source.index_rows(docs, spec.name.lower(), target, doc_id=id_col,
-                                       limits=limits)
+        return index_load.index_rows(docs, spec.name.lower(), target, doc_id=id_col,
+                                       url=url, limits=limits)
     raise ValueError(f"unknown output {spec.output!r}")

@@ -19,7 +19,7 @@ from arbor.operators import chunks, documents, hierarchy, quality, rollup
 from arbor.operators.documents import DocumentSpec, SuccessorAggregate, SuccessorProperties
 from arbor.operators.hierarchy import col
 from arbor.plans.spec_jobs import run_description
-from arbor.sinks import index_source, json_lines
+from arbor.sinks import index_load, json_lines
 from arbor.sinks.batch_plan import action_line
 from arbor.sinks.bulk import BulkLimits
 from arbor.sources.warehouse import read_table
@@ -264,7 +264,7 @@ def organ_type_matrix_per_study(spark, warehouse_dir):
 
 
 def study_sample_chunks(spark, warehouse_dir, chunk_size: int = 10_000,
-                        index: str | None = None, out_dir: str | None = None):
+                        index: str | None = None, out_dir: str | None = None, url: str | None = None):
     """Each study's sorted sample list cut into chunks of at most
     ``chunk_size``. With ``index`` the chunks are also bulk-loaded, one
     document per ``(study__id, chunk)`` with id ``<study__id>-<chunk>``."""
@@ -278,8 +278,7 @@ def study_sample_chunks(spark, warehouse_dir, chunk_size: int = 10_000,
     if index is not None:
         out_dir = out_dir or new_run_dir(spark, "study_sample_chunks")
         keyed = out.select(F.concat_ws("-", "study__id", "chunk").alias("__doc"), "*")
-        sent = index_source.index_rows(keyed, index, out_dir, doc_id="__doc")
-        return sent.drop("__doc")
+        return index_load.index_rows(keyed, index, out_dir, doc_id="__doc", id_only=True, url=url)
     return out
 
 
@@ -299,7 +298,7 @@ def largest_studies(spark, warehouse_dir, k: int = 20):
 
 
 def sample_documents(spark, warehouse_dir, index: str | None = None,
-                     out_dir: str | None = None):
+                     out_dir: str | None = None, url: str | None = None):
     """One document per sample and ancestor chain: its fields, its patient's
     and study's fields, and its tissues' types and count. With ``index`` the
     documents are bulk-loaded under the sample id and returned as sent."""
@@ -316,7 +315,7 @@ def sample_documents(spark, warehouse_dir, index: str | None = None,
         F.coalesce("tissues_total", F.lit(0).cast(LongType())).alias("tissues_total"))
     if index is not None:
         out_dir = out_dir or new_run_dir(spark, "sample_documents")
-        return index_source.index_rows(doc, index, out_dir, doc_id="sample__id")
+        return index_load.index_rows(doc, index, out_dir, doc_id="sample__id", url=url)
     return doc
 
 
@@ -390,37 +389,40 @@ def _body(df: DataFrame, drop: tuple[str, ...] = ()) -> F.Column:
 
 
 def flat_sample_index(spark, warehouse_dir, index: str = "samples",
-                      out_dir: str | None = None, limits: BulkLimits = BulkLimits()):
+                      out_dir: str | None = None, url: str | None = None,
+                    limits: BulkLimits = BulkLimits()):
     """Index one flat document per sample with its patient's and study's
     fields (no document id, as in the hand-written join job); returns the
     documents as the index received them."""
     flat = hierarchy.flatten_leaves(records(spark, warehouse_dir), M, "sample", {
         "sample": ("type", "organ"), "patient": ("age", "sex"), "study": ("country", "type")})
     out_dir = out_dir or new_run_dir(spark, "flat_sample_index")
-    return index_source.index_rows(flat, index, out_dir, limits=limits)
+    return index_load.index_rows(flat, index, out_dir, url=url, limits=limits)
 
 
 def patients_per_study_age_index(spark, warehouse_dir, index: str = "patients_per_age",
-                                 out_dir: str | None = None, limits: BulkLimits = BulkLimits()):
+                                 out_dir: str | None = None, url: str | None = None,
+                    limits: BulkLimits = BulkLimits()):
     """Count patients per study and age and index the counts; returns the
     documents as the index received them."""
     counts = rollup.count_by_ancestor(records(spark, warehouse_dir), M, "study", "patient", "age",
                                       None, "patients_per_age")
     out_dir = out_dir or new_run_dir(spark, "patients_per_study_age_index")
-    return index_source.index_rows(counts, index, out_dir, limits=limits)
+    return index_load.index_rows(counts, index, out_dir, url=url, limits=limits)
 
 
 def study_documents_index(spark, warehouse_dir, index: str = "studies",
-                          out_dir: str | None = None, limits: BulkLimits = BulkLimits()):
+                          out_dir: str | None = None, url: str | None = None,
+                    limits: BulkLimits = BulkLimits()):
     """Index the example study documents under their study id (replace if
     present) and return what the index holds: ``doc_id, body``."""
     from arbor.sinks.staged import index_state, read_staged_requests
 
     doc = study_documents(spark, warehouse_dir)
     out_dir = out_dir or new_run_dir(spark, "study_documents_index")
-    index_source.load_documents(
+    index_load.load_documents(
         doc.select(F.col("study__id").alias("doc_id"), _body(doc).alias("body")),
-        index, doc_id="doc_id", path=out_dir, limits=limits)
+        index, out_dir, doc_id="doc_id", url=url, limits=limits)
     state = index_state(read_staged_requests(spark, out_dir))
     return state.select(F.col("doc_id").cast(LongType()).alias("doc_id"), "body")
 

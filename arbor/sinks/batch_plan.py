@@ -1,16 +1,14 @@
 """Plan bulk batches as a DataFrame, with the sink's own packing rule.
 
 Entry sizes are computed with column expressions; the greedy packing, which
-is sequential by nature, runs per partition in ``mapInPandas`` over just
-(doc id, size) pairs. Batch numbers are made unique across partitions by
+is sequential by nature, runs once per partition over just (doc id, size)
+pairs and reports each batch with its totals. Batch numbers are made unique across partitions by
 putting the partition number in the high bits.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
@@ -43,17 +41,26 @@ def plan_batches(docs: DataFrame, index: str, limits: BulkLimits = BulkLimits(),
     sized = docs.select(F.col(doc_id).alias("doc_id"),
                         entry_size(index, F.col(doc_id), F.col(body)).alias("size"),
                         F.spark_partition_id().alias("part"))
-    def pack(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        packer = Packer(limits)
-        for pdf in frames:
-            if pdf.empty:
-                continue
-            high = int(pdf["part"].iloc[0]) << _BATCH_BITS
-            batches = [high + packer.add(size) for size in pdf["size"].tolist()]
-            yield pd.DataFrame({"doc_id": pdf["doc_id"], "size": pdf["size"], "batch": batches})
-
-    packed = sized.mapInPandas(pack, "doc_id long, size long, batch long")
-    totals = packed.groupBy("batch").agg(F.count(F.lit(1)).alias("batch_docs"),
-                                         F.sum("size").alias("batch_bytes"))
-    return packed.join(totals, "batch").select("doc_id", "batch", "batch_docs", "batch_bytes")
 
+    def pack(batches):
+        packer, ids, high = Packer(limits), [], 0
+
+        def packed():
+            n = len(ids)
+            return pa.record_batch({"doc_id": pa.array(ids, kind), "batch": [high + packer.batch] * n,
+                                    "batch_docs": [packer.docs] * n, "batch_bytes": [packer.used] * n})
+
+        for batch in batches:
+            kind = batch.schema.field("doc_id").type
+            for ident, size, part in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "size", "part"))):
+                if not packer.fits(size):
+                    yield packed()
+                    ids = []
+                high = part << _BATCH_BITS
+                packer.add(size)
+                ids.append(ident)
+        if ids:
+            yield packed()
+
+    kind = docs.schema[doc_id].dataType.simpleString()
+    return sized.mapInArrow(pack, f"doc_id {kind}, batch bigint, batch_docs bigint, batch_bytes bigint")

@@ -1,27 +1,14 @@
-"""Bulk loading of documents into a search index.
-
-Each Spark task cuts its partition into bulk requests (an action line naming
-the index and, if given, the document id, followed by the document line),
-bounded by UTF-8 bytes and by entry count, and hands them to a transport.
-Items the index rejects are resent, up to a retry limit, after a wait. With
-a document id every action is an ``index`` (create-or-replace), so a task
-that Spark re-runs after an executor loss replaces rather than duplicates.
-
-Transports:
-
-* ``files`` writes every request as an NDJSON file under a folder, named by
-  load, partition, task attempt and request number; no file is ever
-  replaced. A reader keeps only the latest task attempt of each partition
-  (``arbor.sinks.staged``). It is the staging format for offline bulk
-  loading and what the tests read back.
-* ``http`` posts to ``<url>/_bulk`` (no refresh is requested). It needs a
-  reachable cluster and is not exercised by the tests.
+"""Bulk requests for a search index.
+
+An entry is an action line naming the index and, if given, the document id,
+followed by the document line (a delete has none). Requests are runs of
+entries, bounded by UTF-8 bytes and by entry count. Items the index rejects
+for now are resent, up to a retry limit, after a wait.
 """
 
 from __future__ import annotations
 
 import json
-import os
 import time
 import urllib.request
 from collections.abc import Callable, Iterable, Iterator
@@ -41,18 +28,6 @@ class BulkLimits:
     wait_seconds: float = RETRY_WAIT_SECONDS
 
 
-def action_line(index: str, doc_id, op: str = "index") -> str:
-    meta = {"_index": index}
-    if doc_id is not None:
-        meta["_id"] = str(doc_id)
-    return json.dumps({op: meta}, separators=(",", ":"), ensure_ascii=False)
-
-
-def entry_bytes(index: str, doc_id, body: str) -> int:
-    """UTF-8 size of one bulk entry: action line and body line, each with a newline."""
-    return len(action_line(index, doc_id).encode("utf-8")) + len(body.encode("utf-8")) + 2
-
-
 class Packer:
     """Greedy packing in input order. A batch never exceeds ``max_docs``
     entries, nor ``max_bytes`` unless it holds a single larger entry."""
@@ -74,74 +49,24 @@ class Packer:
         return self.batch
 
 
-def pack_batches(sizes: Iterable[int], limits: BulkLimits) -> Iterator[int]:
-    """Batch number of every entry, packed greedily in input order."""
-    packer = Packer(limits)
-    for size in sizes:
-        yield packer.add(size)
-
-
-@dataclass
-class BulkItem:
-    """One bulk entry: the action line and, except for deletes, the
-    document line (no newlines)."""
-
-    action: str
-    body: str | None
-
-    @staticmethod
-    def of(index: str, doc_id, body: str) -> "BulkItem":
-        return BulkItem(action_line(index, doc_id), body)
-
-    @property
-    def size(self) -> int:
-        size = len(self.action.encode("utf-8")) + 1
-        return size if self.body is None else size + len(self.body.encode("utf-8")) + 1
-
-    @property
-    def text(self) -> str:
-        return f"{self.action}\n" if self.body is None else f"{self.action}\n{self.body}\n"
-
-
-class Transport:
-    """Sends one bulk request; returns the positions of rejected items."""
-
-    def send(self, index: str, request_no: int, items: list[BulkItem], attempt: int = 0) -> list[int]:
-        raise NotImplementedError
-
-
-class FileTransport(Transport):
-    """Writes each request as
-    ``<folder>/<index>/<load>-p<part>-a<task attempt>-r<request>-t<try>.ndjson``;
-    requests of delete actions end in ``.delete.ndjson``."""
-
-    def __init__(self, folder: str, partition: int, load: str = "load", task_attempt: int = 0):
-        self.folder = folder
-        self.partition = partition
-        self.load = load
-        self.task_attempt = task_attempt
-
-    def send(self, index: str, request_no: int, items: list[BulkItem], attempt: int = 0) -> list[int]:
-        target = os.path.join(self.folder, index)
-        os.makedirs(target, exist_ok=True)
-        deletes = [it.body is None for it in items]
-        if any(deletes) and not all(deletes):
-            raise ValueError("a staged request holds either index or delete actions")
-        suffix = ".delete.ndjson" if all(deletes) else ".ndjson"
-        name = (f"{self.load}-p{self.partition:05d}-a{self.task_attempt:03d}"
-                f"-r{request_no:06d}-t{attempt}{suffix}")
-        tmp = os.path.join(target, f".{name}.tmp")
-        with open(tmp, "x", encoding="utf-8") as fh:
-            fh.write("".join(it.text for it in items))
-        os.rename(tmp, os.path.join(target, name))
-        return []
+def cut_requests(entries: Iterable[tuple[str, int]], limits: BulkLimits) -> Iterator[list[str]]:
+    """Cut ``(entry text, UTF-8 bytes)`` pairs into requests."""
+    packer, request = Packer(limits), []
+    for text, size in entries:
+        if not packer.fits(size):
+            yield request
+            request = []
+        packer.add(size)
+        request.append(text)
+    if request:
+        yield request
 
 
 class RefusedItems(RuntimeError):
     """The index refused items for good; sending them again would not help."""
 
 
-class HttpTransport(Transport):
+class HttpTransport:
     """Posts NDJSON to ``<url>/_bulk``; items with a retriable status are
     reported as rejected, any other refusal fails the load."""
 
@@ -149,16 +74,16 @@ class HttpTransport(Transport):
         self.url = url.rstrip("/")
         self.timeout = timeout
 
-    def send(self, index: str, request_no: int, items: list[BulkItem], attempt: int = 0) -> list[int]:
-        payload = "".join(it.text for it in items)
+    def send(self, entries: list[str]) -> list[int]:
+        """Send one request; returns the positions of rejected entries."""
         req = urllib.request.Request(
-            f"{self.url}/_bulk", data=payload.encode("utf-8"), method="POST",
+            f"{self.url}/_bulk", data="".join(entries).encode("utf-8"), method="POST",
             headers={"Content-Type": "application/x-ndjson"})
         try:
             with urllib.request.urlopen(req, timeout=self.timeout) as resp:
                 answer = json.loads(resp.read().decode("utf-8"))
         except OSError:
-            return list(range(len(items)))
+            return list(range(len(entries)))
         rejected, refused = [], []
         for pos, item in enumerate(answer.get("items", [])):
             action, result = next(iter(item.items()))
@@ -168,54 +93,19 @@ class HttpTransport(Transport):
             elif status >= 400 and not (action == "delete" and status == 404):
                 refused.append(f"{result.get('_id')}: {status} {result.get('error', '')}")
         if refused:
-            raise RefusedItems(f"{len(refused)} items of request {request_no} refused, first {refused[0]}")
+            raise RefusedItems(f"{len(refused)} items refused, first {refused[0]}")
         return rejected
 
 
-def send_with_retries(transport: Transport, index: str, request_no: int,
-                      items: list[BulkItem], limits: BulkLimits,
+def send_with_retries(transport: HttpTransport, entries: list[str], limits: BulkLimits,
                       sleep: Callable[[float], None] = time.sleep) -> tuple[int, int]:
-    """Send one request, resending only rejected items up to ``retries``
+    """Send one request, resending only rejected entries up to ``retries``
     times. Returns ``(delivered, failed)``."""
-    pending = list(items)
+    pending = list(entries)
     for attempt in range(limits.retries + 1):
-        rejected = transport.send(index, request_no, pending, attempt)
-        if not rejected:
-            return len(items), 0
-        pending = [pending[i] for i in rejected]
+        pending = [pending[i] for i in transport.send(pending)]
+        if not pending:
+            break
         if attempt < limits.retries:
             sleep(limits.wait_seconds)
-    return len(items) - len(pending), len(pending)
-
-
-def load_partition(entries: Iterable[tuple[str, str, int]], index: str, transport: Transport,
-                   limits: BulkLimits, sleep: Callable[[float], None] = time.sleep) -> dict:
-    """Cut ``(action line, body, entry bytes)`` entries into requests and send them."""
-    request_no, items = 0, []
-    delivered = failed = requests = 0
-
-    def flush():
-        nonlocal request_no, items, delivered, failed, requests
-        if items:
-            ok, bad = send_with_retries(transport, index, request_no, items, limits, sleep)
-            delivered += ok
-            failed += bad
-            requests += 1
-            request_no += 1
-            items = []
-
-    packer = Packer(limits)
-    for action, body, size in entries:
-        if items and not packer.fits(size):
-            flush()
-        packer.add(size)
-        items.append(BulkItem(action, body))
-    flush()
-    return {"delivered": delivered, "failed": failed, "requests": requests}
-
-
-def entries_of(index: str, rows: Iterable[tuple[object, str]]) -> Iterator[tuple[str, str, int]]:
-    """Entries for ``(doc_id, body)`` rows, built in Python."""
-    for doc_id, body in rows:
-        item = BulkItem.of(index, doc_id, body)
-        yield item.action, item.body, item.size
+    return len(entries) - len(pending), len(pending)

@@ -1,64 +1,39 @@
-"""Reading bulk requests staged as files back into Spark.
-
-Every staged request is bounded by the byte limit, so a whole file is a
-safe unit for one row; its lines are paired into (action, document) entries
-with array functions on the executors. Of the files a partition of a load
-wrote, only those of its latest task attempt count: an attempt that failed
-part-way is superseded by the retry that resent the whole partition.
-"""
+"""Reading staged bulk requests back into Spark."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
+
+#: One row per request: its load, task and number there, and its entries.
+REQUESTS = "load string, part bigint, request bigint, index_name string, op string, entries array<string>"
 
 
-_NAME = r"-p(\d+)-a(\d+)-r\d+-t\d+(\.delete)?\.ndjson$"
+def read_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """The requests staged in ``folder`` and the folders below it."""
+    return spark.read.schema(REQUESTS).option("recursiveFileLookup", "true").parquet(folder)
 
 
 def read_staged_requests(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per staged entry: ``index_name, op, doc_id, body, file, entry``.
+    """One row per staged entry: ``index_name, op, doc_id, body, request, entry``.
 
     ``op`` is ``index`` or ``delete``; ``doc_id`` is the action's ``_id``
-    (null when none was given) and ``body`` is null for deletes.
+    (null when none was given) and ``body`` is null for deletes. ``request``
+    and ``entry`` sort in the order in which entries are sent.
     """
-    files = (spark.read.option("recursiveFileLookup", "true")
-             .text(folder, wholetext=True, pathGlobFilter="*.ndjson")
-             .select(F.input_file_name().alias("file"), "value"))
-    files = files.filter(F.col("file").rlike(_NAME))
-    load_part = F.concat_ws("/", F.regexp_extract("file", r"([^/]+)-p\d+-a\d+-r", 1),
-                            F.regexp_extract("file", _NAME, 1))
-    files = files.withColumn("__lp", load_part) \
-        .withColumn("__a", F.regexp_extract("file", _NAME, 2).cast("int")) \
-        .withColumn("__del", F.col("file").endswith(".delete.ndjson"))
-    last = files.groupBy("__lp").agg(F.max("__a").alias("__a"))
-    files = files.join(last, ["__lp", "__a"], "left_semi")
-    lines = files.select("file", "__del",
-                         F.split(F.regexp_replace("value", "\n$", ""), "\n").alias("ln"))
-    step = F.when(F.col("__del"), F.lit(1)).otherwise(F.lit(2))
-    entries = lines.select("file", "__del", F.posexplode(F.transform(
-        F.sequence(F.lit(0), (F.size("ln") / step).cast("int") - 1),
-        lambda i: F.struct(
-            F.element_at("ln", (i * step + 1).cast("int")).alias("action"),
-            F.when(~F.col("__del"), F.element_at("ln", (i * step + 2).cast("int"))).alias("body"))
-    )).alias("entry", "e"))
-    meta = F.from_json(F.col("e.action"),
-                       "struct<index:struct<_index:string,_id:string>,"
-                       "delete:struct<_index:string,_id:string>>")
-    target = F.coalesce(meta["index"], meta["delete"])
-    return entries.select(
-        target["_index"].alias("index_name"),
-        F.when(F.col("__del"), F.lit("delete")).otherwise(F.lit("index")).alias("op"),
-        target["_id"].alias("doc_id"),
-        F.col("e.body").alias("body"), "file", F.col("entry").cast(LongType()).alias("entry"))
+    entries = read_requests(spark, folder).select(
+        "index_name", "op", F.struct("load", "part", "request").alias("request"), F.posexplode("entries").alias("entry", "text"))
+    lines = F.split("text", "\n")
+    action = F.from_json(lines[0], "map<string,struct<_id:string>>")
+    return entries.select("index_name", "op", action[F.col("op")]["_id"].alias("doc_id"),
+                          F.when(F.col("op") == "index", lines[1]).alias("body"), "request", "entry")
 
 
 def index_state(entries: DataFrame) -> DataFrame:
     """What an index holds after replaying staged entries in order: for each
-    ``(index_name, doc_id)`` the body of its last action (file name order,
-    then position in the file), unless that action is a delete."""
-    last = F.max_by(F.struct("op", "body"), F.struct("file", "entry"))
+    ``(index_name, doc_id)`` the body of its last action, unless that action
+    is a delete."""
+    last = F.max_by(F.struct("op", "body"), F.struct("request", "entry"))
     with_id = entries.filter(F.col("doc_id").isNotNull())
     state = with_id.groupBy("index_name", "doc_id").agg(last.alias("__last"))
     return state.filter(F.col("__last.op") == "index") \

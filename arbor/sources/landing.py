@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from arbor.sinks.committed import CommittedOutput
+from arbor.workspace import new_run_dir
 
 # Entity fields carried by a landed line, with their output types.
 ENTITY_FIELDS = (
@@ -104,8 +105,8 @@ def repeated_lines(lines: DataFrame) -> DataFrame:
 
 def _whole_number(variant_value: Column) -> Column:
     """BIGINT when the value is a number or numeric string with a whole value."""
-    d = F.try_variant_get(variant_value, "$", "decimal(38,9)")
-    return F.when(d == F.floor(d), d.cast(LongType()))
+    d = F.try_variant_get(variant_value, "$", "decimal(38,18)")
+    return F.when((d == F.floor(d)) & (F.schema_of_variant(variant_value) != "BOOLEAN"), d.cast(LongType()))
 
 
 def split_entity_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -166,20 +167,24 @@ def ingest_entity_lines(lines: DataFrame, out_dir: str) -> DataFrame:
         .select(*good.columns)
 
 
-def stage_lines_as_text(lines: DataFrame, folder: str) -> None:
-    """Write the ``value`` column as JSON Lines text files (one line per row)."""
-    lines.select("value").write.mode("errorifexists").text(folder)
+def scan_lines(lines: DataFrame) -> DataFrame:
+    """Read mixed-type entity lines (column ``value``) into one table.
 
-
-def scan_entities(spark: SparkSession, paths: str | list[str], schema=None) -> DataFrame:
-    """Read mixed-type entity JSON Lines into one table.
-
-    Without a schema Spark infers the union of all keys (a key holding both
-    numbers and strings becomes a string); lines that are not one JSON
-    object keep their text in ``_corrupt_record``, with a null type tag.
+    Its columns are the union of all keys, with types inferred from the
+    complete objects; a key holding both numbers and strings becomes a string.
+    Lines that are not one JSON object keep their text in
+    ``_corrupt_record`` and have nothing else. Blank lines are left out.
     """
-    reader = spark.read.option("mode", "PERMISSIVE") \
-        .option("columnNameOfCorruptRecord", "_corrupt_record")
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.json(paths)
+    spark: SparkSession = lines.sparkSession
+    flagged = lines.where(~is_blank(F.col("value"))).select("value", is_object(parsed(F.col("value"))).alias("good"))
+    folder = new_run_dir(spark, "complete-lines")
+    flagged.where("good").select("value").write.text(folder)
+    found = spark.read.json(folder).schema
+    entity = F.from_json("value", found)
+    return flagged.select(F.when(~F.col("good"), F.col("value")).alias("_corrupt_record"),
+                          *[F.when(F.col("good"), entity[key]).alias(key) for key in found.fieldNames()])
+
+
+def scan_entities(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Read JSON Lines files of mixed-type entities (see ``scan_lines``)."""
+    return scan_lines(spark.read.text(paths))

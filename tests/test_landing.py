@@ -58,7 +58,7 @@ def test_split_entity_lines(spark):
 
 def test_scan_entities_infers_union(spark, tmp_path):
     folder = str(tmp_path / "landed")
-    landing.stage_lines_as_text(_lines(spark), folder)
+    _lines(spark).select("value").write.text(folder)
     df = landing.scan_entities(spark, folder)
     assert dict(df.dtypes)["age"] == "string"
     assert dict(df.dtypes)["_parentId"] == "bigint"

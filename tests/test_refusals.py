@@ -24,7 +24,7 @@ def test_only_complete_objects_are_good(spark):
 def test_refused_items_fail_the_load(monkeypatch, statuses, outcome):
     answer = json.dumps({"items": [{"index": {"_id": str(i), "status": s}} for i, s in enumerate(statuses)]}).encode()
     monkeypatch.setattr(urllib.request, "urlopen", lambda *a, **k: io.BytesIO(answer))
-    send = lambda: HttpTransport("http://index.example").send("docs", 0, [])
+    send = lambda: HttpTransport("http://index.example").send([])
     if outcome is RefusedItems:
         with pytest.raises(RefusedItems):
             send()

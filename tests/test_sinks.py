@@ -4,61 +4,43 @@ import tempfile
 
 import pytest
 
-from arbor.sinks import index_source, json_lines
+from arbor.sinks import index_load, json_lines
 from arbor.sinks.batch_plan import plan_batches
-from arbor.sinks.bulk import (BulkItem, BulkLimits, FileTransport, Packer, entries_of, entry_bytes,
-                              load_partition, pack_batches, send_with_retries)
+from arbor.sinks.bulk import BulkLimits, Packer, cut_requests, send_with_retries
 from arbor.sinks.staged import index_state, read_staged_requests
 
 
 def test_packing_respects_limits():
-    limits = BulkLimits(max_bytes=100, max_docs=3)
-    assert list(pack_batches([10, 10, 10, 10, 95, 200, 1], limits)) == [0, 0, 0, 1, 2, 3, 4]
+    packer = Packer(BulkLimits(max_bytes=100, max_docs=3))
+    assert [packer.add(size) for size in [10, 10, 10, 10, 95, 200, 1]] == [0, 0, 0, 1, 2, 3, 4]
 
 
 class FlakyTransport:
-    """Rejects the first item of the first two attempts; records what it got."""
+    """Rejects the first entry of the first attempts; records what it got."""
 
-    def __init__(self):
-        self.calls = []
+    def __init__(self, flaky):
+        self.calls, self.flaky = [], flaky
 
-    def send(self, index, request_no, items, attempt=0):
-        self.calls.append((request_no, attempt, [json.loads(i.action)["index"]["_id"] for i in items]))
-        return [0] if attempt < 2 else []
+    def send(self, entries):
+        self.calls.append(entries)
+        return [0] if len(self.calls) <= self.flaky else []
 
 
 def test_retries_resend_only_rejected():
-    t = FlakyTransport()
-    waits = []
-    items = [BulkItem.of("ix", 1, "{}"), BulkItem.of("ix", 2, "{}")]
-    ok, bad = send_with_retries(t, "ix", 0, items, BulkLimits(retries=3, wait_seconds=10),
-                                waits.append)
-    assert (ok, bad) == (2, 0)
-    assert [c[2] for c in t.calls] == [["1", "2"], ["1"], ["1"]]
+    t, waits = FlakyTransport(2), []
+    assert send_with_retries(t, ["a", "b"], BulkLimits(retries=3, wait_seconds=10), waits.append) == (2, 0)
+    assert t.calls == [["a", "b"], ["a"], ["a"]]
     assert waits == [10, 10]
 
 
 def test_retries_give_up():
-    class Never:
-        def send(self, index, request_no, items, attempt=0):
-            return list(range(len(items)))
-    ok, bad = send_with_retries(Never(), "ix", 0, [BulkItem.of("ix", 1, "{}")], BulkLimits(retries=3),
-                                lambda s: None)
-    assert (ok, bad) == (0, 1)
-
-
-def test_load_partition_cuts_requests(tmp_path):
-    t = FileTransport(str(tmp_path), 0, "l1")
-    body = json.dumps({"x": "é" * 10})
-    size = entry_bytes("ix", 1, body)
-    limits = BulkLimits(max_bytes=size * 2, max_docs=10)
-    out = load_partition(entries_of("ix", [(i, body) for i in range(5)]), "ix", t, limits,
-                         lambda s: None)
-    assert out == {"delivered": 5, "failed": 0, "requests": 3}
-    files = sorted(os.listdir(tmp_path / "ix"))
-    assert len(files) == 3
-    for f in files:
-        assert os.path.getsize(tmp_path / "ix" / f) <= limits.max_bytes
+    assert send_with_retries(FlakyTransport(9), ["a", "b"], BulkLimits(retries=3), lambda s: None) == (1, 1)
+
+
+def test_requests_keep_limits_and_order():
+    entries = [(str(i), 10) for i in range(5)]
+    assert list(cut_requests(entries, BulkLimits(max_bytes=20))) == [["0", "1"], ["2", "3"], ["4"]]
+    assert list(cut_requests([], BulkLimits())) == []
 
 
 def test_spark_bulk_load_round_trip(spark, tmp_path):
@@ -66,14 +48,14 @@ def test_spark_bulk_load_round_trip(spark, tmp_path):
                                  "doc_id long, body string").repartition(3)
     folder = str(tmp_path / "idx")
     limits = BulkLimits(max_docs=4, wait_seconds=0)
-    index_source.load_documents(docs, "things", doc_id="doc_id", path=folder, limits=limits)
-    index_source.load_documents(docs, "things", doc_id="doc_id", path=folder, limits=limits)
+    index_load.load_documents(docs, "things", folder, doc_id="doc_id", limits=limits)
+    index_load.load_documents(docs, "things", folder, doc_id="doc_id", limits=limits)
     entries = read_staged_requests(spark, folder)
     assert entries.count() == 50          # two loads, each entry sent once per load
     state = {int(r.doc_id): r.body for r in index_state(entries).collect()}
     assert state == {i: json.dumps({"id": i}) for i in range(25)}
     gone = spark.createDataFrame([(3,), (4,)], "doc_id long")
-    index_source.delete_documents(gone, "things", folder, limits=limits)
+    index_load.delete_documents(gone, "things", folder, limits=limits)
     state = {int(r.doc_id) for r in index_state(read_staged_requests(spark, folder)).collect()}
     assert state == set(range(25)) - {3, 4}
 
@@ -109,13 +91,20 @@ def test_json_round_trip_omits_nulls(spark):
         json_lines.write_json_lines(df, folder)
 
 
-def test_reader_keeps_latest_task_attempt(spark, tmp_path):
-    folder = str(tmp_path / "staged")
-    limits = BulkLimits(max_docs=2)
-    first = FileTransport(folder, 0, "l1", task_attempt=0)
-    load_partition(entries_of("ix", [(1, '{"v":1}')]), "ix", first, limits, lambda s: None)
-    retry = FileTransport(folder, 0, "l1", task_attempt=1)
-    load_partition(entries_of("ix", [(1, '{"v":1}'), (2, '{"v":2}')]), "ix", retry, limits,
-                   lambda s: None)
-    rows = sorted((r.doc_id, r.body) for r in read_staged_requests(spark, folder).collect())
-    assert rows == [("1", '{"v":1}'), ("2", '{"v":2}')]
+def test_loads_work_on_file_urls_and_without_documents(spark, tmp_path):
+    folder = f"file://{tmp_path}/idx"
+    rows = spark.createDataFrame([(1, "ü\n", None)], "id long, text string, more string")
+    assert index_load.index_rows(rows.limit(0), "things", folder, doc_id="id").count() == 0
+    assert index_load.index_rows(rows, "things", folder, doc_id="id").collect() == rows.collect()
+    assert os.listdir(tmp_path) == ["idx"]
+
+
+def test_only_committed_attempts_are_read(spark, tmp_path):
+    """A task attempt that was killed part-way leaves files that do not count."""
+    folder = str(tmp_path / "idx")
+    docs = spark.createDataFrame([(i, "{}") for i in range(3)], "doc_id long, body string").coalesce(1)
+    index_load.load_documents(docs, "things", folder, doc_id="doc_id")
+    killed = tmp_path / "idx" / "_temporary" / "0" / "_temporary" / "attempt_1"
+    killed.mkdir(parents=True)
+    (killed / "part-00000.parquet").write_bytes(b"PAR1")
+    assert read_staged_requests(spark, folder).count() == 3
