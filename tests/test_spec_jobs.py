@@ -7,6 +7,7 @@ from arbor.model import Model
 from arbor.operators import hierarchy
 from arbor.plans.spec_jobs import run_description
 from arbor.plans.study import EXAMPLE_DESCRIPTION
+from arbor.sinks.staged import read_staged_requests
 from tests.fixtures import MINIMAL, records
 
 
@@ -24,7 +25,8 @@ def test_index_output(spark, tmp_path):
     desc["transformer"]["output"] = "elasticsearch"
     docs = run_description(records(spark, MINIMAL), desc, str(tmp_path / "idx"))
     assert [r.study__id for r in docs.collect()] == [0]
-    assert os.listdir(tmp_path / "idx") == ["study_documents"]
+    (entry,) = read_staged_requests(spark, str(tmp_path / "idx")).collect()
+    assert (entry.index_name, entry.op, entry.doc_id) == ("study_documents", "index", "0")
 
 
 def test_model_from_nodes_checks():
