@@ -4,9 +4,11 @@ numbers are made up for the tests."""
 import os
 import re
 import zlib
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from arbor.llm.benchmark_overlap import find_benchmark_passages, remove_spans
 from arbor.llm.compression_model import score_texts
@@ -76,6 +78,41 @@ def test_probabilities_add_up_and_learn(spark):
     assert got[2].base_score == pytest.approx(3 * np.log10(1 / 357) + np.log10(51 / 357))
 
 
+def _text_log(text, training):
+    """Log10 probability of a text by the context model, byte by byte."""
+    after = defaultdict(Counter)
+    for line, times in training.items():
+        line = [None] * 5 + list(line.encode()) + ["end"]
+        for i in range(5, len(line)):
+            for k in range(6):
+                after[tuple(line[i - k:i])][line[i]] += times
+    text, log = [None] * 5 + list(text.encode()) + ["end"], 0
+    for i in range(5, len(text)):
+        excluded = set()
+        for k in range(5, -1, -1):
+            left = {b: n for b, n in after[tuple(text[i - k:i])].items() if b not in excluded}
+            if text[i] in left:
+                log += np.log10(left[text[i]] / (sum(left.values()) + len(left)))
+                break
+            log += np.log10(len(left) / (sum(left.values()) + len(left))) if left else 0
+            excluded |= set(left)
+        else:
+            log -= np.log10(255 - len(after[()]))
+    return log
+
+
+def test_contexts_count_however_rare_they_are(spark):
+    training = {"the same line again and again, " * 4: 9000, "Quixwold met Żofia in Łódź": 1, "Quixwood": 2}
+    train = spark.createDataFrame([(line, n) for line, n in training.items()], "text string, n int")
+    train = train.select(F.explode(F.array_repeat("text", F.col("n"))).alias("text"))
+    texts = ["Quixwold met Żofia in Łódź", "Quixwood again", "the same Żofia", "~ new", "", "the same line again"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = {r.doc_id: r.score for r in score_texts(docs, train).collect()}
+    assert got == {i: pytest.approx(_text_log(text, training), rel=1e-5) for i, text in enumerate(texts)}
+    none = {r.doc_id: r.score for r in score_texts(docs, train.where("text is null")).collect()}
+    assert none == {i: pytest.approx(-(len(text.encode()) + 1) * np.log10(255)) for i, text in enumerate(texts)}
+
+
 def test_classifiers_on_held_out_texts(spark):
     lines = {"en": "this is the way they think with that", "de": "das ist nicht der weg und ich schreibe", "fr": "ce sont les choses que nous avons eu"}
     rows = [(i, " ".join(sorted(t.split(), key=lambda w: re.sub("", str(i), w) + w)[i % 4:]), lang)
