@@ -81,8 +81,8 @@ _NUMERALS = ("zero null zéro cero", "one eins un uno", "two zwei deux dos", "th
              "eight acht huit ocho", "nine neun neuf nueve")
 _DIGIT_OF = {word: str(d) for d, words in enumerate(_NUMERALS) for word in words.split()} | {"plus": "+"}
 _WORD = "(?:" + "|".join(sorted(_DIGIT_OF, key=len, reverse=True)) + r")(?!\w)"
-_SPELLED_RUN = re.compile(rf"(?<!\w){_WORD}(?:[ ,.-]{{1,2}}(?:{_WORD}|[0-9]+(?!\w))){{3,}}", re.I)
-_SPELLED = re.compile(rf"{_WORD}|[ ,.-]+", re.I)
+_SPELLED_RUN = re.compile(rf"(?<!\w)(?:{_WORD}|[0-9]+(?=\sdot\s))(?:(?:\sdot\s|[ ,.()-]{{1,4}})(?:{_WORD}|[0-9]+(?!\w))){{3,}}", re.I)
+_SPELLED = re.compile(rf"{_WORD}|\sdot\s|[ ,.-]+", re.I)
 _PLUS_GAP = re.compile(r"(?<=\+) (?=[0-9])")
 
 _BRACKET_AT, _BRACKET_DOT = r"\s?[\[({<]\s?(?:at|@)\s?[\])}>]\s?", r"\s?[\[({<]\s?(?:dot|\.)\s?[\])}>]\s?"
@@ -96,6 +96,17 @@ _SIGN = np.zeros(256, bool)  # what can follow an opening bracket
 _SIGN[list(b"ad@.")] = True
 
 
+def _digit(match: re.Match) -> str:
+    """What a part of a spelled number stands for; its digits are joined."""
+    part = match[0].lower()
+    if part in _DIGIT_OF:
+        return _DIGIT_OF[part]
+    if part.strip() == "dot":
+        return "."
+    text, joins = match.string, part in (" ", "-")
+    return "" if joins and text[match.start() - 1].isalpha() and text[match.end()].isalpha() else " "
+
+
 class Tape:
     """A text and, for each of its characters, the source stretch behind it."""
 
@@ -151,13 +162,12 @@ def disguised_spans(text: str, worded: bool = True) -> list[Span]:
     tape = Tape(text)
     if alike:
         tape.rewrite(_LOOKALIKE.finditer(tape.text), lambda m: _PLAIN[m[0]])
+    tape.rewrite(_AT.finditer(tape.text), lambda m: "@")
     runs = [m.span() for m in _SPELLED_RUN.finditer(tape.text)]
     if runs:
         before = tape.text
-        tape.rewrite((m for a, b in runs for m in _SPELLED.finditer(before, a, b)),
-                     lambda m: _DIGIT_OF.get(m[0].lower(), " "))
+        tape.rewrite((m for a, b in runs for m in _SPELLED.finditer(before, a, b)), _digit)
         tape.rewrite(_PLUS_GAP.finditer(tape.text), lambda m: "")
-    tape.rewrite(_AT.finditer(tape.text), lambda m: "@")
     tape.rewrite(_DOT.finditer(tape.text), lambda m: ".")
     found = []
     for kind, start, end in plain_spans(tape.text):

@@ -27,6 +27,11 @@ SCHEMA = "doc_id bigint, text string, label int"
     ("jоe@example.com", "email", "jоe@example.com"),
     ("call plus one four one five, five five five two six seven one", "phone", "plus one four one five, five five five two six seven one"),
     ("host 10 dot 0 dot 0 dot 1", "ip", "10 dot 0 dot 0 dot 1"),
+    ("at one nine two dot one six eight dot zero dot one, then", "ip", "one nine two dot one six eight dot zero dot one"),
+    ("host 10 dot zero dot 0 dot one", "ip", "10 dot zero dot 0 dot one"),
+    ("call plus one (four one five) five five five - two six seven one", "phone", "plus one (four one five) five five five - two six seven one"),
+    ("plus one - four one five - five five five - two six seven - one", "phone", "plus one - four one five - five five five - two six seven - one"),
+    ("joe at one dot two dot three dot four dot example", "email", "joe at one dot two dot three dot four dot example"),
 ])
 def test_spans_refer_to_the_source(text, kind, found):
     assert (kind, found) in [(k, text[a:b]) for k, a, b in find_spans(text)[1]]
