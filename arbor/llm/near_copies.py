@@ -4,7 +4,9 @@ Two sets of shingles are linked if their Jaccard similarity is at least 3/4.
 Then at most a seventh of their summed sizes differs. All possible shingles
 are therefore dealt to more segments than can differ, the number depending on
 the band of sizes: a linked pair has equal shingles in at least one segment
-(pigeonhole). Segments are compared by signature.
+(pigeonhole). Segments are compared by signature. Should that segment be empty
+in both, then both sets have no more others than may differ; such sets are
+compared by their single shingles as well.
 
 Signatures shared by many sets are costly and say little. A set that has
 enough other segments does without them; only sets that have not are compared
@@ -95,13 +97,19 @@ def _segments_used(shingles, begin, docs, band) -> np.ndarray:
 
 
 def _signatures(shingles, begin, docs, band):
-    """Signatures of all segments that are not empty, and their documents."""
+    """Signatures of all segments that are not empty, and their documents;
+    also of single shingles where no more segments are used than may differ."""
     spread, place, base = _segments(shingles, begin, docs, band)
     total = _sums(place, spread, int(base[-1]))
     used = np.flatnonzero(np.bincount(place, minlength=int(base[-1])))
     owner = np.searchsorted(base, used, "right") - 1
     segment = (used - base[owner] + (band[owner].astype(np.int64) << 40)).astype(np.uint64)
-    return mix(total[used] + mix(segment)), docs[owner], band[owner]
+    size = np.diff(begin)[docs]
+    which = np.repeat(np.arange(len(docs)), size)
+    single = np.flatnonzero((3 * np.bincount(owner, minlength=len(docs)) <= size)[which])
+    alone = (band[which[single]].astype(np.int64) << 40 | 1 << 39).astype(np.uint64)
+    owner = np.concatenate([owner, which[single]])
+    return np.concatenate([mix(total[used] + mix(segment)), mix(spread[single] + mix(alone))]), docs[owner], band[owner]
 
 
 def _sketch(shingles: np.ndarray) -> bytes:

@@ -54,6 +54,13 @@ def test_near_copies_match_all_pairs(spark):
     assert got == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_short_near_copies_in_one_segment(spark):
+    """All shingles of each pair are dealt to one segment, which differs."""
+    texts = [f"a line with item {n} in it{more}" for n in (8028, 8785, 11868) for more in ("", " today")]
+    docs = spark.createDataFrame([(i, t, 7) for i, t in enumerate(texts)], SCHEMA)
+    assert {r.doc_id: r.component_id for r in near_copies(docs).collect()} == {i: i - i % 2 for i in range(6)}
+
+
 def test_repeated_passages(spark):
     rows = corpus()
     words = {i: WORD.findall(text or "") for i, text, _ in rows}
