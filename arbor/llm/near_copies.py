@@ -9,9 +9,10 @@ in both, then both sets have no more others than may differ; such sets are
 compared by their single shingles as well.
 
 Signatures shared by many sets are costly and say little. A set that has
-enough other segments does without them; only sets that have not are compared
-through the crowded ones as well. Candidates are first checked on parity
-sketches, which never reject a linked pair, and then on the shingles.
+enough other segments does without them. Sets that have not form families by
+their crowded signatures and are compared by what sets them apart from the core
+of their family. Candidates are first checked on parity sketches, which never
+reject a linked pair, and then on the shingles.
 """
 
 from __future__ import annotations
@@ -23,14 +24,15 @@ from pyspark.sql import functions as F
 
 from arbor.llm.bytewise import LOWER, NOT_BLANK, mix, span_hashes, text_blocks, word_bounds, word_hashes
 from arbor.llm.components import connected_components
+from arbor.llm.near_families import as_lists, core_differences, far_pairs, links_to_cores
 from arbor.llm.scratch import write_out
 from arbor.runtime import ship_package
 
 SHINGLE_WORDS = 5
 #: Sets that may share a signature before it counts as crowded.
 CROWDED = 8
-#: Signatures compared in one task, about.
-BUCKET_SIGNATURES = 2_500_000
+#: Signatures compared in one task, about; they take 100 bytes each.
+BUCKET_SIGNATURES = 700_000
 
 _SEED = np.uint64(0xA0761D6478BD642F)
 
@@ -281,48 +283,69 @@ def near_copies(docs: DataFrame) -> DataFrame:
     packed = texts.mapInArrow(_deal(buckets), "bucket bigint, signatures binary, which binary, nodes binary, info binary")
     found = write_out(packed.groupBy("bucket").applyInArrow(_compare, "a bigint, b bigint, signature bigint, band bigint"), "candidates")
     links = _check(found.where("b is not null").select("a", "b").distinct(), sets, texts)
-    labels = connected_components(links)
+    merged = [connected_components(links)]
 
-    rest = _crowded_pairs(found.where("b is null").select(F.col("a").alias("node"), "signature", "band"), sets, labels)
-    rest = write_out(rest, "crowded-pairs")
-    if not rest.isEmpty():
-        labels = connected_components(links.union(_check(rest, sets, texts)))
+    crowded = found.where("b is null").select(F.col("a").alias("node"), "signature", "band")
+    differences = _family_differences(crowded, sets, texts, merged)
+    merged.append(connected_components(_between(links_to_cores(differences), merged)))
+    far = write_out(far_pairs(_labelled(differences, merged)), "far-pairs")
+    if not far.isEmpty():
+        merged.append(connected_components(_between(_check(far, sets, texts), merged)))
 
-    grouped = (described.join(labels, "node", "left")
-               .select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("component", "node")).alias("component")))
+    grouped = _labelled(described.select("doc_id", "n_shingles", "node"), merged)
     grouped = write_out(grouped, "labelled-documents")
     smallest = write_out(grouped.where("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("component_id")), "components")
     return (grouped.where("n_shingles > 0").join(smallest, "component").select("doc_id", "n_shingles", "component_id")
             .unionByName(grouped.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))))
 
 
-def _crowded_pairs(crowded: DataFrame, sets: DataFrame, labels: DataFrame) -> DataFrame:
-    """Pairs that only crowded signatures can show, unless joined already.
+def _labelled(rows: DataFrame, merged: list[DataFrame], node: str = "node", component: str = "component") -> DataFrame:
+    """Add each node's component; every table of ``merged`` joins some
+    components of the one before, and nodes that it lacks stay as they are."""
+    rows = rows.withColumn(component, F.col(node))
+    for table in merged:
+        rows = (rows.join(table.select(F.col("node").alias(component), F.col("component").alias("joined")), component, "left")
+                .withColumn(component, F.coalesce("joined", component)).drop("joined"))
+    return rows
+
+
+def _between(links: DataFrame, merged: list[DataFrame]) -> DataFrame:
+    """Links between nodes as links between their components."""
+    links = _labelled(_labelled(links, merged, "a", "one"), merged, "b", "two")
+    return links.select(F.col("one").alias("a"), F.col("two").alias("b"))
+
+
+def _shingle_lists(batches):
+    for batch in batches:
+        for first, last, data, offsets in text_blocks(batch.column("text")):
+            yield pa.record_batch({"node": batch.column("node")[first:last], "shingles": as_lists(*shingle_sets(data, offsets))})
+
+
+def _family_differences(crowded: DataFrame, sets: DataFrame, texts: DataFrame, merged: list[DataFrame]) -> DataFrame:
+    """Families of sets that only crowded signatures can link.
 
     A set with more other segments than may differ has met all its partners
     there, so both sets of a missing pair lack them. All segments in which
     such a pair agrees are crowded, and these are many: it is enough to look
     at each set's least frequent ones, as many as can miss all of them and one.
+    The core of a signature is its set with the most crowded segments.
     """
     segments = F.when(F.col("band") == F.floor(F.log2("n_shingles") + 1e-9), F.col("band_segments")).otherwise(F.col("lower_segments"))
-    lacking = (crowded.groupBy("node", "band").agg(F.count("*").alias("n_crowded"))
-               .join(sets.select("node", "n_shingles", "band_segments", "lower_segments"), "node")
-               .withColumn("wanted", F.col("n_crowded") - segments + F.floor(F.col("n_shingles") / 3) + 1).where("wanted > 0")
-               .join(labels, "node", "left")
-               .select("node", "band", "n_shingles", "wanted", "n_crowded", segments.alias("segments"),
-                       F.coalesce("component", "node").alias("component")))
-    frequency = write_out(crowded.groupBy("signature").agg(F.count("*").alias("frequency")), "crowded-signatures")
+    number = write_out(crowded.groupBy("node", "band").agg(F.count("*").alias("n_crowded")), "crowded-sets")
+    lacking = _labelled(number.join(sets.select("node", "n_shingles", "band_segments", "lower_segments"), "node")
+                        .withColumn("wanted", F.col("n_crowded") - segments + F.floor(F.col("n_shingles") / 3) + 1).where("wanted > 0")
+                        .select("node", "band", "wanted"), merged)
+    frequency = crowded.groupBy("signature").agg(F.count("*").alias("frequency"))
     rank = F.row_number().over(Window.partitionBy("node", "band").orderBy("frequency", "signature"))
-    crowded = (crowded.join(lacking, ["node", "band"]).join(frequency, "signature")
-               .withColumn("rank", rank).where("rank <= wanted").withColumn("left", F.col("n_crowded") - F.col("rank") + 1).drop("rank", "n_crowded", "wanted", "frequency"))
-    members = write_out(crowded, "crowded-members")
-    split = (members.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-             .where("low < high").select("signature"))
-    members = write_out(members.join(split, "signature"), "crowded-members")
-    one, two = members.alias("one"), members.alias("two")
-    # From the first signature that a linked pair has in common, both must have enough left to agree in.
-    return (one.join(two, "signature")
-            .where("least(one.left, two.left) >= greatest(one.segments, two.segments) - floor((one.n_shingles + two.n_shingles) / 7)")
-            .where("one.node < two.node and one.component <> two.component "
-                   "and 4 * least(one.n_shingles, two.n_shingles) >= 3 * greatest(one.n_shingles, two.n_shingles)")
-            .select(F.col("one.node").alias("a"), F.col("two.node").alias("b")).distinct())
+    members = (crowded.join(lacking, ["node", "band"]).join(frequency, "signature")
+               .withColumn("rank", rank).where("rank <= wanted").select("signature", "node", "component"))
+    members = write_out(members, "crowded-members")
+    split = write_out(members.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+                      .where("low < high").select("signature"), "crowded-signatures")
+    order = F.shiftleft("n_crowded", 40) + F.col("node").bitwiseAND((1 << 40) - 1)
+    cores = crowded.join(split, "signature").join(number, ["node", "band"]).groupBy("signature").agg(F.max_by("node", order).alias("core"))
+    families = write_out(members.join(cores, "signature").select("core", "node").distinct(), "families")
+    wanted = families.select("node").union(families.select("core")).distinct()
+    own = texts.join(sets.join(wanted, "node").select("doc_id", "node"), "doc_id").select("node", "text")
+    own = write_out(own.mapInArrow(_shingle_lists, "node bigint, shingles array<bigint>"), "family-sets")
+    return write_out(core_differences(families, own), "family-differences")
