@@ -22,6 +22,7 @@ from arbor.llm.packing import pack_documents
 from arbor.llm.personal_data import KINDS, find_personal_data
 from arbor.llm.quality import fit_quality, score_quality
 from arbor.llm.repeated_passages import remove_repeated_passages
+from arbor.llm.token_alignment import align_tokens
 from arbor.llm.toxicity import fit_toxicity, score_toxicity
 from arbor.sources.warehouse import read_table
 
@@ -102,3 +103,11 @@ def text_probabilities(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of documents linked by a shingle similarity of 3/4 or more."""
     return near_copies(read_table(spark, sf_dir, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How a byte-level BPE and a SentencePiece model cut each document; both
+    are read from the folder that ``TOKENIZER_DIR`` names."""
+    folder = os.environ["TOKENIZER_DIR"]
+    aligned = align_tokens(read_table(spark, sf_dir, "documents"), os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
+    return aligned.withColumn("groups_sha256", F.when(F.col("groups") != "", F.sha2("groups", 256)).otherwise("")).drop("groups")
