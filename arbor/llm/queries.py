@@ -17,6 +17,7 @@ from arbor.llm.compression_model import score_texts
 from arbor.llm.exact_copies import exact_copies
 from arbor.llm.language import fit_languages, identify_languages
 from arbor.llm.learning import fold
+from arbor.llm.main_text import extract_main_text
 from arbor.llm.near_copies import near_copies
 from arbor.llm.packing import pack_documents
 from arbor.llm.personal_data import KINDS, find_personal_data
@@ -111,3 +112,8 @@ def aligned_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     folder = os.environ["TOKENIZER_DIR"]
     aligned = align_tokens(read_table(spark, sf_dir, "documents"), os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
     return aligned.withColumn("groups_sha256", F.when(F.col("groups") != "", F.sha2("groups", 256)).otherwise("")).drop("groups")
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Main text of every page and its length."""
+    return extract_main_text(read_table(spark, sf_dir, "pages")).withColumn("n_chars", F.length("text").cast("bigint"))
