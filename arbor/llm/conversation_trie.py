@@ -85,7 +85,8 @@ def subtree_totals(nodes: DataFrame, paths: DataFrame, task_nodes: int = TASK_NO
     through them, and as ``weight`` at least the number of nodes below. ``paths``
     give the ``node`` and ``parent`` of conversations at each ``depth``.
     """
-    rows = nodes.select("node", "parent", "depth", "conv_id", "weight", *_VALUES, F.lit(ROOT).alias("component"), *(F.lit(0).cast("bigint").alias(f"found_{v}") for v in _VALUES))
+    everything = F.when(F.col("node").isNotNull(), ROOT)  # no constant, so that joins by component stay equi-joins
+    rows = nodes.select("node", "parent", "depth", "conv_id", "weight", *_VALUES, everything.alias("component"), *(F.lit(0).cast("bigint").alias(f"found_{v}") for v in _VALUES))
     small, done = [], []
     while True:
         rows = write_out(rows.join(rows.groupBy("component").agg(F.max("weight").alias("total")), "component"), "trie-components")

@@ -13,6 +13,7 @@ vocabulary length per task; only other links are shuffled as pairs.
 
 from __future__ import annotations
 
+import json
 from pathlib import Path
 
 import numpy as np
@@ -27,9 +28,13 @@ from arbor.runtime import ship_package
 
 #: Distinct links whose counts every worker may hold (16 bytes each); more are joined by a shuffle.
 BROADCAST_LINKS = 6_000_000
-CACHED_PIECES = 600_000
+CACHED_PIECES = 400_000
 #: Bytes that are tokenised in one call, and links that a task gathers before it passes them on.
-CALL_BYTES, GATHERED_LINKS = 60_000, 2_000_000
+CALL_BYTES, GATHERED_LINKS = 300, 300_000
+#: Longer words are left to the tokenizer whose time grows least with their length.
+LONG_TEXT = 2_000
+#: How this kind of byte-level BPE splits texts into words.
+_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 def _byte_level() -> dict[str, int]:
@@ -45,6 +50,7 @@ class Alignment:
 
     def __init__(self, definitions: tuple[str, bytes]):
         from sentencepiece import SentencePieceProcessor
+        from tiktoken import Encoding
         from tokenizers import Tokenizer
 
         self.a = Tokenizer.from_str(definitions[0])
@@ -54,6 +60,11 @@ class Alignment:
         self.a_bytes = [b""] * (max(vocabulary.values()) + 1)
         for token, i in vocabulary.items():
             self.a_bytes[i] = bytes(level[c] for c in token) if all(c in level for c in token) else token.encode()
+        # Ids in the order of merges serve as ranks, with which a faster tokenizer gives the same ids.
+        merges, special = json.loads(definitions[0])["model"]["merges"], self.a.get_added_tokens_decoder()
+        merged = [vocabulary["".join(m if isinstance(m, list) else m.split(" "))] for m in merges]
+        ranks = {t: i for i, t in enumerate(self.a_bytes) if i not in special}
+        self.ranked = Encoding("ranked", pat_str=_WORDS, mergeable_ranks=ranks, special_tokens={}) if merged == sorted(merged) else None
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
         self.n_a, self.n_b = len(self.a_bytes), len(self.b_bytes)
@@ -87,7 +98,7 @@ class Alignment:
     def _encode(self, texts: list[bytes]) -> list[tuple[list[int], list[int]] | None]:
         """Ids of both tokenizers; None where their bytes are not those of the text."""
         plain = [t.decode() for t in texts]
-        a = [e.ids for e in self.a.encode_batch_fast(plain, add_special_tokens=False)]
+        a = [self.ranked.encode_ordinary(t) if self.ranked and len(t) < LONG_TEXT else self.a.encode(t, add_special_tokens=False).ids for t in plain]
         b = self.b.encode([t[1:] for t in plain], num_threads=1)
         return [(x, y) if b"".join(map(self.a_bytes.__getitem__, x)) == t == b"".join(map(self.b_bytes.__getitem__, y)) else None
                 for t, x, y in zip(texts, a, b)]
