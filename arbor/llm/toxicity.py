@@ -35,6 +35,7 @@ def _patterns(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     size = np.maximum(np.diff(offsets), 1)
     signs = ~ALPHANUMERIC[data] & (data > 32)
     run = np.append(signs[1:] & (data[1:] == data[:-1]), False)[:len(data)]
+    run[offsets[(offsets > 0) & (offsets < len(data))] - 1] = False  # not with the next text
     return np.stack([share((data >= 65) & (data <= 90)) / letters > 0.5, share(data == 33) / size > 0.02,
                      share(data == 42) / size > 0.01, share(run) / size > 0.02], 1)
 
@@ -132,16 +133,20 @@ class ToxicityModel:
 def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS) -> ToxicityModel:
     """Learn from ``docs`` and the ``toxic`` column of ``labels``.
 
-    Lexicons and classifier use about ``per_class`` labelled documents of each
-    class; the label model uses the votes on all ``docs``. Null labels teach
-    nothing. Without labels of both classes the score is the known share.
+    Lexicons use about ``per_class`` labelled documents of each class; the label
+    model uses the votes on all ``docs``; the classifier learns its posterior
+    labels from the same documents and about ``per_class`` unlabelled ones. Null
+    labels teach nothing. Without labels of both classes, as in empty tables,
+    the score is the known share.
     """
     ship_package(docs.sparkSession)
     chosen = sample_per_class(labels.where("toxic is not null").select("doc_id", F.col("toxic").alias("label")), "label", per_class)
-    got = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("label", "text")
-           .mapInArrow(_describe, "label int, patterns bigint, words binary").toArrow())
+    def described(rows):
+        got = rows.select("label", "text").mapInArrow(_describe, "label int, patterns bigint, words binary").toArrow()
+        return got, [np.frombuffer(w.as_py(), np.uint64) for w in got.column("words")]
+
+    got, words = described(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
     label = got.column("label").to_numpy().astype(float)
-    words = [np.frombuffer(w.as_py(), np.uint64) for w in got.column("words")]
     if len(set(label)) < 2:
         share = float(label.mean()) if len(label) else 0.0
         return ToxicityModel(Vocabulary(np.zeros(0)), np.array([0.0] * 4 + [np.log((share + 1e-3) / (1 - share + 1e-3))]))
@@ -171,16 +176,29 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER
                 yield pa.record_batch({"votes": pa.array(table @ (1 << np.arange(VOTERS)))})
 
     seen = docs.select("text").mapInArrow(vote, "votes bigint").groupBy("votes").count().toArrow()  # 65,536 rows at most
+    seen_docs = int(seen.column("count").to_numpy().sum())
     patterns = _bits(got.column("patterns").to_numpy(), 4)
     hit = voter_words.places(distinct[place])
     known = votes(doc[hit >= 0], hit[hit >= 0], patterns > 0).astype(float)
     model = LabelModel(_bits(seen.column("votes").to_numpy(), VOTERS), seen.column("count").to_numpy().astype(float), known, label)
     vocabulary = Vocabulary(distinct[features])
-    column = vocabulary.places(distinct[place])
-    x = np.zeros((len(words), len(vocabulary) + 5))
-    x[doc[column >= 0], column[column >= 0]] = 1
-    x[:, -5:-1], x[:, -1] = patterns, 1
-    return ToxicityModel(vocabulary, fit_logistic(x, model.posterior(known), penalty=1e-5, rounds=1000))
+
+    def table(doc: np.ndarray, word: np.ndarray, patterns: np.ndarray) -> np.ndarray:
+        column = vocabulary.places(word)
+        x = np.zeros((len(patterns), len(vocabulary) + 5))
+        x[doc[column >= 0], column[column >= 0]] = 1
+        x[:, -5:-1], x[:, -1] = patterns, 1
+        return x
+
+    draw = F.pmod(F.xxhash64("doc_id", F.lit("unlabelled")), F.lit(1 << 40))
+    free = docs.where(draw < int((1 << 40) * min(1.0, per_class / max(seen_docs, 1)))).join(labels.where("toxic is not null"), "doc_id", "left_anti")
+    got, own = described(free.select("text", F.lit(None).cast("int").alias("label")))
+    own_doc, own_word = np.repeat(np.arange(len(own)), [len(w) for w in own]), np.concatenate([*own, np.zeros(0, np.uint64)])
+    own_patterns = _bits(got.column("patterns").to_numpy(), 4)
+    hit = voter_words.places(own_word)
+    guessed = votes(own_doc[hit >= 0], hit[hit >= 0], own_patterns > 0).astype(float)
+    x = np.vstack([table(doc, distinct[place], patterns), table(own_doc, own_word, own_patterns)])
+    return ToxicityModel(vocabulary, fit_logistic(x, model.posterior(np.vstack([known, guessed])), penalty=1e-5, rounds=1000))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
