@@ -198,10 +198,11 @@ def remove_spans(docs: DataFrame, found: DataFrame) -> DataFrame:
     text stays as it is. ``found`` holds one row per document with spans.
     """
     ship_package(docs.sparkSession)
+    own = "spans" + "_" * max(map(len, docs.columns))  # longer than any name in the documents
 
     def cut(batches):
         for batch in batches:
-            spans, texts = batch.column("spans"), []
+            spans, texts = batch.column(own), []
             for i, text in enumerate(batch.column("text").to_pylist()):
                 raw = np.frombuffer((text or "").encode(), np.uint8)
                 starts, ends, _ = word_bounds(raw, np.array([0, len(raw)]), ALPHANUMERIC)
@@ -209,10 +210,10 @@ def remove_spans(docs: DataFrame, found: DataFrame) -> DataFrame:
                 for span in spans[i].as_py() or ():
                     keep[starts[span["start"]]:ends[span["end"] - 1]] = False
                 texts.append(raw[keep].tobytes().decode())
-            yield batch.drop_columns(["spans", "text"]).append_column("text", pa.array(texts, batch.schema.field("text").type))
+            yield batch.drop_columns([own, "text"]).append_column("text", pa.array(texts, batch.schema.field("text").type))
 
     rest = [c for c in docs.columns if c != "text"]
     schema = docs.select(*rest, "text").schema
-    hit = docs.join(found.where("size(spans) > 0").select("doc_id", "spans"), "doc_id")
+    hit = docs.join(found.where("size(spans) > 0").select("doc_id", F.col("spans").alias(own)), "doc_id")
     clean = docs.join(found.where("size(spans) > 0").select("doc_id"), "doc_id", "left_anti")
-    return clean.unionByName(hit.select(*rest, "text", "spans").mapInArrow(cut, schema)).select(docs.columns)
+    return clean.unionByName(hit.select(*rest, "text", own).mapInArrow(cut, schema)).select(docs.columns)
