@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
+from pyspark.sql.types import LongType, StructType
 
 from arbor.model import STUDY_MODEL
 from arbor.operators import documents, hierarchy
@@ -14,7 +14,7 @@ from arbor.sinks import index_load
 from arbor.sinks.batch_plan import plan_batches
 from arbor.sinks.bulk import BulkLimits
 from arbor.sinks.committed import CommittedOutput
-from arbor.sinks.staged import index_state, read_staged_requests
+from arbor.sinks.staged import REQUESTS, index_state, read_requests, read_staged_requests, request_entries
 from arbor.sources.warehouse import read_table, table_path
 from arbor.streaming import entity_changes as ec
 from arbor.workspace import new_run_dir, written
@@ -58,21 +58,19 @@ def resume_index_load(spark, warehouse_dir, out_dir: str | None = None, units: i
 
     Documents (exact repeats once) are built once and staged by load unit, a
     hash of the document id; unless ``units`` is given there is one for every
-    ``unit_bytes`` of documents. Each unit is then bulk-loaded on its own and
-    recorded in a progress table when its load has succeeded. A rerun with the
-    same ``out_dir`` goes on where the last one stopped: staging counts only
-    when it was committed, recorded units are skipped, and a unit that failed
-    part-way is loaded again, which replaces its documents because every
-    action names the document id. ``stop_after`` ends a run after that many
-    units, as an interrupted run would.
+    ``unit_bytes`` of documents. Each unit's requests are then written, sent and
+    recorded in a progress table when all were accepted. A rerun with the same
+    ``out_dir`` goes on where the last one stopped: recorded units are skipped,
+    and a unit that failed part-way has the same requests sent again, which
+    replaces its documents because every action names the document id.
+    ``stop_after`` ends a run after that many units, as an interrupted run would.
 
     Returns the documents the index holds (``doc_id, body``) with
     ``entries``, the number of index actions recorded for each (one per
     distinct version of the document).
     """
     out_dir = out_dir or new_run_dir(spark, "resume_index_load")
-    sent = f"{out_dir}/sent"
-    staging, progress = CommittedOutput(spark, f"{out_dir}/staging"), CommittedOutput(spark, f"{out_dir}/progress")
+    staging, requests, progress = (CommittedOutput(spark, f"{out_dir}/{name}") for name in ("staging", "requests", "progress"))
     if not staging.committed():
         docs = _study_documents(read_table(spark, warehouse_dir, "entity_records")) \
             .dropDuplicates(["doc_id", "body"])
@@ -82,12 +80,15 @@ def resume_index_load(spark, warehouse_dir, out_dir: str | None = None, units: i
                       0, partition_by=["unit"])
     docs = spark.read.schema("doc_id bigint, body string, unit bigint").parquet(staging.committed()[-1][1])
     found = sorted(r.unit for r in docs.select("unit").distinct().collect()) or [0]
-    done = {unit for unit, _ in progress.committed()}
+    done, prepared = {unit for unit, _ in progress.committed()}, dict(requests.committed())
     for unit in [u for u in found if u not in done][:stop_after]:
         part = docs.filter(F.col("unit") == unit).select("doc_id", "body")
-        index_load.load_documents(part, index, f"{sent}/unit={unit}", doc_id="doc_id", url=url, limits=limits)
+        if unit not in prepared:
+            prepared[unit] = requests.write(index_load.bulk_requests(part, index, doc_id="doc_id", limits=limits), unit)
+        if url is not None:
+            index_load.send_requests(read_requests(spark, prepared[unit]), url, limits)
         progress.write(part.agg(F.count(F.lit(1)).alias("documents")), unit)
-    entries = read_staged_requests(spark, sent)
+    entries = request_entries(requests.read(StructType.fromDDL(REQUESTS)))
     counts = entries.groupBy("doc_id").agg(F.count(F.lit(1)).alias("entries"))
     return index_state(entries).join(counts, "doc_id").select(
         F.col("doc_id").cast(LongType()).alias("doc_id"), "body", "entries")

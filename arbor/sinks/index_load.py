@@ -51,25 +51,42 @@ def _send(url: str, limits: BulkLimits):
     return send
 
 
+def bulk_requests(docs: DataFrame, index: str, *, body: str = "body", doc_id: str | None = None,
+                  limits: BulkLimits = BulkLimits(), op: str = "index", load: str | None = None) -> DataFrame:
+    """``docs`` cut into bulk requests for ``index``, one row each, to be staged
+    before they are sent (see ``load_documents`` for the arguments)."""
+    ship_package(docs.sparkSession)
+    action = action_line(index, F.col(doc_id) if doc_id is not None else F.lit(None), op)
+    entry = F.concat(action, F.lit("\n"), *([] if op == "delete" else [F.col(body), F.lit("\n")]))
+    entries = docs.select(entry.alias("entry")).withColumn("size", F.octet_length("entry"))
+    return entries.mapInArrow(_stage(index, op, load or _load_id(), limits), REQUESTS)
+
+
+def send_requests(requests: DataFrame, url: str, limits: BulkLimits = BulkLimits()) -> None:
+    """Send staged requests to the index at ``url`` from the executors. Fails if
+    the index refuses items or keeps rejecting them."""
+    ship_package(requests.sparkSession)
+    sent = (requests.select(F.explode("entries").alias("entry")).withColumn("size", F.octet_length("entry"))
+            .mapInArrow(_send(url, limits), "delivered bigint, failed bigint"))
+    failed = sent.agg(F.sum("failed")).first()[0]
+    if failed:
+        raise RuntimeError(f"{failed} documents were rejected after retries")
+
+
 def load_documents(docs: DataFrame, index: str, path: str, *, body: str = "body", doc_id: str | None = None,
                    url: str | None = None, limits: BulkLimits = BulkLimits(), op: str = "index") -> None:
     """Stage ``docs`` (a compact JSON ``body`` column and an optional id
     column) as bulk requests for ``index`` in the table ``path`` and, with
     ``url``, send them. With ``op="delete"`` only the id column is used and
     every row becomes a delete action. Fails if the index refuses items or
-    keeps rejecting them."""
-    ship_package(docs.sparkSession)
-    action = action_line(index, F.col(doc_id) if doc_id is not None else F.lit(None), op)
-    entry = F.concat(action, F.lit("\n"), *([] if op == "delete" else [F.col(body), F.lit("\n")]))
-    entries, load = docs.select(entry.alias("entry")).withColumn("size", F.octet_length("entry")), _load_id()
-    entries.mapInArrow(_stage(index, op, load, limits), REQUESTS).write.mode("append").parquet(path)
+    keeps rejecting them.
+
+    A request is sent again when its connection breaks. Documents without an id
+    can then be in the index twice; give an id where that matters."""
+    load = _load_id()
+    bulk_requests(docs, index, body=body, doc_id=doc_id, limits=limits, op=op, load=load).write.mode("append").parquet(path)
     if url is not None:
-        staged = read_requests(docs.sparkSession, path).where(F.col("load") == load)
-        sent = (staged.select(F.explode("entries").alias("entry")).withColumn("size", F.octet_length("entry"))
-                .mapInArrow(_send(url, limits), "delivered bigint, failed bigint"))
-        failed = sent.agg(F.sum("failed")).first()[0]
-        if failed:
-            raise RuntimeError(f"{failed} documents were rejected after retries")
+        send_requests(read_requests(docs.sparkSession, path).where(F.col("load") == load), url, limits)
 
 
 def delete_documents(ids: DataFrame, index: str, folder: str, *, doc_id: str = "doc_id",

@@ -15,13 +15,18 @@ def read_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_staged_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """The entries of all requests staged in ``folder`` (see ``request_entries``)."""
+    return request_entries(read_requests(spark, folder))
+
+
+def request_entries(requests: DataFrame) -> DataFrame:
     """One row per staged entry: ``index_name, op, doc_id, body, request, entry``.
 
     ``op`` is ``index`` or ``delete``; ``doc_id`` is the action's ``_id``
     (null when none was given) and ``body`` is null for deletes. ``request``
     and ``entry`` sort in the order in which entries are sent.
     """
-    entries = read_requests(spark, folder).select(
+    entries = requests.select(
         "index_name", "op", F.struct("load", "part", "request").alias("request"), F.posexplode("entries").alias("entry", "text"))
     lines = F.split("text", "\n")
     action = F.from_json(lines[0], "map<string,struct<_id:string>>")

@@ -29,11 +29,11 @@ def parsed(value: Column) -> Column:
     """The line as a VARIANT, or null when it is not one complete JSON value.
 
     The parser stops after the first value, so text after it shows only when
-    the line must also fit into an array and into an object.
+    the line must fit both into an array and into an object.
     """
-    whole = F.try_parse_json(F.concat(F.lit("["), value, F.lit("]"))).isNotNull() \
-        & F.try_parse_json(F.concat(F.lit('{"v":'), value, F.lit("}"))).isNotNull()
-    return F.when(whole, F.try_parse_json(value))
+    in_array = F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"v":'), value, F.lit("}")))
+    return F.when(in_array.isNotNull(), F.variant_get(in_object, "$.v", "variant"))
 
 
 def is_object(variant: Column) -> Column:
@@ -173,16 +173,18 @@ def scan_lines(lines: DataFrame) -> DataFrame:
     Its columns are the union of all keys, with types inferred from the
     complete objects; a key holding both numbers and strings becomes a string.
     Lines that are not one JSON object keep their text in
-    ``_corrupt_record`` and have nothing else. Blank lines are left out.
+    ``_corrupt_record`` and have nothing else; the name is reserved, so a key
+    of that name in an object is left out. Blank lines are left out.
     """
     spark: SparkSession = lines.sparkSession
     flagged = lines.where(~is_blank(F.col("value"))).select("value", is_object(parsed(F.col("value"))).alias("good"))
     folder = new_run_dir(spark, "complete-lines")
-    flagged.where("good").select("value").write.text(folder)
+    # Line breaks in a complete object are white space between its tokens.
+    flagged.where("good").select(F.translate("value", "\r\n", "  ")).write.text(folder)
     found = spark.read.json(folder).schema
     entity = F.from_json("value", found)
     return flagged.select(F.when(~F.col("good"), F.col("value")).alias("_corrupt_record"),
-                          *[F.when(F.col("good"), entity[key]).alias(key) for key in found.fieldNames()])
+                          *[F.when(F.col("good"), entity[key]).alias(key) for key in found.fieldNames() if key != "_corrupt_record"])
 
 
 def scan_entities(spark: SparkSession, paths: str | list[str]) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql.types import (BooleanType, DoubleType, LongType, StringType, St
                                StructType)
 
 from arbor.sinks.committed import CommittedOutput
-from arbor.sources.landing import is_object
+from arbor.sources.landing import is_object, parsed
 
 ENTITY_VALUE_SCHEMA = StructType([
     StructField("_id", LongType()), StructField("_parent", LongType()),
@@ -78,7 +78,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     entity fields (null on deletions; unknown keys dropped)."""
     value = F.col("value")
     fields = F.from_json(value, ENTITY_VALUE_SCHEMA)
-    malformed = value.isNotNull() & ~is_object(F.try_parse_json(value))
+    malformed = value.isNotNull() & ~is_object(parsed(value))
     return messages.select(
         "kafka_partition", "msg_offset", "event_time", "key", "value",
         value.isNull().alias("deleted"), malformed.alias("malformed"),

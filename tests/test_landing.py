@@ -68,3 +68,19 @@ def test_scan_entities_infers_union(spark, tmp_path):
     assert {r._corrupt_record for r in corrupt} >= {"# a comment"}
     assert all(r._table is None for r in corrupt)
     assert os.path.isdir(folder)
+
+
+def test_scan_lines_with_line_breaks_and_a_reserved_key(spark):
+    # Made-up lines: line breaks between the keys of one object, and a key named like the column for bad lines.
+    rows = [('{"_id": 1,\r"organ":\n"Lung"}',), ('{"_id": 2, "_corrupt_record": "x"}',), ('{"_id": 3} trailing',)]
+    df = landing.scan_lines(spark.createDataFrame(rows, "value string"))
+    assert sorted(df.columns) == ["_corrupt_record", "_id", "organ"]
+    found = {(r._id, r.organ, r._corrupt_record) for r in df.collect()}
+    assert found == {(1, "Lung", None), (2, None, None), (None, None, rows[2][0])}
+
+
+def test_only_one_complete_value_is_parsed(spark):
+    texts = ['{"a": 1}', ' {"a": 1} ', '{"a": 1} x', '{"a": 1},{"a": 2}', '{"a": 1}],[{"a": 2}', '{"a": 1},"v":{"a": 2}', "", "[1]", "null", None]
+    df = spark.createDataFrame([(t,) for t in texts], "value string")
+    flags = [r[0] for r in df.select(landing.is_object(landing.parsed(df.value))).collect()]
+    assert flags == [True, True] + [False] * 8

@@ -123,3 +123,11 @@ def test_study_documents_follow_moves_and_deletions(spark, tmp_path):
     schema = live_study_documents(state.read()).schema
     docs = {r.study__id: r.patients_total for r in indexed_study_documents(spark, f"{out}/index", schema).collect()}
     assert docs == {1: 0}
+
+
+def test_text_after_an_object_makes_a_message_malformed(spark):
+    # Made-up values: one whole object and one followed by other text.
+    rows = [("entities", 0, 0, _t(0), "fund:3", '{"_id": 3, "_table": "fund"}'),
+            ("entities", 0, 1, _t(0), "fund:4", '{"_id": 4, "_table": "fund"} trailing')]
+    parsed = ec.parse_messages(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r.key: (r.malformed, r._id) for r in parsed} == {"fund:3": (False, 3), "fund:4": (True, None)}

@@ -176,6 +176,22 @@ def test_resumed_load_indexes_every_document_once(spark, tables, tmp_path):
     assert all(r.entries == versions[r.doc_id] for r in done)
 
 
+def test_a_load_stopped_before_recording_sends_the_same_requests_again(spark, tables, tmp_path, monkeypatch):
+    out, sent = str(tmp_path / "load"), []
+
+    def send(requests, url, limits):
+        sent.append(sorted(entry for r in requests.collect() for entry in r.entries))
+        if len(sent) == 2:
+            raise RuntimeError("stopped after sending")
+
+    monkeypatch.setattr(indexing.index_load, "send_requests", send)
+    with pytest.raises(RuntimeError, match="stopped"):
+        indexing.resume_index_load(spark, tables, out_dir=out, units=3, url="http://index.invalid")
+    done = indexing.resume_index_load(spark, tables, out_dir=out, units=3, url="http://index.invalid").collect()
+    assert len(sent) == 4 and sent[1] == sent[2]
+    assert sum(r.entries for r in done) == len(sent[0]) + len(sent[1]) + len(sent[3])
+
+
 def test_refresh_touches_only_changed_studies(spark, tables):
     rows = indexing.refresh_changed_study_documents(spark, tables).collect()
     ids = [r.doc_id for r in rows]
