@@ -69,6 +69,7 @@ PAIRS = [
     (changes.stream_pending_children, changes_sql.STREAM_PENDING_CHILDREN),
     (synthetic.generate_by_level, synthetic_sql.GENERATE_BY_LEVEL),
     (synthetic.generate_by_subtree, synthetic_sql.GENERATE_BY_SUBTREE),
+    (synthetic.generate_like_tables, synthetic_sql.GENERATE_LIKE_TABLES),
     (indexing.index_study_table, indexing_sql.INDEX_STUDY_TABLE),
 ]
 
