@@ -8,6 +8,8 @@ partition; redelivered copies therefore need no separate step.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -50,6 +52,26 @@ def apply_changes(records: DataFrame, changes: DataFrame) -> DataFrame:
     return records.join(changes.select("_table", "_id"), ["_table", "_id"], "left_anti").select(records.columns).unionByName(replaced)
 
 
+def _members(records: DataFrame, model: Model, roots: DataFrame) -> DataFrame:
+    """Every entity below ``roots`` with its root, before and after: ``is_after``,
+    the type's tag, the id and the root's id, each combination once.
+
+    Each type's members are written before the next type below is joined to
+    them, which keeps the plans small and runs every join once.
+    """
+    ln, root = model.links, roots.columns[0]
+    found: dict[str, DataFrame] = {}
+    for name in sorted(model.names, key=lambda t: len(model.ancestors_of(t))):
+        rows = hierarchy.rows_of_type(records, model, name).select("is_after", ln.id, F.col(ln.parent).alias("above"))
+        if name == model.root:
+            placed = rows.withColumn(root, F.col(ln.id)).join(roots, root, "left_semi")
+        else:
+            above = found[model.parent_of(name)].select("is_after", F.col(ln.id).alias("above"), root)
+            placed = rows.join(above, ["is_after", "above"])
+        found[name] = written(placed.select("is_after", F.lit(name).alias(ln.tag), ln.id, root).distinct(), "members")
+    return reduce(DataFrame.union, found.values())
+
+
 def membership_changes(before: DataFrame, after: DataFrame, changes: DataFrame, model: Model) -> DataFrame:
     """Per root entity, how many entities ``changes`` made it gain or lose, and
     how many it kept whose records differ: ``<root>__id``, ``gained``, ``lost``,
@@ -59,23 +81,18 @@ def membership_changes(before: DataFrame, after: DataFrame, changes: DataFrame,
     after, are looked at; all others have the same members as before.
     """
     root = prefixed_name(model.root, model.links.id)
-    ids = changes.select("_table", "_id")
-    touched = (hierarchy.ancestors_of_entities(before, model, ids, model.root)
-               .union(hierarchy.ancestors_of_entities(after, model, ids, model.root)).distinct())
-    touched = written(touched, "touched-roots")
-
-    def members(records: DataFrame, name: str) -> DataFrame:
-        tagged = hierarchy.tag_root(written(hierarchy.subtree_records(records, model, touched), "touched-subtrees"), model)
-        return tagged.distinct().withColumn(name, F.lit(True))
-
-    def versions(records: DataFrame, name: str) -> DataFrame:
-        row = F.to_json(F.struct(*records.columns))
-        return records.join(ids, ["_table", "_id"], "left_semi").groupBy("_table", "_id").agg(F.array_sort(F.collect_set(row)).alias(name))
-
-    differing = (versions(before, "old").join(versions(after, "new"), ["_table", "_id"]).where("old <> new")
-                 .select("_table", "_id", F.lit(True).alias("differs")))
-    both = (members(before, "was").join(members(after, "is"), ["_table", "_id", root], "full")
-            .join(differing, ["_table", "_id"], "left"))
-    counts = both.groupBy(root).agg(F.count_if(F.col("was").isNull()).alias("gained"), F.count_if(F.col("is").isNull()).alias("lost"),
-                                    F.count_if(F.expr("was and is and differs")).alias("changed"))
+    entity = [model.links.tag, model.links.id]
+    ids = changes.select(*entity)
+    records = before.withColumn("is_after", F.lit(False)).unionByName(after.withColumn("is_after", F.lit(True)))
+    touched = written(hierarchy.ancestors_of_entities(records, model, ids, model.root), "touched-roots")
+    was, now = F.bool_or(~F.col("is_after")), F.bool_or("is_after")
+    members = _members(records, model, touched).groupBy(*entity, root).agg(was.alias("was"), now.alias("now"))
+
+    row = F.to_json(F.struct(*before.columns))
+    old, new = (F.array_sort(F.collect_set(F.when(F.col("is_after") == side, row))) for side in (False, True))
+    differing = (records.join(ids, entity, "left_semi").groupBy(*entity).agg(old.alias("old"), new.alias("new"))
+                 .where("old <> new").select(*entity, F.lit(True).alias("differs")))
+    counts = members.join(differing, entity, "left").groupBy(root).agg(
+        F.count_if(~F.col("was")).alias("gained"), F.count_if(~F.col("now")).alias("lost"),
+        F.count_if(F.expr("was and now and differs")).alias("changed"))
     return counts.where("gained + lost + changed > 0")
