@@ -86,7 +86,7 @@ def resume_index_load(spark, warehouse_dir, out_dir: str | None = None, units: i
         if unit not in prepared:
             prepared[unit] = requests.write(index_load.bulk_requests(part, index, doc_id="doc_id", limits=limits), unit)
         if url is not None:
-            index_load.send_requests(read_requests(spark, prepared[unit]), url, limits)
+            index_load.send_requests(read_requests(spark, prepared[unit]), url, limits, log=out_dir)
         progress.write(part.agg(F.count(F.lit(1)).alias("documents")), unit)
     entries = request_entries(requests.read(StructType.fromDDL(REQUESTS)))
     counts = entries.groupBy("doc_id").agg(F.count(F.lit(1)).alias("entries"))

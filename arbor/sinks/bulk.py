@@ -67,12 +67,16 @@ class RefusedItems(RuntimeError):
 
 
 class HttpTransport:
-    """Posts NDJSON to ``<url>/_bulk``; items with a retriable status are
-    reported as rejected, any other refusal fails the load."""
+    """Posts NDJSON to ``<url>/_bulk``; items with a retriable status or
+    without an answer are reported as rejected, any other refusal fails the load.
 
-    def __init__(self, url: str, timeout: float = 60.0):
+    ``record`` is called after every attempt with its entries and the
+    ``(status, error)`` of each, null status for no answer."""
+
+    def __init__(self, url: str, timeout: float = 60.0, record: Callable[[list[str], list[tuple]], None] = lambda entries, answers: None):
         self.url = url.rstrip("/")
         self.timeout = timeout
+        self.record = record
 
     def send(self, entries: list[str]) -> list[int]:
         """Send one request; returns the positions of rejected entries."""
@@ -82,19 +86,24 @@ class HttpTransport:
         try:
             with urllib.request.urlopen(req, timeout=self.timeout) as resp:
                 answer = json.loads(resp.read().decode("utf-8"))
-        except OSError:
+        except OSError as err:
+            self.record(entries, [(None, str(err))] * len(entries))
             return list(range(len(entries)))
-        rejected, refused = [], []
-        for pos, item in enumerate(answer.get("items", [])):
+        items = answer.get("items", [])
+        unanswered = range(len(items), len(entries))
+        rejected, refused, answers = [], [], []
+        for pos, item in enumerate(items):
             action, result = next(iter(item.items()))
             status = result.get("status", 500)
+            answers.append((status, str(result["error"]) if result.get("error") else None))
             if status == 429 or status >= 500:
                 rejected.append(pos)
             elif status >= 400 and not (action == "delete" and status == 404):
                 refused.append(f"{result.get('_id')}: {status} {result.get('error', '')}")
+        self.record(entries, answers + [(None, "no answer")] * len(unanswered))
         if refused:
             raise RefusedItems(f"{len(refused)} items refused, first {refused[0]}")
-        return rejected
+        return [*rejected, *unanswered]
 
 
 def send_with_retries(transport: HttpTransport, entries: list[str], limits: BulkLimits,

@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import time
 import uuid
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -19,8 +21,11 @@ from pyspark.sql import functions as F
 
 from arbor.runtime import ship_package
 from arbor.sinks.batch_plan import action_line
-from arbor.sinks.bulk import BulkLimits, HttpTransport, cut_requests, send_with_retries
-from arbor.sinks.staged import REQUESTS, read_requests, read_staged_requests
+from arbor.sinks.bulk import BulkLimits, HttpTransport, RefusedItems, cut_requests, send_with_retries
+from arbor.sinks.staged import ITEM_LOG, ITEMS, REQUESTS, read_requests, read_staged_requests
+
+_ITEM_FIELDS = pa.schema([("load_id", pa.string()), ("request_id", pa.string()), ("action", pa.string()), ("attempt", pa.int32()),
+                          ("entry", pa.string()), ("status", pa.int32()), ("error", pa.string()), ("failed", pa.bool_())])
 
 
 def _load_id() -> str:
@@ -42,12 +47,28 @@ def _stage(index: str, op: str, load: str, limits: BulkLimits):
     return stage
 
 
+def _is_settled(action: str, status: int | None) -> bool:
+    """Whether the index is as the item wants it; a missing document needs no delete."""
+    return status is not None and (status < 300 or (action == "delete" and status == 404))
+
+
 def _send(url: str, limits: BulkLimits):
     def send(batches):
-        transport = HttpTransport(url)
-        for request in cut_requests(_sized(batches), limits):
-            delivered, failed = send_with_retries(transport, request, limits)
-            yield pa.record_batch({"delivered": [delivered], "failed": [failed]})
+        attempts = []
+        transport = HttpTransport(url, record=lambda entries, answers: attempts.append((entries, answers)))
+        rows = (row for batch in batches for row in zip(*(batch.column(c).to_pylist() for c in ("load_id", "request_id", "action", "entry"))))
+        for (load, request, action), group in groupby(rows, key=itemgetter(0, 1, 2)):
+            attempts.clear()
+            try:
+                send_with_retries(transport, [row[3] for row in group], limits)
+            except RefusedItems:
+                pass  # logged as failed, which fails the load when all requests were tried
+            for number, (entries, answers) in enumerate(attempts):
+                last = number == len(attempts) - 1
+                yield pa.RecordBatch.from_pylist(
+                    [{"load_id": load, "request_id": request, "action": action, "attempt": number, "entry": entry, "status": status,
+                      "error": error, "failed": last and not _is_settled(action, status)} for entry, (status, error) in zip(entries, answers)],
+                    _ITEM_FIELDS)
     return send
 
 
@@ -62,15 +83,24 @@ def bulk_requests(docs: DataFrame, index: str, *, body: str = "body", doc_id: st
     return entries.mapInArrow(_stage(index, op, load or _load_id(), limits), REQUESTS)
 
 
-def send_requests(requests: DataFrame, url: str, limits: BulkLimits = BulkLimits()) -> None:
-    """Send staged requests to the index at ``url`` from the executors. Fails if
-    the index refuses items or keeps rejecting them."""
+def send_requests(requests: DataFrame, url: str, limits: BulkLimits, log: str) -> None:
+    """Send the staged requests of one load to the index at ``url`` from the
+    executors and append every item of every attempt to the log in the folder
+    ``log`` (see ``staged.read_item_log``).
+
+    Fails after all requests were tried if the index refused items or kept
+    rejecting them. A task that Spark repeats sends its requests again; the log
+    has the attempts of the one that counted."""
     ship_package(requests.sparkSession)
-    sent = (requests.select(F.explode("entries").alias("entry")).withColumn("size", F.octet_length("entry"))
-            .mapInArrow(_send(url, limits), "delivered bigint, failed bigint"))
-    failed = sent.agg(F.sum("failed")).first()[0]
-    if failed:
-        raise RuntimeError(f"{failed} documents were rejected after retries")
+    load = _load_id()
+    entries = requests.select(F.lit(load).alias("load_id"), F.format_string("%s-%06d-%06d", F.lit(load), "part", "request").alias("request_id"),
+                              F.col("op").alias("action"), F.explode("entries").alias("entry"))
+    path = f"{log}/{ITEM_LOG}"
+    entries.mapInArrow(_send(url, limits), ITEMS).write.mode("append").parquet(path)
+    failed = requests.sparkSession.read.schema(ITEMS).parquet(path).where((F.col("load_id") == load) & F.col("failed"))
+    count, first = failed.agg(F.count(F.lit(1)), F.min(F.concat_ws(" ", "status", "error"))).first()
+    if count:
+        raise RuntimeError(f"{count} documents were refused or rejected after retries, one with: {first}")
 
 
 def load_documents(docs: DataFrame, index: str, path: str, *, body: str = "body", doc_id: str | None = None,
@@ -86,7 +116,7 @@ def load_documents(docs: DataFrame, index: str, path: str, *, body: str = "body"
     load = _load_id()
     bulk_requests(docs, index, body=body, doc_id=doc_id, limits=limits, op=op, load=load).write.mode("append").parquet(path)
     if url is not None:
-        send_requests(read_requests(docs.sparkSession, path).where(F.col("load") == load), url, limits)
+        send_requests(read_requests(docs.sparkSession, path).where(F.col("load") == load), url, limits, path)
 
 
 def delete_documents(ids: DataFrame, index: str, folder: str, *, doc_id: str = "doc_id",

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: One row per request: its load, task and number there, and its entries.
 REQUESTS = "load string, part bigint, request bigint, index_name string, op string, entries array<string>"
 
+#: One row per item of each attempt to send a request. The name keeps the folder
+#: out of reads of the requests beside it.
+ITEMS = "load_id string, request_id string, action string, attempt int, entry string, status int, error string, failed boolean"
+ITEM_LOG = "_items"
+
 
 def read_requests(spark: SparkSession, folder: str) -> DataFrame:
     """The requests staged in ``folder`` and the folders below it."""
@@ -28,10 +33,25 @@ def request_entries(requests: DataFrame) -> DataFrame:
     """
     entries = requests.select(
         "index_name", "op", F.struct("load", "part", "request").alias("request"), F.posexplode("entries").alias("entry", "text"))
-    lines = F.split("text", "\n")
+    return entries.select("index_name", "op", *_id_and_body("text", "op"), "request", "entry")
+
+
+def _id_and_body(text: str, op: str) -> tuple[Column, Column]:
+    """``doc_id`` and ``body`` of an entry's text."""
+    lines = F.split(text, "\n")
     action = F.from_json(lines[0], "map<string,struct<_id:string>>")
-    return entries.select("index_name", "op", action[F.col("op")]["_id"].alias("doc_id"),
-                          F.when(F.col("op") == "index", lines[1]).alias("body"), "request", "entry")
+    return action[F.col(op)]["_id"].alias("doc_id"), F.when(F.col(op) == "index", lines[1]).alias("body")
+
+
+def read_item_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The log of all items that loads from ``folder`` sent to an index, in the
+    form that ``arbor.operators.load_log`` reads.
+
+    ``load_id`` and ``request_id`` are texts that sort in the order of sending.
+    Documents sent without an id have a null ``doc_id``.
+    """
+    items = spark.read.schema(ITEMS).parquet(f"{folder}/{ITEM_LOG}")
+    return items.select("load_id", "request_id", "attempt", "action", *_id_and_body("entry", "action"), "status", "error")
 
 
 def index_state(entries: DataFrame) -> DataFrame:

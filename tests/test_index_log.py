@@ -1,13 +1,20 @@
 """Reports and repairs from the log of index loads. All items are made up."""
 
+import io
+import json
 import os
+import urllib.request
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from arbor.operators import load_log
 from arbor.plans import index_log as jobs
 from arbor.plans import index_log_sql as sql
+from arbor.sinks import index_load
+from arbor.sinks.bulk import BulkLimits
+from arbor.sinks.staged import ITEM_LOG, ITEMS, read_item_log, read_requests
 from arbor.sources.warehouse import read_table
 from tests.oracle import diff
 
@@ -37,3 +44,33 @@ def test_second_repair_finds_nothing(spark, data_dir):
                           F.when(F.col("action") == "index", body).alias("body"), F.lit(200).alias("status"), F.lit(None).cast("string").alias("error"))
     assert repairs.count() > 0
     assert load_log.index_repairs(patients, "id", items.select(sent.columns).union(sent)).count() == 0
+
+
+def test_loads_log_every_item_they_send(spark, tmp_path, monkeypatch):
+    # Made-up answers of an index: one document is rejected once, another is refused.
+    answers = iter([[201, 429], [200], [201, 400]])
+
+    def post(request, timeout):
+        items = [{"index": {"status": s} | ({"error": "no"} if s >= 400 else {})} for s in next(answers)]
+        return io.BytesIO(json.dumps({"items": items}).encode())
+
+    monkeypatch.setattr(urllib.request, "urlopen", post)
+    entry = lambda i: f'{{"index":{{"_index":"x","_id":"{i}"}}}}\n{{"n":{i}}}\n'
+    rows = [{"load_id": "a", "request_id": r, "action": "index", "entry": entry(i)} for r, i in [("a-0", 1), ("a-0", 2), ("a-1", 3), ("a-1", 4)]]
+    sent = pa.Table.from_batches(index_load._send("http://index.invalid", BulkLimits(wait_seconds=0))([pa.RecordBatch.from_pylist(rows)]))
+    assert sent.filter(sent["failed"])["entry"].to_pylist() == [entry(4)]
+
+    folder = str(tmp_path / "load")
+    spark.createDataFrame(sent.to_pylist(), ITEMS).write.parquet(f"{folder}/{ITEM_LOG}")
+    items = read_item_log(spark, folder)
+    assert sorted(map(tuple, load_log.request_report(items).collect())) == [("a", "a-0", 2, 14, 1, 0), ("a", "a-1", 2, 14, 0, 1)]
+    assert list(map(tuple, load_log.rejected_documents(items).collect())) == [("a", "a-1", "4", 400, "no")]
+    assert {tuple(r) for r in load_log.indexed_bodies(items).collect()} == {(str(i), f'{{"n":{i}}}') for i in (1, 2, 3)}
+
+
+def test_a_load_without_an_index_fails_and_is_logged(spark, tmp_path):
+    docs, folder = spark.createDataFrame([(1, "{}"), (2, "{}")], "doc_id long, body string"), str(tmp_path / "load")
+    with pytest.raises(RuntimeError, match="2 documents"):
+        index_load.load_documents(docs, "x", folder, doc_id="doc_id", url="http://index.invalid", limits=BulkLimits(retries=1, wait_seconds=0))
+    assert sorted((r.doc_id, r.attempt, r.status) for r in read_item_log(spark, folder).collect()) == [(i, a, None) for i in "12" for a in (0, 1)]
+    assert sum(len(r.entries) for r in read_requests(spark, folder).collect()) == 2

@@ -180,7 +180,7 @@ def test_resumed_load_indexes_every_document_once(spark, tables, tmp_path):
 def test_a_load_stopped_before_recording_sends_the_same_requests_again(spark, tables, tmp_path, monkeypatch):
     out, sent = str(tmp_path / "load"), []
 
-    def send(requests, url, limits):
+    def send(requests, url, limits, log):
         sent.append(sorted(entry for r in requests.collect() for entry in r.entries))
         if len(sent) == 2:
             raise RuntimeError("stopped after sending")
