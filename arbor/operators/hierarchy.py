@@ -1,6 +1,6 @@
 """Type slices and ancestor joins over a mixed entity table.
 
-Every function here is a lazy DataFrame-to-DataFrame transform. Type tags are
+Every function here but ``tag_root`` is a lazy DataFrame-to-DataFrame transform. Type tags are
 matched exactly; joins are inner equi-joins on one key, so orphans, null
 parent ids and everything below them drop out, and repeated parent records
 multiply their children. Ancestor chains are joined top-down (root first, the
@@ -10,14 +10,15 @@ execution's skew-join handling rather than by hand.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from arbor.functions.rows import expand_counts
 from arbor.model import Model, prefixed_name
+from arbor.workspace import written
 
 
 def col(name: str) -> Column:
@@ -120,27 +121,14 @@ def flatten_leaves(records: DataFrame, model: Model, leaf: str,
     return wide.select(*[col(c) for c in keep])
 
 
-def _chain_map(records: DataFrame, model: Model, type_name: str, ancestor: str,
-               look_up_ancestor: bool) -> DataFrame:
-    """Columns ``(id, anc, n)``: for every record id of ``type_name`` and
-    ancestor id, the number of (record, chain of parent records) pairs.
+def _links(records: DataFrame, model: Model, type_name: str) -> DataFrame:
+    """``id`` and parent id (``above``) of every record of a type."""
+    return rows_of_type(records, model, type_name).select(col(model.links.id).alias("id"), col(model.links.parent).alias("above"))
 
-    Each level is counted per ``(id, parent)`` before it is joined to the
-    level above, so repeated records travel as one row with a count.
-    """
-    ln = model.links
-    rows = rows_of_type(records, model, type_name)
-    if type_name == ancestor:
-        return rows.groupBy(col(ln.id).alias("id")).agg(F.count(F.lit(1)).alias("n")) \
-            .select("id", F.col("id").alias("anc"), "n")
-    counted = rows.groupBy(col(ln.id).alias("id"), col(ln.parent).alias("pid")) \
-        .agg(F.count(F.lit(1)).alias("m"))
-    parent = model.parent_of(type_name)
-    if parent == ancestor and not look_up_ancestor:
-        return counted.select("id", F.col("pid").alias("anc"), F.col("m").alias("n"))
-    upper = _chain_map(records, model, parent, ancestor, look_up_ancestor)
-    return (counted.join(upper.withColumnRenamed("id", "pid"), "pid", "inner")
-            .groupBy("id", "anc").agg(F.sum(F.col("m") * F.col("n")).alias("n")))
+
+def _below(links: DataFrame, upper: DataFrame) -> DataFrame:
+    """``(id, top)`` of records whose parents have theirs in ``upper``."""
+    return links.join(upper.withColumnRenamed("id", "above"), "above").select("id", "top")
 
 
 def resolve_ancestor(records: DataFrame, model: Model, descendant: str, ancestor: str) -> DataFrame:
@@ -152,33 +140,34 @@ def resolve_ancestor(records: DataFrame, model: Model, descendant: str, ancestor
     own id. Output: ``<descendant>__id, <ancestor>__id``.
     """
     model.path_to_ancestor(descendant, ancestor)
-    ln = model.links
-    out = _chain_map(records, model, descendant, ancestor, look_up_ancestor=False)
-    return expand_counts(out.select(
-        F.col("id").alias(prefixed_name(descendant, ln.id)),
-        F.col("anc").alias(prefixed_name(ancestor, ln.id)), "n"), "n")
-
-
-def tag_root(records: DataFrame, model: Model, types: Iterable[str] | None = None) -> DataFrame:
+    if descendant == ancestor:
+        found = _links(records, model, descendant).select("id", F.col("id").alias("top"))
+    else:
+        chain = (descendant, *model.ancestors_of(descendant))
+        *lower, nearest = chain[:chain.index(ancestor)]
+        found = _links(records, model, nearest).withColumnRenamed("above", "top")
+        for name in reversed(lower):
+            found = _below(_links(records, model, name), found)
+    return found.select(F.col("id").alias(prefixed_name(descendant, model.links.id)),
+                        F.col("top").alias(prefixed_name(ancestor, model.links.id)))
+
+
+def tag_root(records: DataFrame, model: Model) -> DataFrame:
     """Tag every record of the model with the id of the root record at the top
     of its chain: ``_table, _id, <root>__id``.
 
     One row per record and unbroken chain of parent records up to a root
     record (the root's chain is itself); broken chains drop out and repeated
-    records multiply.
+    records multiply. Each type's rows are written once, from the root down, and
+    the types below are joined to them.
     """
-    ln = model.links
-    root = model.root
-    parts = []
-    for t in types or model.names:
-        m = _chain_map(records, model, t, root, look_up_ancestor=True)
-        parts.append(expand_counts(m.select(F.lit(t).alias(ln.tag), F.col("id").alias(ln.id),
-                                            F.col("anc").alias(prefixed_name(root, ln.id)), "n"),
-                                   "n"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    found: dict[str, DataFrame] = {}
+    for name in sorted(model.names, key=lambda t: len(model.ancestors_of(t))):
+        links = _links(records, model, name)
+        tagged = links.select("id", F.col("id").alias("top")) if name == model.root else _below(links, found[model.parent_of(name)])
+        found[name] = written(tagged, "root-tags")
+    names = F.col("id").alias(model.links.id), F.col("top").alias(prefixed_name(model.root, model.links.id))
+    return reduce(DataFrame.union, (rows.select(F.lit(name).alias(model.links.tag), *names) for name, rows in found.items()))
 
 
 def ancestors_of_entities(records: DataFrame, model: Model, entities: DataFrame,

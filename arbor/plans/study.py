@@ -146,7 +146,7 @@ def tag_root_study(spark, warehouse_dir, out_dir: str | None = None, buckets: in
     tagged = hierarchy.tag_root(records(spark, warehouse_dir), M)
     out_dir = out_dir or new_run_dir(spark, "tag_root_study")
     bucket = F.pmod(F.xxhash64("study__id"), F.lit(buckets)).alias("study_bucket")
-    (tagged.select("*", bucket).repartition(buckets, "study_bucket")
+    (tagged.select("*", bucket).hint("rebalance", "study_bucket")  # may split the bucket of a large study
      .write.mode("errorifexists").partitionBy("study_bucket").parquet(out_dir))
     return spark.read.parquet(out_dir).select("_table", "_id", "study__id")
 
