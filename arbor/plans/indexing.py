@@ -14,7 +14,7 @@ from arbor.sinks import index_load
 from arbor.sinks.batch_plan import plan_batches
 from arbor.sinks.bulk import BulkLimits
 from arbor.sinks.committed import CommittedOutput
-from arbor.sinks.staged import REQUESTS, index_state, read_requests, read_staged_requests, request_entries
+from arbor.sinks.staged import REQUESTS, STAGING_OPTIONS, index_state, read_requests, read_staged_requests, request_entries
 from arbor.sources.warehouse import read_table, table_path
 from arbor.streaming import entity_changes as ec
 from arbor.workspace import new_run_dir, written
@@ -84,7 +84,8 @@ def resume_index_load(spark, warehouse_dir, out_dir: str | None = None, units: i
     for unit in [u for u in found if u not in done][:stop_after]:
         part = docs.filter(F.col("unit") == unit).select("doc_id", "body")
         if unit not in prepared:
-            prepared[unit] = requests.write(index_load.bulk_requests(part, index, doc_id="doc_id", limits=limits), unit)
+            prepared[unit] = requests.write(index_load.bulk_requests(part, index, doc_id="doc_id", limits=limits), unit,
+                                            options=STAGING_OPTIONS)
         if url is not None:
             index_load.send_requests(read_requests(spark, prepared[unit]), url, limits, log=out_dir)
         progress.write(part.agg(F.count(F.lit(1)).alias("documents")), unit)

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,10 +30,10 @@ class CommittedOutput:
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
 
-    def write(self, df: DataFrame, batch: int, partition_by: Sequence[str] = ()) -> str:
-        """Write ``df`` as a new attempt of ``batch`` and commit it."""
+    def write(self, df: DataFrame, batch: int, partition_by: Sequence[str] = (), options: Mapping[str, str] | None = None) -> str:
+        """Write ``df`` with the given writer options as a new attempt of ``batch`` and commit it."""
         path = f"{self.root}/batch={batch}/attempt=a{uuid.uuid4().hex[:16]}"
-        writer = df.write.mode("errorifexists")
+        writer = df.write.mode("errorifexists").options(**(options or {}))
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)

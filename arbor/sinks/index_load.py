@@ -1,6 +1,7 @@
 """Bulk-loading a DataFrame into a search index.
 
-The requests of a load are first staged as rows of a Parquet table. Spark's
+The requests of a load are first staged in a Parquet table, cut into small rows
+so that neither writing nor reading them holds many requests in memory. Spark's
 commit protocol settles retried and speculative tasks, so a load is staged
 exactly once on any storage. With the ``url`` of an index the staged requests
 are then sent from the executors. Entries that carry a document id replace or
@@ -11,7 +12,7 @@ from __future__ import annotations
 
 import time
 import uuid
-from itertools import groupby
+from itertools import accumulate, groupby
 from operator import itemgetter
 
 import pyarrow as pa
@@ -22,7 +23,10 @@ from pyspark.sql import functions as F
 from arbor.runtime import ship_package
 from arbor.sinks.batch_plan import action_line
 from arbor.sinks.bulk import BulkLimits, HttpTransport, RefusedItems, cut_requests, send_with_retries
-from arbor.sinks.staged import ITEM_LOG, ITEMS, REQUESTS, read_requests, read_staged_requests
+from arbor.sinks.staged import ITEM_LOG, ITEMS, REQUESTS, STAGING_OPTIONS, read_requests, read_staged_requests
+
+#: Spark reads some thousand rows of a Parquet table at once.
+_PIECE = BulkLimits(max_bytes=2 * 1024)
 
 _ITEM_FIELDS = pa.schema([("load_id", pa.string()), ("request_id", pa.string()), ("action", pa.string()), ("attempt", pa.int32()),
                           ("entry", pa.string()), ("status", pa.int32()), ("error", pa.string()), ("failed", pa.bool_())])
@@ -42,8 +46,10 @@ def _stage(index: str, op: str, load: str, limits: BulkLimits):
     def stage(batches):
         part = TaskContext.get().partitionId()
         for number, request in enumerate(cut_requests(_sized(batches), limits)):
-            yield pa.record_batch({"load": [load], "part": [part], "request": [number], "index_name": [index], "op": [op],
-                                   "entries": pa.array([request], pa.list_(pa.string()))})
+            pieces = list(cut_requests(((entry, len(entry)) for entry in request), _PIECE))
+            n, first = len(pieces), [0, *accumulate(map(len, pieces))][:-1]
+            yield pa.record_batch({"load": [load] * n, "part": [part] * n, "request": [number] * n, "first": first, "index_name": [index] * n,
+                                   "op": [op] * n, "entries": pa.array(pieces, pa.list_(pa.string()))})
     return stage
 
 
@@ -74,8 +80,8 @@ def _send(url: str, limits: BulkLimits):
 
 def bulk_requests(docs: DataFrame, index: str, *, body: str = "body", doc_id: str | None = None,
                   limits: BulkLimits = BulkLimits(), op: str = "index", load: str | None = None) -> DataFrame:
-    """``docs`` cut into bulk requests for ``index``, one row each, to be staged
-    before they are sent (see ``load_documents`` for the arguments)."""
+    """``docs`` cut into bulk requests for ``index``, to be staged before they are
+    sent (see ``load_documents`` for the arguments, ``staged.REQUESTS`` for the rows)."""
     ship_package(docs.sparkSession)
     action = action_line(index, F.col(doc_id) if doc_id is not None else F.lit(None), op)
     entry = F.concat(action, F.lit("\n"), *([] if op == "delete" else [F.col(body), F.lit("\n")]))
@@ -93,7 +99,8 @@ def send_requests(requests: DataFrame, url: str, limits: BulkLimits, log: str) -
     has the attempts of the one that counted."""
     ship_package(requests.sparkSession)
     load = _load_id()
-    entries = requests.select(F.lit(load).alias("load_id"), F.format_string("%s-%06d-%06d", F.lit(load), "part", "request").alias("request_id"),
+    whole = requests.repartition("load", "part", "request").sortWithinPartitions("load", "part", "request", "first")
+    entries = whole.select(F.lit(load).alias("load_id"), F.format_string("%s-%06d-%06d", F.lit(load), "part", "request").alias("request_id"),
                               F.col("op").alias("action"), F.explode("entries").alias("entry"))
     path = f"{log}/{ITEM_LOG}"
     entries.mapInArrow(_send(url, limits), ITEMS).write.mode("append").parquet(path)
@@ -114,7 +121,8 @@ def load_documents(docs: DataFrame, index: str, path: str, *, body: str = "body"
     A request is sent again when its connection breaks. Documents without an id
     can then be in the index twice; give an id where that matters."""
     load = _load_id()
-    bulk_requests(docs, index, body=body, doc_id=doc_id, limits=limits, op=op, load=load).write.mode("append").parquet(path)
+    bulk_requests(docs, index, body=body, doc_id=doc_id, limits=limits, op=op, load=load) \
+        .write.mode("append").options(**STAGING_OPTIONS).parquet(path)
     if url is not None:
         send_requests(read_requests(docs.sparkSession, path).where(F.col("load") == load), url, limits, path)
 

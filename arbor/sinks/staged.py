@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: One row per request: its load, task and number there, and its entries.
-REQUESTS = "load string, part bigint, request bigint, index_name string, op string, entries array<string>"
+#: Rows are pieces of requests: the request's load, task and number there, the
+#: number of the piece's first entry in the request, and the piece's entries.
+REQUESTS = "load string, part bigint, request bigint, first bigint, index_name string, op string, entries array<string>"
+#: Parquet keeps whole row groups in memory, and texts of documents shrink a lot
+#: when they are compressed.
+STAGING_OPTIONS = {"parquet.block.size": str(16 * 1024 * 1024)}
 
 #: One row per item of each attempt to send a request. The name keeps the folder
 #: out of reads of the requests beside it.
@@ -15,7 +19,7 @@ ITEM_LOG = "_items"
 
 
 def read_requests(spark: SparkSession, folder: str) -> DataFrame:
-    """The requests staged in ``folder`` and the folders below it."""
+    """The pieces of the requests staged in ``folder`` and the folders below it."""
     return spark.read.schema(REQUESTS).option("recursiveFileLookup", "true").parquet(folder)
 
 
@@ -32,8 +36,8 @@ def request_entries(requests: DataFrame) -> DataFrame:
     and ``entry`` sort in the order in which entries are sent.
     """
     entries = requests.select(
-        "index_name", "op", F.struct("load", "part", "request").alias("request"), F.posexplode("entries").alias("entry", "text"))
-    return entries.select("index_name", "op", *_id_and_body("text", "op"), "request", "entry")
+        "index_name", "op", F.struct("load", "part", "request").alias("request"), "first", F.posexplode("entries").alias("position", "text"))
+    return entries.select("index_name", "op", *_id_and_body("text", "op"), "request", (F.col("first") + F.col("position")).alias("entry"))
 
 
 def _id_and_body(text: str, op: str) -> tuple[Column, Column]:

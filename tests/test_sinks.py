@@ -7,7 +7,7 @@ import pytest
 from arbor.sinks import index_load, json_lines
 from arbor.sinks.batch_plan import plan_batches
 from arbor.sinks.bulk import BulkLimits, Packer, cut_requests, send_with_retries
-from arbor.sinks.staged import index_state, read_staged_requests
+from arbor.sinks.staged import index_state, read_requests, read_staged_requests
 
 
 def test_packing_respects_limits():
@@ -60,6 +60,19 @@ def test_spark_bulk_load_round_trip(spark, tmp_path):
     assert state == set(range(25)) - {3, 4}
 
 
+def test_requests_are_staged_in_small_rows(spark, tmp_path):
+    docs = spark.range(5_000).selectExpr("id as doc_id", "repeat('x', 300) as body").coalesce(1)
+    index_load.load_documents(docs, "things", str(tmp_path), doc_id="doc_id", limits=BulkLimits(max_docs=2_000))
+    rows = read_requests(spark, str(tmp_path)).collect()
+    assert max(sum(map(len, r.entries)) for r in rows) <= 2 * 1024
+    sizes = {}
+    for r in rows:
+        sizes[r.request] = sizes.get(r.request, 0) + len(r.entries)
+    assert sizes == {0: 2_000, 1: 2_000, 2: 1_000}
+    sent = read_staged_requests(spark, str(tmp_path)).orderBy("request", "entry").collect()
+    assert [int(r.doc_id) for r in sent] == list(range(5_000))
+
+
 def test_plan_batches_laws(spark):
     docs = spark.createDataFrame([(i, "x" * (i % 7) * 50) for i in range(300)],
                                  "doc_id long, body string").repartition(4)
