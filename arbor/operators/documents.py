@@ -27,8 +27,8 @@ from pyspark.sql.types import LongType
 
 from arbor.model import Model, prefixed_name
 from arbor.operators.hierarchy import col, rows_of_type
-from arbor.operators.rollup import (KEY, count_fact, histogram_fact, list_fact, nest_histogram,
-                                    nest_list, nest_set, rollup_counts, set_fact, total)
+from arbor.operators.rollup import (KEY, count_fact, histogram_fact, nest_counted_list, nest_histogram,
+                                    nest_set, repeat_entries, rollup_counts, set_fact, total)
 
 
 @dataclass(frozen=True)
@@ -136,7 +136,7 @@ def _facts_by_successor(spec: DocumentSpec) -> dict[str, list[tuple]]:
 def _single_fact(records: DataFrame, model: Model, root: str, successor: str, fact: tuple):
     kind, name = fact[1], fact[2]
     if kind == "list":
-        return list_fact(records, model, root, successor, fact[3], name)
+        return nest_counted_list(rollup_counts(records, model, root, successor, fact[3]), fact[3], name)
     if kind == "histogram":
         return histogram_fact(records, model, root, successor, fact[3], fact[4], name)
     if kind == "count":
@@ -181,7 +181,7 @@ def _shared_facts(records: DataFrame, model: Model, root: str, successor: str,
     for fact in facts:
         kind, name = fact[1], fact[2]
         if kind == "list":
-            out.append(nest_list(base, fact[3], name))
+            out.append(nest_counted_list(base, fact[3], name))
         elif kind == "histogram":
             only = flags[fact[4]] if fact[4] is not None else None
             out.append(nest_histogram(base, fact[3], name, only))
@@ -194,7 +194,7 @@ def _shared_facts(records: DataFrame, model: Model, root: str, successor: str,
 
 
 def _fact_frames(records: DataFrame, model: Model, spec: DocumentSpec):
-    """(output name, per-root DataFrame, kind) in spec order."""
+    """(output name, per-root DataFrame, kind, fields of a list) in spec order."""
     ordered = []
     for successor, facts in _facts_by_successor(spec).items():
         if not model.is_descendant(successor, spec.root):
@@ -204,18 +204,22 @@ def _fact_frames(records: DataFrame, model: Model, spec: DocumentSpec):
         else:
             frames = _shared_facts(records, model, spec.root, successor, facts)
         for fact, df in zip(facts, frames):
-            ordered.append((fact[0], fact[2], df, "count" if fact[1] == "count" else "list"))
+            ordered.append((fact[0], fact[2], df, fact[1], fact[3]))
     ordered.sort(key=lambda x: x[0])
-    return [(name, df, kind) for _, name, df, kind in ordered]
+    return [entry[1:] for entry in ordered]
 
 
-def build_documents(records: DataFrame, model: Model, spec: DocumentSpec) -> DataFrame:
+def build_documents(records: DataFrame, model: Model, spec: DocumentSpec, counted_lists: bool = False) -> DataFrame:
     """One document row per root record, following ``spec``.
 
     Columns: ``<root>__id``, ``<root>__parent`` (unless ``keep_parent`` is
     false), the prefixed properties, then one column per successor list and
     per aggregate, in spec order. A successor that is not a strict
     descendant, an unknown function or clashing output names are errors.
+
+    Successor lists are joined with repeated entries counted and get their full
+    length in the last step; with ``counted_lists`` they stay as they are (see
+    ``rollup.nest_counted_list``).
     """
     ln = model.links
     for sp in spec.successor_properties:
@@ -223,23 +227,24 @@ def build_documents(records: DataFrame, model: Model, spec: DocumentSpec) -> Dat
             raise ValueError(f"{sp.successor!r} is not a descendant of {spec.root!r}")
     base = root_properties(records, model, spec.root, spec.properties)
     facts = _fact_frames(records, model, spec)
-    names = list(base.columns) + [n for n, _, _ in facts]
+    names = list(base.columns) + [fact[0] for fact in facts]
     lowered = [n.lower() for n in names]
     if len(set(lowered)) != len(lowered):
         raise ValueError(f"output names clash: {names}")
     id_col = prefixed_name(spec.root, ln.id)
     doc = base
-    for name, df, kind in facts:
+    for name, df, *_ in facts:
         doc = doc.join(df, doc[f"`{id_col}`"] == df[KEY], "left").drop(KEY)
     selected = []
     for c in base.columns:
         if c == prefixed_name(spec.root, ln.parent) and not spec.keep_parent:
             continue
         selected.append(col(c))
-    for name, df, kind in facts:
+    for name, df, kind, fields in facts:
         if kind == "count":
             selected.append(F.coalesce(col(name), F.lit(0).cast(LongType())).alias(name))
         else:
             empty = F.array().cast(df.schema[name].dataType)
-            selected.append(F.coalesce(col(name), empty).alias(name))
+            value = F.coalesce(col(name), empty)
+            selected.append((repeat_entries(value, fields) if kind == "list" and not counted_lists else value).alias(name))
     return doc.select(*selected)

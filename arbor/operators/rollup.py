@@ -159,21 +159,19 @@ def nest_set(grouped: DataFrame, value: str, name: str) -> DataFrame:
     return distinct.groupBy(KEY).agg(_sorted_list(F.collect_list(present)).alias(name))
 
 
-def nest_list(grouped: DataFrame, names: Sequence[str], name: str) -> DataFrame:
-    """``__root_id, name``: one ``struct(names...)`` per counted entry,
-    duplicates kept, sorted field by field with nulls first.
-
-    Identical structs travel as one entry with a count and are expanded
-    only after sorting, inside the final row.
-    """
+def nest_counted_list(grouped: DataFrame, names: Sequence[str], name: str) -> DataFrame:
+    """``__root_id, name``: one ``struct(names..., __n)`` per distinct entry with
+    the number of its repeats, sorted field by field with nulls first."""
     per_entry = grouped.groupBy(KEY, *[col(c) for c in names]).agg(F.sum(COUNT).alias(COUNT))
     packed = F.struct(*[col(c).alias(c) for c in names], F.col(COUNT).alias(COUNT))
-    lists = per_entry.groupBy(KEY).agg(_sorted_list(F.collect_list(packed)).alias("__packed"))
-    expand = F.flatten(F.transform(
-        F.col("__packed"),
-        lambda e: F.array_repeat(F.struct(*[e[c].alias(c) for c in names]), e[COUNT].cast("int")),
-    ))
-    return lists.select(KEY, expand.alias(name))
+    return per_entry.groupBy(KEY).agg(_sorted_list(F.collect_list(packed)).alias(name))
+
+
+def repeat_entries(counted: Column, names: Sequence[str]) -> Column:
+    """The full list, one ``struct(names...)`` per repeat, of a list from
+    ``nest_counted_list``. Such a list can be long: expand it last."""
+    return F.flatten(F.transform(
+        counted, lambda e: F.array_repeat(F.struct(*[e[c].alias(c) for c in names]), e[COUNT].cast("int"))))
 
 
 def count_fact(records: DataFrame, model: Model, root: str, successor: str,
@@ -211,8 +209,8 @@ def list_fact(records: DataFrame, model: Model, root: str, successor: str,
               names: Sequence[str], name: str) -> DataFrame:
     """``__root_id, name``: one ``struct(names...)`` per linked successor,
     duplicates kept, sorted ascending field by field with nulls first."""
-    return nest_list(rollup_counts(records, model, root, successor, tuple(names), None),
-                     names, name)
+    counted = nest_counted_list(rollup_counts(records, model, root, successor, tuple(names), None), names, name)
+    return counted.select(KEY, repeat_entries(col(name), names).alias(name))
 
 
 def count_by_ancestor(records: DataFrame, model: Model, ancestor: str, child: str,

@@ -491,13 +491,16 @@ def normalized_organ_facets(spark, warehouse_dir):
 def study_document_sizes(spark, warehouse_dir, max_bytes: int = 4 * 1024 * 1024):
     """Per example study document: its compact JSON size in UTF-8 bytes, the
     number of nested sample entries, and whether its bulk entry fits the
-    request byte limit on its own."""
-    doc = study_documents(spark, warehouse_dir)
-    body = F.to_json(F.struct(*[col(c) for c in doc.columns]))
-    size = F.octet_length(body).cast(LongType())
+    request byte limit on its own. Repeated sample entries are measured once."""
+    doc = documents.build_documents(records(spark, warehouse_dir), M, STUDY_DOCUMENT_SPEC, counted_lists=True)
+    zero, repeats = F.lit(0).cast(LongType()), lambda e: e[rollup.COUNT]
+    entry_bytes = lambda e: F.octet_length(F.to_json(F.struct(e["type"].alias("type"), e["organ"].alias("organ")))) + 1  # and a comma
+    entries = F.aggregate("sample", zero, lambda n, e: n + repeats(e))
+    without = F.octet_length(F.to_json(F.struct(*[F.array().alias(c) if c == "sample" else col(c) for c in doc.columns])))
+    size = without + F.greatest(F.aggregate("sample", zero, lambda n, e: n + entry_bytes(e) * repeats(e)) - 1, zero)
     entry = size + F.octet_length(action_line("studies", col("study__id"))) + F.lit(2)
     return doc.select("study__id", size.alias("document_bytes"),
-                      F.size("sample").cast(LongType()).alias("sample_entries"),
+                      entries.alias("sample_entries"),
                       (entry <= F.lit(max_bytes)).alias("fits_bulk_limit"))
 
 

@@ -44,3 +44,8 @@ def test_type_filter_prunes_other_relational_tables(spark, tables):
 def test_order_roll_up_shuffles_pre_aggregated_rows(spark, tables):
     plan = _plan(orders.nation_documents(spark, tables))
     assert "partial_count" in plan or "partial_sum" in plan
+
+
+def test_successor_lists_are_expanded_after_the_last_join(spark, tables):
+    plan = study.study_documents(spark, tables)._jdf.queryExecution().optimizedPlan().toString()
+    assert "array_repeat" in plan and plan.rindex("array_repeat") < plan.index("Join")

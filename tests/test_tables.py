@@ -6,6 +6,7 @@ import unicodedata
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from arbor.plans import (changes, changes_sql, indexing, indexing_sql, landing, landing_sql,
                          orders, orders_sql, relational, relational_sql, study, study_sql,
@@ -219,7 +220,20 @@ def test_normalized_organ_facets(spark, tables):
 def test_study_document_sizes(spark, tables):
     docs = {r.study__id: r for r in study.study_documents(spark, tables).collect()}
     sizes = study.study_document_sizes(spark, tables).collect()
+    doc = study.study_documents(spark, tables)
+    sent = dict(map(tuple, doc.select("study__id", F.octet_length(F.to_json(F.struct(*doc.columns)))).collect()))
     assert len(sizes) == len(study.study_documents(spark, tables).collect())
     for r in sizes:
         assert r.sample_entries == len(docs[r.study__id].sample)
-        assert r.document_bytes > 0 and r.fits_bulk_limit == (r.document_bytes < 4 * 1024 * 1024 - 100)
+        assert r.document_bytes == sent[r.study__id]
+        assert r.fits_bulk_limit == (r.document_bytes < 4 * 1024 * 1024 - 100)
+
+
+def test_size_of_a_document_too_large_to_build(spark, tmp_path):
+    # Made-up records: every sample counts once per repeat of its patient.
+    link = lambda tag, n: spark.range(n).selectExpr("1L as _id", "1L as _parent", f"'{tag}' as _table", "if(true, null, 1L) as age", "if(true, null, '') as country",
+                                                   "'lung' as organ", "'x' as type")
+    link("study", 1).union(link("patient", 60_000)).union(link("sample", 50_000)).write.parquet(f"{tmp_path}/entity_records.parquet")
+    (r,) = study.study_document_sizes(spark, str(tmp_path)).collect()
+    assert r.sample_entries == 3_000_000_000 and not r.fits_bulk_limit
+    assert 0 < r.document_bytes - r.sample_entries * len('{"type":"x","organ":"lung"},') < 200
