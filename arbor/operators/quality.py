@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
-from arbor.functions.rows import expand_counts
 from arbor.functions.text import normalize_facet_value
 from arbor.model import Model
 from arbor.operators.hierarchy import col, rows_of_type
@@ -25,8 +24,8 @@ def orphan_records(records: DataFrame, model: Model) -> DataFrame:
     (``missing_parent``). Columns ``_table, _id, _parent, reason``;
     repeated records repeat.
 
-    Records are counted per ``(id, parent)`` before the anti-join and
-    expanded afterwards, so repeated rows are shuffled once.
+    Records go straight into the anti-join: nearly all differ, so counting them
+    first would hold most of a type in memory.
     """
     ln = model.links
     parts = []
@@ -34,17 +33,12 @@ def orphan_records(records: DataFrame, model: Model) -> DataFrame:
         parent = model.parent_of(t)
         if parent is None:
             continue
-        rows = (rows_of_type(records, model, t)
-                .groupBy(col(ln.id).alias("_id"), col(ln.parent).alias("_parent"))
-                .agg(F.count(F.lit(1)).alias("__n")))
-        parent_ids = rows_of_type(records, model, parent).select(col(ln.id).alias("_parent")).distinct()
-        nulls = rows.filter(F.col("_parent").isNull()).withColumn("reason", F.lit("null_parent"))
-        missing = (rows.filter(F.col("_parent").isNotNull())
-                   .join(parent_ids, "_parent", "left_anti")
-                   .withColumn("reason", F.lit("missing_parent")))
-        for part in (nulls, missing):
-            parts.append(expand_counts(
-                part.select(F.lit(t).alias("_table"), "_id", "_parent", "reason", "__n"), "__n"))
+        rows = rows_of_type(records, model, t).select(F.lit(t).alias("_table"), col(ln.id).alias("_id"), col(ln.parent).alias("_parent"))
+        parent_ids = rows_of_type(records, model, parent).select(col(ln.id).alias("_parent"))
+        nulls = rows.filter(F.col("_parent").isNull())
+        missing = rows.filter(F.col("_parent").isNotNull()).join(parent_ids, "_parent", "left_anti")
+        parts += [part.select("_table", "_id", "_parent", F.lit(reason).alias("reason"))
+                  for part, reason in ((nulls, "null_parent"), (missing, "missing_parent"))]
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -49,3 +49,7 @@ def test_order_roll_up_shuffles_pre_aggregated_rows(spark, tables):
 def test_successor_lists_are_expanded_after_the_last_join(spark, tables):
     plan = study.study_documents(spark, tables)._jdf.queryExecution().optimizedPlan().toString()
     assert "array_repeat" in plan and plan.rindex("array_repeat") < plan.index("Join")
+
+
+def test_orphans_are_found_without_grouping(spark, tables):
+    assert "Aggregate" not in _plan(study.orphan_records(spark, tables))
