@@ -32,8 +32,7 @@ def apply_entity_changes(spark, warehouse_dir, out_dir: str | None = None):
 def study_change_report(spark, warehouse_dir):
     """Entities that every study gained, lost or has with other values."""
     records, changes = _tables(spark, warehouse_dir)
-    updated = written(change_log.apply_changes(records, changes), "updated-records")
-    return change_log.membership_changes(records, updated, changes, STUDY_MODEL)
+    return change_log.membership_changes(records, change_log.new_records(changes, records), changes, STUDY_MODEL)
 
 
 def study_document_deletes(spark, warehouse_dir, index: str = "studies", out_dir: str | None = None,

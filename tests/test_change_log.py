@@ -46,6 +46,13 @@ def test_moved_patient_takes_its_descendants_along(tables):
     assert sorted(map(tuple, report.collect())) == [(1, 1, 3, 0), (2, 3, 0, 0)]
 
 
+def test_report_needs_only_the_new_records(tables):
+    records, messages = tables
+    changes = written(change_log.latest_changes(messages), "changes")
+    report = change_log.membership_changes(records, change_log.new_records(changes, records), changes, STUDY_MODEL)
+    assert sorted(map(tuple, report.collect())) == [(1, 1, 3, 0), (2, 3, 0, 0)]
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job, query", [(jobs.apply_entity_changes, sql.APPLY_ENTITY_CHANGES), (jobs.study_change_report, sql.STUDY_CHANGE_REPORT),
                                         (jobs.study_document_deletes, sql.STUDY_DOCUMENT_DELETES)])
