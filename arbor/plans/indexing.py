@@ -90,8 +90,7 @@ def resume_index_load(spark, warehouse_dir, out_dir: str | None = None, units: i
             index_load.send_requests(read_requests(spark, prepared[unit]), url, limits, log=out_dir)
         progress.write(part.agg(F.count(F.lit(1)).alias("documents")), unit)
     entries = request_entries(requests.read(StructType.fromDDL(REQUESTS)))
-    counts = entries.groupBy("doc_id").agg(F.count(F.lit(1)).alias("entries"))
-    return index_state(entries).join(counts, "doc_id").select(
+    return index_state(entries, "entries").select(
         F.col("doc_id").cast(LongType()).alias("doc_id"), "body", "entries")
 
 

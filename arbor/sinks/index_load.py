@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import time
 import uuid
-from itertools import accumulate, groupby
+from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
@@ -22,11 +22,15 @@ from pyspark.sql import functions as F
 
 from arbor.runtime import ship_package
 from arbor.sinks.batch_plan import action_line
-from arbor.sinks.bulk import BulkLimits, HttpTransport, RefusedItems, cut_requests, send_with_retries
-from arbor.sinks.staged import ITEM_LOG, ITEMS, REQUESTS, STAGING_OPTIONS, read_requests, read_staged_requests
+from arbor.sinks.bulk import BulkLimits, HttpTransport, Packer, RefusedItems, send_with_retries
+from arbor.sinks.staged import ITEM_LOG, ITEMS, REQUESTS, STAGING_OPTIONS, entry_texts, read_requests, read_staged_requests
 
 #: Spark reads some thousand rows of a Parquet table at once.
 _PIECE = BulkLimits(max_bytes=2 * 1024)
+#: Entries of more bytes are cut into texts of at most so many characters, so that
+#: the size of a document does not matter until it is read back.
+_LONG_ENTRY, _CUT = 1024 * 1024, 16 * 1024
+_ROWS_AT_ONCE = 500
 
 _ITEM_FIELDS = pa.schema([("load_id", pa.string()), ("request_id", pa.string()), ("action", pa.string()), ("attempt", pa.int32()),
                           ("entry", pa.string()), ("status", pa.int32()), ("error", pa.string()), ("failed", pa.bool_())])
@@ -37,19 +41,25 @@ def _load_id() -> str:
     return f"{time.time_ns():020d}{uuid.uuid4().hex[:6]}"
 
 
-def _sized(batches):
-    for batch in batches:
-        yield from zip(batch.column("entry").to_pylist(), batch.column("size").to_pylist())
-
-
 def _stage(index: str, op: str, load: str, limits: BulkLimits):
     def stage(batches):
-        part = TaskContext.get().partitionId()
-        for number, request in enumerate(cut_requests(_sized(batches), limits)):
-            pieces = list(cut_requests(((entry, len(entry)) for entry in request), _PIECE))
-            n, first = len(pieces), [0, *accumulate(map(len, pieces))][:-1]
-            yield pa.record_batch({"load": [load] * n, "part": [part] * n, "request": [number] * n, "first": first, "index_name": [index] * n,
-                                   "op": [op] * n, "entries": pa.array(pieces, pa.list_(pa.string()))})
+        part, requests, rows = TaskContext.get().partitionId(), Packer(limits), Packer(_PIECE)
+        for batch in batches:
+            heads, starts, last = [], [], None
+            for at, (size, piece) in enumerate(zip(batch.column("size").to_pylist(), batch.column("piece").to_pylist())):
+                if not piece:
+                    requests.add(size)
+                row = requests.batch, rows.add(size), piece
+                if row != last:
+                    heads.append((requests.batch, requests.docs - 1, piece))
+                    starts.append(at)
+                    last = row
+            if not heads:
+                continue
+            n, (request, first, pieces) = len(heads), zip(*heads)
+            entries = pa.ListArray.from_arrays(pa.array([*starts, batch.num_rows], pa.int32()), batch.column("text"))
+            yield from pa.table({"load": [load] * n, "part": [part] * n, "request": request, "first": first, "index_name": [index] * n,
+                                 "op": [op] * n, "entries": entries, "piece": pa.array(pieces, pa.int32())}).to_batches(_ROWS_AT_ONCE)
     return stage
 
 
@@ -86,7 +96,10 @@ def bulk_requests(docs: DataFrame, index: str, *, body: str = "body", doc_id: st
     action = action_line(index, F.col(doc_id) if doc_id is not None else F.lit(None), op)
     entry = F.concat(action, F.lit("\n"), *([] if op == "delete" else [F.col(body), F.lit("\n")]))
     entries = docs.select(entry.alias("entry")).withColumn("size", F.octet_length("entry"))
-    return entries.mapInArrow(_stage(index, op, load or _load_id(), limits), REQUESTS)
+    is_long = F.col("size") > _LONG_ENTRY
+    cut = F.regexp_extract_all("entry", F.lit(f"(?s).{{1,{_CUT}}}"), F.lit(0))
+    pieces = entries.select("size", is_long.alias("is_long"), F.posexplode(F.when(is_long, cut).otherwise(F.array("entry"))).alias("piece", "text"))
+    return pieces.select("text", "size", F.when(F.col("is_long"), F.col("piece")).alias("piece")).mapInArrow(_stage(index, op, load or _load_id(), limits), REQUESTS)
 
 
 def send_requests(requests: DataFrame, url: str, limits: BulkLimits, log: str) -> None:
@@ -99,9 +112,9 @@ def send_requests(requests: DataFrame, url: str, limits: BulkLimits, log: str) -
     has the attempts of the one that counted."""
     ship_package(requests.sparkSession)
     load = _load_id()
-    whole = requests.repartition("load", "part", "request").sortWithinPartitions("load", "part", "request", "first")
+    whole = entry_texts(requests).repartition("load", "part", "request").sortWithinPartitions("load", "part", "request", "entry")
     entries = whole.select(F.lit(load).alias("load_id"), F.format_string("%s-%06d-%06d", F.lit(load), "part", "request").alias("request_id"),
-                              F.col("op").alias("action"), F.explode("entries").alias("entry"))
+                              F.col("op").alias("action"), F.col("text").alias("entry"))
     path = f"{log}/{ITEM_LOG}"
     entries.mapInArrow(_send(url, limits), ITEMS).write.mode("append").parquet(path)
     failed = requests.sparkSession.read.schema(ITEMS).parquet(path).where((F.col("load_id") == load) & F.col("failed"))

@@ -73,6 +73,19 @@ def test_requests_are_staged_in_small_rows(spark, tmp_path):
     assert [int(r.doc_id) for r in sent] == list(range(5_000))
 
 
+def test_long_documents_are_staged_in_pieces(spark, tmp_path):
+    docs = spark.range(4).selectExpr("id as doc_id", "repeat('aü😀', if(id = 2, 500000, 5)) as body").coalesce(1)
+    load = lambda: index_load.load_documents(docs, "things", str(tmp_path), doc_id="doc_id")
+    load()
+    rows = read_requests(spark, str(tmp_path)).collect()
+    assert max(len(text) for r in rows for text in r.entries) <= 16 * 1024
+    sent = read_staged_requests(spark, str(tmp_path)).orderBy("request", "entry").collect()
+    assert [(int(r.doc_id), r.body) for r in sent] == [(r.doc_id, r.body) for r in docs.collect()]
+    load()
+    assert {(int(r.doc_id), r.actions) for r in index_state(read_staged_requests(spark, str(tmp_path)), "actions").collect()} \
+        == {(i, 2) for i in range(4)}
+
+
 def test_plan_batches_laws(spark):
     docs = spark.createDataFrame([(i, "x" * (i % 7) * 50) for i in range(300)],
                                  "doc_id long, body string").repartition(4)
