@@ -8,13 +8,15 @@ Words are represented by 64-bit hashes. All functions work on whole texts;
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 
 BLOCK_BYTES = 2_000_000
+#: Bytes of text whose results are held together in a task.
+RUN_BYTES = 12_000_000
 
 #: ASCII capitals to small letters, all other bytes unchanged.
 LOWER = np.arange(256, dtype=np.uint8)
@@ -57,6 +59,13 @@ def text_blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tu
         first = last
 
 
+def text_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches with a ``text`` column between rows, to about ``RUN_BYTES`` of text."""
+    for batch in batches:
+        for first, last, _, _ in text_blocks(batch.column("text"), RUN_BYTES):
+            yield batch.slice(first, last - first)
+
+
 def word_bounds(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray,
                 splits: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Starts and ends of all words, and each document's first word index.

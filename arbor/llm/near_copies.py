@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from arbor.llm.bytewise import LOWER, NOT_BLANK, mix, span_hashes, text_blocks, word_bounds, word_hashes
+from arbor.llm.bytewise import LOWER, NOT_BLANK, mix, span_hashes, text_blocks, text_runs, word_bounds, word_hashes
 from arbor.llm.components import connected_components
 from arbor.llm.near_families import as_lists, core_differences, far_pairs, links_to_cores
 from arbor.llm.scratch import write_out
@@ -33,6 +33,8 @@ SHINGLE_WORDS = 5
 CROWDED = 8
 #: Signatures compared in one task, about; they take 100 bytes each.
 BUCKET_SIGNATURES = 700_000
+#: Numbers of 64 bits that mark the documents whose texts are read again.
+MARKS = 1 << 18
 
 _SEED = np.uint64(0xA0761D6478BD642F)
 
@@ -137,7 +139,7 @@ def _describe(batches):
 def _deal(buckets: int):
     """Signatures of all documents, packed by bucket."""
     def deal(batches):
-        for batch in batches:
+        for batch in text_runs(batches):
             parts = []
             for _, _, data, offsets in text_blocks(batch.column("text")):
                 shingles, begin = shingle_sets(data, offsets)
@@ -150,8 +152,6 @@ def _deal(buckets: int):
                 docs, bands = np.concatenate([own, own[lower]]), np.concatenate([band, band[lower] - 1])
                 signature, doc, band = _signatures(shingles, begin, docs, bands)
                 parts.append((signature, node[doc], size[doc] * 64 + band))
-            if not parts:
-                continue
             signature, node, info = (np.concatenate(p) for p in zip(*parts))
             bucket = ((signature >> np.uint64(34)) % np.uint64(buckets)).astype(np.uint16 if buckets < 65536 else np.int64)
             order = np.argsort(bucket, kind="stable")
@@ -205,7 +205,8 @@ def _compare(table: pa.Table) -> pa.Table:
     return pa.table({"a": pa.concat_arrays([pa.array(pair[:, 0]), pa.array(node[crowded])]),
                      "b": pa.concat_arrays([pa.array(pair[:, 1]), none]),
                      "signature": pa.concat_arrays([pa.nulls(len(pair), pa.int64()), pa.array(group[crowded] * 65536 + bucket % 65536)]),
-                     "band": pa.concat_arrays([pa.nulls(len(pair), pa.int64()), pa.array(group[crowded] & 63)])})
+                     "band": pa.concat_arrays([pa.nulls(len(pair), pa.int64()), pa.array(group[crowded] & 63)]),
+                     "frequency": pa.concat_arrays([pa.nulls(len(pair), pa.int64()), pa.array(count[member[crowded]])])})
 
 
 def _fold(bits: np.ndarray, size: int) -> np.ndarray:
@@ -245,6 +246,23 @@ def _linked(batches):
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
+def _marked(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The ``texts`` with a ``doc_id`` of ``wanted``, and few others.
+
+    Each wanted id marks one of a fixed number of bits, so that the marks stay
+    small enough for every task however many documents there are."""
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(MARKS)).alias("place")
+    bit = F.shiftrightunsigned(F.xxhash64("doc_id"), 58).cast("int").alias("bit")
+    marks = wanted.select(place, bit).groupBy("place").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("marks"))
+    return texts.select("doc_id", "text", place, bit).join(F.broadcast(marks), "place").where(F.getbit("marks", "bit") == 1).select("doc_id", "text")
+
+
+def _texts_of(nodes: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
+    """``node, text`` of the given sets, without dealing out all texts for the join."""
+    wanted = write_out(sets.join(nodes, "node").select("doc_id", "node"), "wanted-sets")
+    return _marked(texts, wanted).join(wanted, "doc_id").select("node", "text")
+
+
 def _check(pairs: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
     """The linked ones among candidate pairs of sets."""
     near = pairs
@@ -253,7 +271,7 @@ def _check(pairs: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
                                      F.col("sketch").alias(f"sketch_{end}")), end)
     near = write_out(near.mapInArrow(_maybe_linked, "a bigint, b bigint"), "near-pairs")
     wanted = near.select(F.col("a").alias("node")).union(near.select("b")).distinct()
-    own = write_out(texts.join(sets.join(wanted, "node").select("doc_id", "node"), "doc_id").select("node", "text"), "near-texts")
+    own = write_out(_texts_of(wanted, sets, texts), "near-texts")
     full = near
     for end in ("a", "b"):
         full = full.join(own.select(F.col("node").alias(end), F.col("text").alias(f"text_{end}")), end)
@@ -281,11 +299,11 @@ def near_copies(docs: DataFrame) -> DataFrame:
         F.first("band_segments").alias("band_segments"), F.first("lower_segments").alias("lower_segments")), "distinct-sets")
 
     packed = texts.mapInArrow(_deal(buckets), "bucket bigint, signatures binary, which binary, nodes binary, info binary")
-    found = write_out(packed.groupBy("bucket").applyInArrow(_compare, "a bigint, b bigint, signature bigint, band bigint"), "candidates")
+    found = write_out(packed.groupBy("bucket").applyInArrow(_compare, "a bigint, b bigint, signature bigint, band bigint, frequency bigint"), "candidates")
     links = _check(found.where("b is not null").select("a", "b").distinct(), sets, texts)
     merged = [connected_components(links)]
 
-    crowded = found.where("b is null").select(F.col("a").alias("node"), "signature", "band")
+    crowded = found.where("b is null").select(F.col("a").alias("node"), "signature", "band", "frequency")
     differences = _family_differences(crowded, sets, texts, merged)
     merged.append(connected_components(_between(links_to_cores(differences), merged)))
     far = write_out(far_pairs(_labelled(differences, merged)), "far-pairs")
@@ -335,9 +353,8 @@ def _family_differences(crowded: DataFrame, sets: DataFrame, texts: DataFrame, m
     lacking = _labelled(number.join(sets.select("node", "n_shingles", "band_segments", "lower_segments"), "node")
                         .withColumn("wanted", F.col("n_crowded") - segments + F.floor(F.col("n_shingles") / 3) + 1).where("wanted > 0")
                         .select("node", "band", "wanted"), merged)
-    frequency = crowded.groupBy("signature").agg(F.count("*").alias("frequency"))
     rank = F.row_number().over(Window.partitionBy("node", "band").orderBy("frequency", "signature"))
-    members = (crowded.join(lacking, ["node", "band"]).join(frequency, "signature")
+    members = (crowded.join(lacking, ["node", "band"])
                .withColumn("rank", rank).where("rank <= wanted").select("signature", "node", "component"))
     members = write_out(members, "crowded-members")
     split = write_out(members.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high"))
@@ -346,6 +363,5 @@ def _family_differences(crowded: DataFrame, sets: DataFrame, texts: DataFrame, m
     cores = crowded.join(split, "signature").join(number, ["node", "band"]).groupBy("signature").agg(F.max_by("node", order).alias("core"))
     families = write_out(members.join(cores, "signature").select("core", "node").distinct(), "families")
     wanted = families.select("node").union(families.select("core")).distinct()
-    own = texts.join(sets.join(wanted, "node").select("doc_id", "node"), "doc_id").select("node", "text")
-    own = write_out(own.mapInArrow(_shingle_lists, "node bigint, shingles array<bigint>"), "family-sets")
+    own = write_out(_texts_of(wanted, sets, texts).mapInArrow(_shingle_lists, "node bigint, shingles array<bigint>"), "family-sets")
     return write_out(core_differences(families, own), "family-differences")

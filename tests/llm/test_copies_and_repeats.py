@@ -6,8 +6,11 @@ import re
 from collections import Counter
 from itertools import combinations
 
+import pyarrow as pa
+
+from arbor.llm import bytewise
 from arbor.llm.exact_copies import exact_copies
-from arbor.llm.near_copies import near_copies
+from arbor.llm.near_copies import _deal, _marked, near_copies
 from arbor.llm.repeated_passages import remove_repeated_passages
 
 WORD = re.compile("[^\x20\x09-\x0D]+")
@@ -61,6 +64,20 @@ def test_short_near_copies_in_one_segment(spark):
     assert {r.doc_id: r.component_id for r in near_copies(docs).collect()} == {i: i - i % 2 for i in range(6)}
 
 
+def test_texts_read_again_are_few(spark):
+    texts = spark.range(3_000).selectExpr("id as doc_id", "'a text' as text")
+    wanted = {r.doc_id for r in _marked(texts, texts.where("doc_id % 100 = 7")).collect()}
+    assert set(range(7, 3_000, 100)) <= wanted and len(wanted) < 40
+
+
+def test_signatures_are_dealt_in_short_runs(monkeypatch):
+    monkeypatch.setattr(bytewise, "RUN_BYTES", 200)
+    texts = [" ".join(f"w{i}x{k}" for k in range(20)) for i in range(6)] + [None]
+    batch = pa.record_batch({"doc_id": pa.array(range(7)), "text": pa.array(texts)})
+    sets = [len(row.column("nodes")[0].as_py()) // 8 for row in _deal(1)([batch])]
+    assert len(sets) >= 3 and max(sets) <= 4  # a set may be dealt for two bands
+
+
 def test_repeated_passages(spark):
     rows = corpus()
     words = {i: WORD.findall(text or "") for i, text, _ in rows}
