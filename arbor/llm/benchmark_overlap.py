@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arbor.llm.bytewise import ALPHANUMERIC, LOWER, Vocabulary, text_blocks, word_bounds, word_hashes
+from arbor.llm.bytewise import ALPHANUMERIC, LOWER, Vocabulary, text_blocks, text_runs, word_bounds, word_hashes
 from arbor.llm.fm_index import FMIndex
 from arbor.runtime import ship_package
 
@@ -116,7 +116,7 @@ def _search(docs: DataFrame, phrases: Phrases, ids: list, item_kind: str) -> Dat
 
     def find(batches):
         phrases, ids = shared.value
-        for batch in batches:
+        for batch in text_runs(batches):
             shard, base, begins = _Shard(phrases), 0, []
             for _, _, data, offsets in text_blocks(batch.column("text")):
                 data = LOWER[data]
@@ -124,8 +124,6 @@ def _search(docs: DataFrame, phrases: Phrases, ids: list, item_kind: str) -> Dat
                 shard.add(phrases.codes(word_hashes(data, starts, ends)), first_word, base)
                 begins.append(first_word[:-1] + base)
                 base += len(starts)
-            if not begins:
-                continue
             begin = np.append(np.concatenate(begins), base)
             change, items = np.zeros(base + 1, np.int64), []
             for size, start, phrase, owner, owned in shard.occurrences():
